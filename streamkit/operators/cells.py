@@ -113,6 +113,6 @@ def newest_versions(cells: DataFrame, n: int) -> DataFrame:
     return (
         cells.withColumn("_rank", F.dense_rank().over(w))
         .where(F.col("_rank") <= n)
-        .drop("_rank")
-        .dropDuplicates(CELL_VERSION)
+        .select(*CELL_COLUMNS)
+        .distinct()
     )

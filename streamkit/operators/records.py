@@ -3,7 +3,14 @@
 A record is a distinct ``(topic, partition, offset)``.  Redelivered copies
 are whole-row equal, so keeping any one of them is exact.  Operators that
 keep only the latest row per key do not need to de-duplicate at all, since
-copies tie on every column; they skip that shuffle.
+copies tie on every column; they skip that shuffle.  Others de-duplicate
+after parsing and filtering, on the narrow output columns plus the record
+identity, as a hash aggregate (``one_per_record``).
+
+Parsing runs once per row: the parsed document and the typed fields are
+materialised behind a generator (``materialize``), which the optimizer does
+not see through, so filters on typed fields cannot copy the JSON parse into
+every condition that refers to it.
 """
 
 from __future__ import annotations
@@ -35,24 +42,36 @@ def of_topic(envelope: DataFrame, topic: str | None) -> DataFrame:
     return envelope if topic is None else envelope.where(F.col("topic") == topic)
 
 
-def distinct_records(envelope: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``: redelivered copies count once."""
-    return envelope.dropDuplicates(["topic", "partition", "offset"])
-
-
 def arrival_order() -> F.Column:
     """Order of records on a topic: broker time, then partition, then offset."""
     return F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
 
 
+def materialize(df: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
+    """Add ``columns``, each computed once per row.
+
+    The values pass through a one-row ``inline`` generator.  Filters above it
+    refer to the generated attributes instead of re-evaluating the
+    expressions, which matters for JSON parsing.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
+def one_per_record(df: DataFrame, columns) -> DataFrame:
+    """One row per ``(partition, offset)``, keeping ``columns``.
+
+    Copies are whole-row equal, so a distinct over the record identity and
+    the derived columns is exact; it plans as a hash aggregate.
+    """
+    return df.select("partition", "offset", *columns).distinct()
+
+
 def decode_value(records: DataFrame) -> DataFrame:
     """Add ``value_text`` (UTF-8), ``doc`` (parsed variant) and ``is_object``."""
-    text = J.utf8_text("value")
-    return (
-        records.withColumn("value_text", text)
-        .withColumn("doc", J.parse_json(F.col("value_text")))
-        .withColumn("is_object", J.is_json_object(F.col("value_text"), F.col("doc")))
-    )
+    with_text = materialize(records, {"value_text": J.utf8_text("value")})
+    parsed = materialize(with_text, {"doc": J.parse_json(F.col("value_text"))})
+    return parsed.withColumn("is_object", J.is_json_object(F.col("value_text"), F.col("doc")))
 
 
 def with_student_fields(decoded: DataFrame, age_blank=None) -> DataFrame:
@@ -66,18 +85,17 @@ def with_student_fields(decoded: DataFrame, age_blank=None) -> DataFrame:
     age, age_bad = J.integer_field(doc, "age", blank_as=age_blank)
     time, time_ok = J.epoch_field(doc, "time")
     time_v = J.field(doc, "time")
-    return decoded.select(
-        "*",
-        J.field_text(doc, text, "id").alias("id"),
-        J.field_text(doc, text, "name").alias("name"),
-        J.field_text(doc, text, "school").alias("school"),
-        J.field_text(doc, text, "subject").alias("subject"),
-        age.alias("age"),
-        (F.col("is_object") & age_bad).alias("age_bad"),
-        time.alias("time"),
-        time_ok.alias("time_ok"),
-        (time_v.isNull() | (J.field_type(time_v) == "VOID")).alias("time_blank"),
-    )
+    return materialize(decoded, {
+        "id": J.field_text(doc, text, "id"),
+        "name": J.field_text(doc, text, "name"),
+        "school": J.field_text(doc, text, "school"),
+        "subject": J.field_text(doc, text, "subject"),
+        "age": age,
+        "age_bad": F.col("is_object") & age_bad,
+        "time": time,
+        "time_ok": time_ok,
+        "time_blank": time_v.isNull() | (J.field_type(time_v) == "VOID"),
+    })
 
 
 def student_reason() -> F.Column:
@@ -91,12 +109,9 @@ def student_reason() -> F.Column:
     )
 
 
-def students(envelope: DataFrame, topic: str = STUDENT_TOPIC, age_blank=None, dedupe: bool = True) -> DataFrame:
-    """Student records of one topic with typed fields (good and bad alike)."""
-    recs = of_topic(envelope, topic)
-    if dedupe:
-        recs = recs.dropDuplicates(["partition", "offset"])
-    return with_student_fields(decode_value(recs), age_blank=age_blank)
+def students(envelope: DataFrame, topic: str = STUDENT_TOPIC, age_blank=None) -> DataFrame:
+    """Student rows of one topic with typed fields, good and bad alike, copies included."""
+    return with_student_fields(decode_value(of_topic(envelope, topic)), age_blank=age_blank)
 
 
 def good_student(require: tuple[str, ...] = ()) -> F.Column:
@@ -114,13 +129,8 @@ def bound_time() -> tuple[F.Column, F.Column]:
     return value, ok
 
 
-def boxoffice(envelope: DataFrame, topic: str = BOXOFFICE_TOPIC, dedupe: bool = True) -> DataFrame:
-    """Box-office records of one topic, each field read as text."""
-    recs = of_topic(envelope, topic)
-    if dedupe:
-        recs = recs.dropDuplicates(["partition", "offset"])
-    decoded = decode_value(recs)
+def boxoffice(envelope: DataFrame, topic: str = BOXOFFICE_TOPIC) -> DataFrame:
+    """Box-office rows of one topic, each field read as text, copies included."""
+    decoded = decode_value(of_topic(envelope, topic))
     doc, text = F.col("doc"), F.col("value_text")
-    return decoded.select(
-        "*", *[J.field_text(doc, text, f).alias(f) for f in BOXOFFICE_FIELDS]
-    )
+    return materialize(decoded, {f: J.field_text(doc, text, f) for f in BOXOFFICE_FIELDS})

@@ -17,7 +17,7 @@ def _visible(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def family_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells remaining after the delete markers, one row per cell version."""
-    return _visible(spark, base_dir).dropDuplicates(C.CELL_VERSION).select(*C.CELL_COLUMNS)
+    return _visible(spark, base_dir).select(*C.CELL_COLUMNS).distinct()
 
 
 def cells_current_state(spark: SparkSession, base_dir: str) -> DataFrame:

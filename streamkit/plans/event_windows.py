@@ -14,7 +14,7 @@ from streamkit.functions.text import split_space
 from streamkit.functions.time import window_starts
 from streamkit.operators import records as R
 from streamkit.operators.windows import late_flag, prior_max, sliding_counts
-from streamkit.sources.tables import read_envelope, read_table
+from streamkit.sources.tables import read_envelope, read_feed
 
 SECOND = 1000
 HOUR = 3600 * 1000
@@ -77,7 +77,7 @@ def late_record_summary(spark: SparkSession, base_dir: str, size_ms: int = 3 * S
 
 def subject_counts(spark: SparkSession, base_dir: str, size_ms: int, slide_ms: int) -> DataFrame:
     """Count distinct timed records per subject in windows; nothing is late."""
-    s = timed_records(spark, base_dir).dropDuplicates(["partition", "offset"])
+    s = R.one_per_record(timed_records(spark, base_dir), ["subject", "time"])
     return sliding_counts(s.select("subject", "time"), F.col("time"), ["subject"], size_ms, slide_ms)\
         .select("window_start_ms", "window_end_ms", "subject", "n")
 
@@ -99,7 +99,7 @@ PLAIN_INTEGER = r"^-?[0-9]+$"
 
 def parsed_timed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Timed lines split on spaces with ``t`` (stamp), ``word`` and a ``reason`` for bad lines."""
-    lines = read_table(spark, base_dir, "timed_lines")
+    lines = read_feed(spark, base_dir, "timed_lines")
     tokens = split_space(F.col("line"))
     first = F.get(tokens, 0)
     stamp = F.when(first.rlike(PLAIN_INTEGER), first.try_cast("bigint"))

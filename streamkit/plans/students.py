@@ -22,14 +22,14 @@ ROUTE_DEFAULT = ("daxuesheng",)
 MERGED_BRANCHES = ("xiaoxuesheng", "daxuesheng")
 
 
-def _students(spark: SparkSession, base_dir: str, age_blank=None, dedupe=True) -> DataFrame:
-    return R.students(read_envelope(spark, base_dir, "student_topic"), age_blank=age_blank, dedupe=dedupe)
+def _students(spark: SparkSession, base_dir: str, age_blank=None) -> DataFrame:
+    return R.students(read_envelope(spark, base_dir, "student_topic"), age_blank=age_blank)
 
 
 def students_to_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good student records projected to the four fields, one row per record."""
     s = _students(spark, base_dir)
-    return s.where(R.good_student()).select("partition", "offset", *STUDENT_COLUMNS)
+    return R.one_per_record(s.where(R.good_student()), STUDENT_COLUMNS)
 
 
 def replace_changes(students: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def replace_changes(students: DataFrame) -> DataFrame:
 
 def students_to_replace_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """REPLACE INTO the student table by exact name; the last record per name wins."""
-    changes = replace_changes(_students(spark, base_dir, age_blank=0, dedupe=False))
+    changes = replace_changes(_students(spark, base_dir, age_blank=0))
     target = read_table(spark, base_dir, "student_table")
     return stores.replace_by_key(target, changes, ["name"], F.col("order"))
 
@@ -59,7 +59,7 @@ def index_changes(students: DataFrame) -> DataFrame:
 
 def students_to_document_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert documents by id; the last record sets every field it sends, nulls included."""
-    changes = index_changes(_students(spark, base_dir, dedupe=False))
+    changes = index_changes(_students(spark, base_dir))
     target = read_table(spark, base_dir, "student_docs")
     return stores.upsert_documents(target, changes, "id", STUDENT_COLUMNS + ["date"], F.col("order"))
 
@@ -77,7 +77,7 @@ def hash_changes(students: DataFrame) -> DataFrame:
 
 def students_to_channel_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key-value hash after the writes; the last write per (hash, field) wins."""
-    changes = hash_changes(_students(spark, base_dir, age_blank=0, dedupe=False))
+    changes = hash_changes(_students(spark, base_dir, age_blank=0))
     target = read_table(spark, base_dir, "channel_hash")
     return stores.replace_by_key(target, changes, ["hash", "field"], F.col("order"))
 
@@ -85,7 +85,8 @@ def students_to_channel_hash(spark: SparkSession, base_dir: str) -> DataFrame:
 def typed_students(students: DataFrame) -> DataFrame:
     """Records bound to typed students (age and time default to 0); bad ones left out."""
     time, time_ok = R.bound_time()
-    return students.where(R.good_student() & time_ok).withColumn("time", time)
+    good = students.where(R.good_student() & time_ok).withColumn("time", time)
+    return R.one_per_record(good, ["id", "name", "age", "school", "subject", "time"])
 
 
 def route_tags() -> F.Column:
@@ -114,7 +115,7 @@ def stream_comap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_student_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest good record of every student id."""
-    s = _students(spark, base_dir, dedupe=False).where(R.good_student(("id",)))
+    s = _students(spark, base_dir).where(R.good_student(("id",)))
     s = s.withColumn("time", F.when(F.col("time_ok"), F.col("time")))
     values = ["name", "age", "school", "subject", "time", "partition", "offset"]
     return latest(s, ["id"], R.arrival_order(), values).select("id", *values)
@@ -122,15 +123,14 @@ def latest_student_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bad_record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records that fail parsing or typing, with the first failing check as reason."""
-    s = _students(spark, base_dir)
-    return s.select("partition", "offset", R.student_reason().alias("reason"), F.col("value_text").alias("value")).where(
-        F.col("reason").isNotNull()
-    )
+    s = _students(spark, base_dir).withColumn("reason", R.student_reason())
+    bad = s.where(F.col("reason").isNotNull()).withColumn("value", F.col("value_text"))
+    return R.one_per_record(bad, ["reason", "value"])
 
 
 def jdbc_insert_rows(students: DataFrame) -> DataFrame:
     """Rows the relational insert writes: one per good record."""
-    return students.where(R.good_student()).select(*STUDENT_COLUMNS)
+    return R.one_per_record(students.where(R.good_student()), STUDENT_COLUMNS).select(*STUDENT_COLUMNS)
 
 
 def jdbc_insert_students(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def jdbc_insert_students(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def update_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """UPDATE age, school, subject of existing rows from the newest record per name."""
-    s = _students(spark, base_dir, age_blank=0, dedupe=False).where(R.good_student(("name",)))
+    s = _students(spark, base_dir, age_blank=0).where(R.good_student(("name",)))
     changes = s.select("name", "age", "school", "subject", R.arrival_order().alias("order"))
     target = read_table(spark, base_dir, "student_table")
     return stores.update_by_key(target, changes, ["name"], ["age", "school", "subject"], F.col("order"))
@@ -158,7 +158,7 @@ def partial_changes(students: DataFrame) -> DataFrame:
 
 def document_partial_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert by id sending only the fields each record carries."""
-    changes = partial_changes(_students(spark, base_dir, dedupe=False))
+    changes = partial_changes(_students(spark, base_dir))
     target = read_table(spark, base_dir, "student_docs")
     return stores.upsert_fields(target, changes, "id", STUDENT_COLUMNS, F.col("order"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamkit.functions.text import split_space, words
 from streamkit.operators.windows import prior_max, sliding_counts
-from streamkit.sources.tables import read_table
+from streamkit.sources.tables import read_feed
 
 SECOND = 1000
 # Group id of the record that starts the feed, before any line holding a space.
@@ -17,7 +17,7 @@ FEED_START = -(2**63)
 def arrival_word_counts_by_line(spark: SparkSession, base_dir: str, size_ms: int = 2 * SECOND,
                                 slide_ms: int = SECOND) -> DataFrame:
     """Each line is a record; count its space-separated words in arrival-time windows."""
-    lines = read_table(spark, base_dir, "text_lines")
+    lines = read_feed(spark, base_dir, "text_lines")
     tokens = lines.select(F.unix_millis("arrived_at").alias("t"), F.explode(split_space(F.col("line"))).alias("word"))
     return sliding_counts(tokens, F.col("t"), ["word"], size_ms, slide_ms)\
         .select("window_start_ms", "window_end_ms", "word", "n")
@@ -70,7 +70,7 @@ def space_records(lines: DataFrame) -> DataFrame:
 def arrival_word_counts_by_space(spark: SparkSession, base_dir: str, size_ms: int = 2 * SECOND,
                                  slide_ms: int = SECOND) -> DataFrame:
     """Count space-delimited records of the whole feed in arrival-time windows."""
-    recs = space_records(read_table(spark, base_dir, "text_lines"))
+    recs = space_records(read_feed(spark, base_dir, "text_lines"))
     return sliding_counts(recs, F.col("t"), ["word"], size_ms, slide_ms)\
         .select("window_start_ms", "window_end_ms", "word", "n")
 
@@ -83,7 +83,7 @@ def wall_clock_word_counts(spark: SparkSession, base_dir: str, size_ms: int = 2
     windows covering that instant; the streaming job gives each micro-batch
     its own processing time.
     """
-    lines = read_table(spark, base_dir, "text_lines")
+    lines = read_feed(spark, base_dir, "text_lines")
     now = F.unix_millis(F.current_timestamp())
     tokens = lines.select(now.alias("t"), F.explode(split_space(F.col("line"))).alias("word"))
     return sliding_counts(tokens, F.col("t"), ["word"], size_ms, slide_ms)\
@@ -92,7 +92,7 @@ def wall_clock_word_counts(spark: SparkSession, base_dir: str, size_ms: int = 2
 
 def tokenize_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lower-cased words of each line with their 1-based position."""
-    lines = read_table(spark, base_dir, "text_lines")
+    lines = read_feed(spark, base_dir, "text_lines")
     return lines.select("line_no", F.posexplode(words(F.col("line"))).alias("pos", "word")).select(
         "line_no", (F.col("pos") + 1).cast("int").alias("pos"), "word"
     )
@@ -100,7 +100,7 @@ def tokenize_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every lower-cased word over the whole feed."""
-    lines = read_table(spark, base_dir, "text_lines")
+    lines = read_feed(spark, base_dir, "text_lines")
     return lines.select(F.explode(words(F.col("line"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -84,9 +84,8 @@ def consumer_group_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_landing_rows(envelope: DataFrame) -> DataFrame:
     """Envelopes as landed: copies once, plus the UTC broker date ``dt``."""
-    recs = envelope.dropDuplicates(["topic", "partition", "offset"])
-    return recs.select("key", "value", "topic", "partition", "offset", "timestamp",
-                       utc_text(F.col("timestamp"), "yyyy-MM-dd").alias("dt"))
+    return envelope.select("key", "value", "topic", "partition", "offset", "timestamp",
+                           utc_text(F.col("timestamp"), "yyyy-MM-dd").alias("dt")).distinct()
 
 
 def topic_raw_landing(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,6 +46,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-distribute a scan that has fewer splits than the session has task slots.
+
+    Per-row work such as JSON parsing runs in as many tasks as the scan has
+    splits.  A large input has many splits and is returned unchanged; a
+    small file with a single row group would otherwise be parsed by one
+    task.  Hashing on the record identity also co-locates redelivered
+    copies, so a later de-duplication on that identity needs no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def read_envelope(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a topic table and bind it to the envelope schema by name."""
-    return read_table(spark, base_dir, name).select(*[f.name for f in ENVELOPE]).to(ENVELOPE)
+    """Read a topic table, bound to the envelope schema by name."""
+    env = read_table(spark, base_dir, name).select(*[f.name for f in ENVELOPE]).to(ENVELOPE)
+    return spread(env, ["partition", "offset"])
+
+
+def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a line feed ``(line_no, arrived_at, line)``."""
+    return spread(read_table(spark, base_dir, name).select(*[f.name for f in LINE_FEED]), ["line_no"])

@@ -19,8 +19,8 @@ from streamkit.operators.topic_audit import current_commits
 
 def values(envelope: DataFrame, topic: str | None) -> DataFrame:
     """Each distinct record's ``partition, offset`` and value as UTF-8 text."""
-    recs = of_topic(envelope, topic).dropDuplicates(["partition", "offset"])
-    return recs.select("partition", "offset", utf8_text("value").alias("value"))
+    recs = of_topic(envelope, topic)
+    return recs.select("partition", "offset", utf8_text("value").alias("value")).distinct()
 
 
 def json_key_value(envelope: DataFrame, topic: str | None) -> DataFrame:
@@ -29,13 +29,13 @@ def json_key_value(envelope: DataFrame, topic: str | None) -> DataFrame:
     A null key or value stays null; a non-null one that is not JSON makes
     the record bad, and bad records are left out (see ``json_key_value_bad``).
     """
-    parsed = _parse_kv(of_topic(envelope, topic).dropDuplicates(["partition", "offset"]))
+    parsed = _parse_kv(of_topic(envelope, topic).select("partition", "offset", "key", "value").distinct())
     return parsed.where(~F.col("_bad")).select("partition", "offset", "key_json", "value_json")
 
 
 def json_key_value_bad(envelope: DataFrame, topic: str | None) -> DataFrame:
     """Records whose key or value is present but not JSON, for quarantine."""
-    parsed = _parse_kv(of_topic(envelope, topic).dropDuplicates(["partition", "offset"]))
+    parsed = _parse_kv(of_topic(envelope, topic).select("partition", "offset", "key", "value").distinct())
     return parsed.where(F.col("_bad")).select("partition", "offset", utf8_text("key").alias("key"),
                                               utf8_text("value").alias("value"))
 
@@ -56,10 +56,9 @@ def _parse_kv(recs: DataFrame) -> DataFrame:
 
 def metadata_records(envelope: DataFrame) -> DataFrame:
     """Key and value as text with topic, partition and offset; copies count once."""
-    recs = envelope.dropDuplicates(["topic", "partition", "offset"])
-    return recs.select(
+    return envelope.select(
         utf8_text("key").alias("key"), utf8_text("value").alias("value"), "topic", "partition", "offset"
-    )
+    ).distinct()
 
 
 def _from_starts(envelope: DataFrame, topic: str, starts: DataFrame) -> DataFrame:
@@ -67,9 +66,7 @@ def _from_starts(envelope: DataFrame, topic: str, starts: DataFrame) -> DataFram
     recs = of_topic(envelope, topic)
     # ``starts`` has one row per partition of one topic: a bounded broadcast.
     kept = recs.join(F.broadcast(starts), "partition", "inner").where(F.col("offset") >= F.col("_start"))
-    return kept.dropDuplicates(["partition", "offset"]).select(
-        "partition", "offset", utf8_text("value").alias("value")
-    )
+    return kept.select("partition", "offset", utf8_text("value").alias("value")).distinct()
 
 
 def group_starts(commits: DataFrame, group: str, topic: str) -> DataFrame:
@@ -127,6 +124,4 @@ def from_latest(envelope: DataFrame, topic: str, started_at) -> DataFrame:
     # One row per partition of one topic: a bounded broadcast.
     joined = recs.join(F.broadcast(ends), "partition", "left_outer")
     kept = joined.where(F.col("_end").isNull() | (F.col("offset") > F.col("_end")))
-    return kept.dropDuplicates(["partition", "offset"]).select(
-        "partition", "offset", utf8_text("value").alias("value")
-    )
+    return kept.select("partition", "offset", utf8_text("value").alias("value")).distinct()
