@@ -41,3 +41,22 @@ def family_versions(spark: SparkSession, base_dir: str, n: int = VERSIONS_KEPT)
     """Up to ``n`` newest visible versions of every column for each whole-family request."""
     gets = read_table(spark, base_dir, "cell_gets").where(F.col("qualifier").isNull())
     return C.family_lookup(gets, C.newest_versions(_visible(spark, base_dir), n))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+_VISIBLE_CELLS_SQL = """
+WITH visible AS (
+  SELECT DISTINCT c.* FROM box_cells c
+  WHERE NOT EXISTS (SELECT 1 FROM cell_deletes d
+                    WHERE d.row_key = c.row_key AND d.family = c.family AND d.version >= c.version)
+)"""
+
+FAMILY_DELETE_SQL = _VISIBLE_CELLS_SQL + """
+SELECT row_key, family, qualifier, version, "value" FROM visible
+"""
+
+CELLS_CURRENT_STATE_SQL = _VISIBLE_CELLS_SQL + """
+SELECT row_key, family, qualifier, max(version) AS version, arg_max("value", version) AS "value"
+FROM visible GROUP BY row_key, family, qualifier
+"""

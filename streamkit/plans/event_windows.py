@@ -136,3 +136,95 @@ def timed_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that are not an epoch-ms stamp followed by a word, with the reason."""
     p = parsed_timed_lines(spark, base_dir)
     return p.where(F.col("reason").isNotNull()).select("line_no", "reason", "line")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+# Student records with a usable event time: a JSON object whose time is a
+# JSON integer or an integer numeral string.
+_TIMED_RECORDS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", "timestamp", decode("value") AS v
+  FROM student_topic WHERE topic = 'campus.student.events' AND "value" IS NOT NULL
+),
+objects AS (SELECT * FROM recs WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+timed AS (
+  SELECT "partition", "offset", "timestamp", json_extract_string(v, '$.subject') AS subject,
+         CASE WHEN json_type(v, '$.time') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(v, '$.time') AS BIGINT)
+              WHEN json_type(v, '$.time') = 'VARCHAR' AND regexp_full_match(json_extract_string(v, '$.time'), '-?[0-9]+')
+              THEN try_cast(json_extract_string(v, '$.time') AS BIGINT) END AS t
+  FROM objects
+),
+good AS (SELECT * FROM timed WHERE t IS NOT NULL)"""
+
+_WATERMARKED_SQL = _TIMED_RECORDS_SQL + """,
+marked AS (
+  SELECT *, max(t) OVER (ORDER BY "timestamp", "partition", "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM good
+),
+pairs AS (
+  SELECT *, t - (((t % 1000) + 1000) % 1000) - k * 1000 AS s
+  FROM marked, (SELECT unnest([0, 1, 2]) AS k)
+)"""
+
+EVENT_TIME_SLIDING_COUNTS_SQL = _WATERMARKED_SQL + """
+SELECT s AS window_start_ms, s + 3000 AS window_end_ms, CAST(t AS VARCHAR) AS "key", count(*) AS n
+FROM pairs WHERE wm IS NULL OR s + 3000 - 1 > wm GROUP BY s, t
+"""
+
+LATE_WINDOW_PAIRS_SQL = _WATERMARKED_SQL + """
+SELECT "partition", "offset", t AS event_time_ms, s AS window_start_ms, s + 3000 AS window_end_ms, wm AS watermark_ms
+FROM pairs WHERE s + 3000 - 1 <= wm
+"""
+
+LATE_RECORD_SUMMARY_SQL = _WATERMARKED_SQL + """
+SELECT "partition", "offset", t AS event_time_ms, CAST(count(*) AS INTEGER) AS late_windows,
+       count(*) = 3 AS dropped
+FROM pairs WHERE s + 3000 - 1 <= wm GROUP BY "partition", "offset", t
+"""
+
+SLIDING_SUBJECT_COUNTS_SQL = _TIMED_RECORDS_SQL + """,
+pairs AS (SELECT subject, t - (((t % 3600000) + 3600000) % 3600000) - k * 3600000 AS s
+          FROM good, (SELECT unnest([0, 1, 2]) AS k))
+SELECT s AS window_start_ms, s + 3 * 3600000 AS window_end_ms, subject, count(*) AS n FROM pairs GROUP BY s, subject
+"""
+
+HOURLY_SUBJECT_COUNTS_SQL = _TIMED_RECORDS_SQL + """
+SELECT t - (((t % 3600000) + 3600000) % 3600000) AS window_start_ms,
+       t - (((t % 3600000) + 3600000) % 3600000) + 3600000 AS window_end_ms, subject, count(*) AS n
+FROM good GROUP BY 1, 2, subject
+"""
+
+_TIMED_LINES_SQL = """
+WITH tok AS (
+  SELECT line_no, line, CASE WHEN line = '' THEN ['']
+                             WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+                             ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS tk
+  FROM timed_lines
+),
+checked AS (
+  SELECT line_no, line, tk,
+         CASE WHEN len(tk) = 0 OR NOT regexp_full_match(tk[1], '-?[0-9]+') OR try_cast(tk[1] AS BIGINT) IS NULL
+              THEN 'bad_time'
+              WHEN len(tk) < 2 THEN 'missing_word' END AS reason
+  FROM tok
+),
+good AS (SELECT line_no, CAST(tk[1] AS BIGINT) AS t, tk[2] AS word FROM checked WHERE reason IS NULL),
+marked AS (SELECT *, max(t) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+           FROM good),
+pairs AS (SELECT *, t - (((t % 1000) + 1000) % 1000) - k * 1000 AS s FROM marked, (SELECT unnest([0, 1]) AS k))"""
+
+TIMED_LINE_QUARANTINE_SQL = _TIMED_LINES_SQL + """
+SELECT line_no, reason, line FROM checked WHERE reason IS NOT NULL
+"""
+
+TIMED_WORD_SLIDING_COUNTS_SQL = _TIMED_LINES_SQL + """
+SELECT s AS window_start_ms, s + 2000 AS window_end_ms, word, count(*) AS n
+FROM pairs WHERE wm IS NULL OR s + 2000 - 1 > wm GROUP BY s, word
+"""
+
+TIMED_WORD_LATE_PAIRS_SQL = _TIMED_LINES_SQL + """
+SELECT line_no, t AS event_time_ms, s AS window_start_ms, s + 2000 AS window_end_ms, wm AS watermark_ms
+FROM pairs WHERE s + 2000 - 1 <= wm
+"""

@@ -168,3 +168,10 @@ def jdbc_student_query(spark: SparkSession, base_dir: str, subject: str = "bigda
     from streamkit.sources.jdbc import query_students
 
     return query_students(spark, read_table(spark, base_dir, "student_table"), subject)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+JDBC_STUDENT_QUERY_SQL = """
+SELECT name, age, school, subject FROM student_table WHERE subject = 'bigdata'
+"""

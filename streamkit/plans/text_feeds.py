@@ -104,3 +104,36 @@ def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.select(F.explode(words(F.col("line"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+# Tokens of a line split on single spaces, trailing empty tokens dropped.
+SPACE_TOKENS_SQL = """
+CASE WHEN line = '' THEN ['']
+     WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+     ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END"""
+
+ARRIVAL_WORD_COUNTS_BY_LINE_SQL = """
+WITH tokens AS (
+  SELECT epoch_us(arrived_at) // 1000 AS t, unnest(""" + SPACE_TOKENS_SQL + """) AS word FROM text_lines
+),
+pairs AS (SELECT t - (((t % 1000) + 1000) % 1000) - k * 1000 AS s, word
+          FROM tokens, (SELECT unnest([0, 1]) AS k))
+SELECT s AS window_start_ms, s + 2000 AS window_end_ms, word, count(*) AS n FROM pairs GROUP BY s, word
+"""
+
+WORD_TOTALS_SQL = """
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+')) AS word FROM text_lines
+) WHERE word <> '' GROUP BY word
+"""
+
+TOKENIZE_WORDS_SQL = """
+WITH kept AS (
+  SELECT line_no, list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda w: w <> '') AS ws
+  FROM text_lines
+)
+SELECT line_no, CAST(unnest(generate_series(1, len(ws))) AS INTEGER) AS pos, unnest(ws) AS word
+FROM kept WHERE len(ws) > 0
+"""

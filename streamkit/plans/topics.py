@@ -98,3 +98,87 @@ def publish_student_json(spark: SparkSession, base_dir: str, topic: str = R.STUD
     from streamkit.streaming.publish import student_messages
 
     return student_messages(read_table(spark, base_dir, "student_table"), topic)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+_BOTH_TOPICS_SQL = """
+WITH env AS (
+  SELECT "key", "value", topic, "partition", "offset", "timestamp" FROM student_topic
+  UNION ALL
+  SELECT "key", "value", topic, "partition", "offset", "timestamp" FROM boxoffice_topic
+)"""
+
+PARTITION_OFFSET_SUMMARY_SQL = _BOTH_TOPICS_SQL + """
+SELECT topic, "partition",
+       count(DISTINCT "offset") AS records,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS copies,
+       min("timestamp") AS first_ts,
+       max("timestamp") AS last_ts
+FROM env GROUP BY topic, "partition"
+"""
+
+REDELIVERED_RECORDS_SQL = _BOTH_TOPICS_SQL + """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM env GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = _BOTH_TOPICS_SQL + """,
+recs AS (SELECT DISTINCT topic, "partition", "offset", "key", "value" FROM env WHERE "value" IS NOT NULL),
+grouped AS (
+  SELECT topic, "partition", "offset",
+         min("offset") OVER (PARTITION BY topic, "partition", "key", "value") AS first_offset
+  FROM recs
+)
+SELECT topic, "partition", "offset", first_offset FROM grouped WHERE "offset" > first_offset
+"""
+
+_CURRENT_COMMITS_SQL = """
+current_commits AS (
+  SELECT group_id, topic, "partition", committed_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                 ORDER BY committed_at DESC, committed_offset DESC) AS rn
+    FROM offset_commits) WHERE rn = 1
+)"""
+
+CONSUMER_GROUP_LAG_SQL = _BOTH_TOPICS_SQL + "," + _CURRENT_COMMITS_SQL + """,
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM env GROUP BY topic, "partition")
+SELECT c.group_id, c.topic, c."partition", c.committed_offset,
+       coalesce(e.log_end_offset, 0) AS log_end_offset,
+       CASE WHEN c.committed_offset = -1 THEN NULL ELSE coalesce(e.log_end_offset, 0) - c.committed_offset END AS lag
+FROM current_commits c LEFT JOIN ends e ON c.topic = e.topic AND c."partition" = e."partition"
+"""
+
+_STUDENT_RECORDS_SQL = """
+recs AS (SELECT DISTINCT "partition", "offset", "value", "timestamp" FROM student_topic
+         WHERE topic = 'campus.student.events')"""
+
+TOPIC_FROM_GROUP_OFFSETS_SQL = "WITH" + _CURRENT_COMMITS_SQL + "," + _STUDENT_RECORDS_SQL + """
+SELECT r."partition", r."offset", decode(r."value") AS "value"
+FROM recs r JOIN current_commits c
+  ON c.group_id = 'students-loader' AND c.topic = 'campus.student.events' AND c."partition" = r."partition"
+WHERE c.committed_offset <> -1 AND r."offset" >= c.committed_offset
+"""
+
+TOPIC_FROM_OFFSETS_SQL = "WITH" + _CURRENT_COMMITS_SQL + "," + _STUDENT_RECORDS_SQL + """,
+given AS (SELECT * FROM (VALUES (0, 1000), (1, 0), (5, 50)) AS g("partition", start)),
+starts AS (
+  SELECT "partition", start FROM given
+  UNION ALL
+  SELECT c."partition", c.committed_offset FROM current_commits c
+  WHERE c.group_id = 'students-loader' AND c.topic = 'campus.student.events' AND c.committed_offset <> -1
+    AND c."partition" NOT IN (SELECT "partition" FROM given)
+)
+SELECT r."partition", r."offset", decode(r."value") AS "value"
+FROM recs r JOIN starts s ON s."partition" = r."partition" WHERE r."offset" >= s.start
+"""
+
+TOPIC_FROM_TIMESTAMP_SQL = "WITH" + _STUDENT_RECORDS_SQL + """,
+starts AS (SELECT "partition", min("offset") AS start FROM recs
+           WHERE "timestamp" >= TIMESTAMPTZ '2024-03-07 00:00:00+00' GROUP BY "partition")
+SELECT r."partition", r."offset", decode(r."value") AS "value"
+FROM recs r JOIN starts s ON s."partition" = r."partition" WHERE r."offset" >= s.start
+"""

@@ -72,7 +72,7 @@ def _from_starts(envelope: DataFrame, topic: str, starts: DataFrame) -> DataFram
 def group_starts(commits: DataFrame, group: str, topic: str) -> DataFrame:
     """Start offset per partition from the group's current commit; -1 commits give none."""
     cur = current_commits(commits.where((F.col("group_id") == group) & (F.col("topic") == topic)))
-    return cur.where(F.col("committed_offset") >= 0).select(
+    return cur.where(F.col("committed_offset") != -1).select(
         "partition", F.col("committed_offset").alias("_start")
     )
 
