@@ -17,11 +17,20 @@ from streamkit.operators.latest import latest
 
 
 def replace_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """REPLACE INTO: the last change per key replaces the whole row; other rows stay."""
-    cols = target.columns
-    newest = latest(changes, keys, order, [c for c in cols if c not in keys]).select(*cols)
-    kept = target.join(newest.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(newest)
+    """REPLACE INTO: the last change per key replaces the whole row; other rows stay.
+
+    One full outer join of the target with the newest change per key, so the
+    changes are computed once.
+    """
+    values = [c for c in target.columns if c not in keys]
+    newest = latest(changes, keys, order, values).withColumn("_replaced", F.lit(True))
+    t = target.alias("t")
+    n = newest.alias("n")
+    cond = [F.col(f"t.{k}") == F.col(f"n.{k}") for k in keys]
+    joined = t.join(n, cond, "full_outer")
+    replaced = F.coalesce(F.col("n._replaced"), F.lit(False))
+    out = [F.when(replaced, F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in target.columns]
+    return joined.select(*out)
 
 
 def upsert_documents(
