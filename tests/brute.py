@@ -679,3 +679,24 @@ def publish_student_json(base):
             pass
         out.append(("campus.student.events", None, body))
     return out
+
+
+def quarantine_reason_counts(base):
+    hour = 3600 * 1000
+    c = defaultdict(int)
+    rec_ts = {(r["partition"], r["offset"]): r["timestamp"]
+              for r in topic_records(base, "student_topic", STUDENT_TOPIC)}
+    for p, o, reason, _ in bad_record_quarantine(base):
+        t = ms(rec_ts[(p, o)])
+        c[(t - t % hour, reason)] += 1
+    return [k + (n,) for k, n in c.items()]
+
+
+def event_lag_stats(base):
+    """Per broker hour: (records, min lag, max lag, records over a minute, sorted lags)."""
+    hour = 3600 * 1000
+    per = defaultdict(list)
+    for r in _timed_students(base):
+        b = ms(r["timestamp"])
+        per[b - b % hour].append(b - r["t"])
+    return {h: (len(v), min(v), max(v), sum(1 for x in v if x > 60_000), sorted(v)) for h, v in per.items()}
