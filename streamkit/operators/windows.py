@@ -57,6 +57,25 @@ def sliding_counts(
     return pairs.groupBy("window_start_ms", "window_end_ms", *keys).agg(F.count(F.lit(1)).alias("n"))
 
 
+def sliding_sums(
+    df: DataFrame,
+    time_ms: Column,
+    keys: Sequence[str],
+    value: Column,
+    size_ms: int,
+    slide_ms: int,
+) -> DataFrame:
+    """Sum ``value`` per window and key: ``window_start_ms, window_end_ms, *keys, total``."""
+    pairs = df.select(*keys, value.alias("_v"), F.explode(window_starts(time_ms, size_ms, slide_ms)).alias(
+        "window_start_ms")).withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+    return pairs.groupBy("window_start_ms", "window_end_ms", *keys).agg(F.sum("_v").alias("total"))
+
+
+def keyed_sum(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Group by a field and sum another (no window), with a partial aggregate before the shuffle."""
+    return df.groupBy(key).agg(F.sum(value).alias(value))
+
+
 def _scan_schema(df: DataFrame, order: Sequence[str]) -> StructType:
     fields = list(df.schema.fields)
     fields.append(StructField("_prior", LongType(), True))

@@ -88,12 +88,18 @@ class WindowCountWriter:
             changelog.batch_folder(self.target, "state/max", batch_id))
 
 
-def start(stream: DataFrame, writer: WindowCountWriter, checkpoint: str, dedupe_delay: str = "1 minute",
+def start(stream: DataFrame, writer: WindowCountWriter, checkpoint: str, dedupe_delay: str | None = "1 minute",
           trigger_ms: int = changelog.CHECKPOINT_MS, available_now: bool = False) -> StreamingQuery:
-    """Start the stream; redelivered copies (same topic, partition, offset) are dropped first."""
-    deduped = stream.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
-    return changelog.start(deduped, writer, checkpoint, trigger_ms=trigger_ms, available_now=available_now)
+    """Start the stream.
+
+    For topic envelopes, redelivered copies (same topic, partition, offset,
+    and broker time) are dropped first, keeping state for ``dedupe_delay`` of
+    broker time; pass ``None`` for feeds without copies.
+    """
+    if dedupe_delay is not None:
+        stream = stream.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(
+            ["topic", "partition", "offset"])
+    return changelog.start(stream, writer, checkpoint, trigger_ms=trigger_ms, available_now=available_now)
 
 
 def emitted(spark: SparkSession, target: str) -> DataFrame:
