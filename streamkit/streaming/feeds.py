@@ -149,7 +149,24 @@ __all__ = [
     "flushed_counts",
     "merged_records",
     "route_and_merge",
+    "space_delimited_word_counts",
     "timed_word_sliding_counts",
     "wall_clock_word_counts",
     "window_counts",
 ]
+
+
+def space_delimited_word_counts(spark: SparkSession, source: str, group: str, target: str,
+                                size: str = "2 seconds", slide: str = "1 second",
+                                checkpoint_root: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Cut arriving text files into records at single spaces and count each record per processing-time window.
+
+    Newlines stay inside records, as in one character stream; the target
+    always holds the current counts.
+    """
+    from streamkit.streaming.sources import read_text_stream
+
+    recs = read_text_stream(spark, source, line_sep=" ")
+    counts = recs.groupBy(F.window("arrived_at", size, slide), F.col("line").alias("word")).count().select(
+        *_window_columns(), "word", F.col("count").alias("n"))
+    return _write(counts, target, checkpoint_for(spark, group, checkpoint_root), "complete", available_now)

@@ -65,3 +65,16 @@ def test_route_and_merge_stream(spark, scratch_dir):
     feeds.route_and_merge(spark, src, "route", target, checkpoint_root=scratch_dir, available_now=True,
                           max_files_per_trigger=1).awaitTermination()
     assert_same(feeds.merged_records(spark, target).collect(), students.route_and_merge_students(spark, DATA).collect())
+
+
+def test_space_delimited_stream_counts_every_record(spark, scratch_dir):
+    src, target = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    # Made-up text for the test: double spaces make an empty record, newlines stay inside records.
+    with open(os.path.join(src, "feed.txt"), "w") as fh:
+        fh.write("a b\nc  d\ne")
+    feeds.space_delimited_word_counts(spark, src, "space", target, checkpoint_root=scratch_dir,
+                                      available_now=True).awaitTermination()
+    got = spark.read.parquet(target)
+    totals = {r["word"]: r["n"] for r in got.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    assert totals == {"a": 2, "b\nc": 2, "": 2, "d\ne": 2}
