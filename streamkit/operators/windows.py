@@ -34,6 +34,8 @@ from streamkit.session import checkpoint_dir
 
 # Ranges used for the prefix scan when the session sets no shuffle partitions.
 DEFAULT_RANGES = 200
+# Upper bound on ranges: the per-range table is broadcast, so its row count must stay bounded.
+MAX_RANGES = 200_000
 
 
 def sliding_counts(
@@ -124,6 +126,24 @@ def _range_scan(order: Sequence[str], value: str, drop_repeats: bool):
     return run
 
 
+def range_count(df: DataFrame) -> int:
+    """Ranges for a prefix scan: enough that each holds about one advisory partition of input.
+
+    Uses the optimizer's size estimate of ``df``; the session's shuffle
+    partitions are the floor and ``MAX_RANGES`` the ceiling.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_RANGES)))
+    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target_bytes = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target))
+    try:
+        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    except Exception:
+        return floor
+    return max(floor, min(MAX_RANGES, -(-size // max(target_bytes, 1))))
+
+
 def prior_max(
     df: DataFrame,
     order: Sequence[str],
@@ -141,7 +161,7 @@ def prior_max(
     spark = df.sparkSession
     checkpoint_dir(spark)
     if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_RANGES)))
+        ranges = range_count(df)
     ranged = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     schema = _scan_schema(df, order)
     scanned = ranged.mapInPandas(_range_scan(list(order), value, drop_repeats), schema).checkpoint(eager=True)
