@@ -21,7 +21,7 @@ order, computed without any single-task pass over the data:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -151,19 +151,27 @@ def prior_max(
     out: str = "watermark_ms",
     drop_repeats: bool = False,
     ranges: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest non-null ``value`` among rows strictly earlier in ``order``.
 
     ``order`` must be a total order of the rows (repeats are allowed only
     with ``drop_repeats``, which keeps one of each run of equal order keys -
     redelivered copies).  The first row gets null.
+
+    ``prepare`` maps the range-partitioned, sorted rows with narrow steps
+    (parsing, filtering, projecting), which keep the order within each range.
+    Passing raw rows plus ``prepare`` means the range sampling pass reads the
+    raw rows only, so expensive parsing runs once.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     if ranges is None:
         ranges = range_count(df)
     ranged = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    schema = _scan_schema(df, order)
+    if prepare is not None:
+        ranged = prepare(ranged)
+    schema = _scan_schema(ranged, order)
     scanned = ranged.mapInPandas(_range_scan(list(order), value, drop_repeats), schema).checkpoint(eager=True)
     segs = [f"_seg{i}" for i in range(len(order))]
     per_range = scanned.groupBy(*segs).agg(F.max(value).alias("_range_max"))

@@ -28,12 +28,21 @@ def timed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.where(F.col("is_object") & F.col("time_ok"))
 
 
-def watermarked_records(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
-    """One row per timed record with ``watermark_ms`` over arrival order (copies dropped in the scan)."""
-    s = timed_records(spark, base_dir).select(
-        F.unix_micros("timestamp").alias("_arrival_us"), "partition", "offset", "time", *extra
-    )
-    return prior_max(s, ARRIVAL, "time", out="watermark_ms", drop_repeats=True)
+def timed_in_order(ranged: DataFrame) -> DataFrame:
+    """Narrow steps over arrival-ordered envelopes: parse, keep records with a usable time."""
+    s = R.with_student_fields(R.decode_value(ranged))
+    return s.where(F.col("is_object") & F.col("time_ok")).select(*ARRIVAL, "time")
+
+
+def watermarked_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per timed record with ``watermark_ms`` over arrival order (copies dropped in the scan).
+
+    Envelopes are range-partitioned on arrival order before parsing, so the
+    range sampling pass does not parse JSON.
+    """
+    env = R.of_topic(read_envelope(spark, base_dir, "student_topic", spread_rows=False), R.STUDENT_TOPIC)
+    raw = env.select(F.unix_micros("timestamp").alias("_arrival_us"), "partition", "offset", "value")
+    return prior_max(raw, ARRIVAL, "time", out="watermark_ms", drop_repeats=True, prepare=timed_in_order)
 
 
 def event_time_sliding_counts(spark: SparkSession, base_dir: str, size_ms: int = 3 * SECOND,
@@ -99,7 +108,11 @@ PLAIN_INTEGER = r"^-?[0-9]+$"
 
 def parsed_timed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Timed lines split on spaces with ``t`` (stamp), ``word`` and a ``reason`` for bad lines."""
-    lines = read_feed(spark, base_dir, "timed_lines")
+    return timed_line_fields(read_feed(spark, base_dir, "timed_lines"))
+
+
+def timed_line_fields(lines: DataFrame) -> DataFrame:
+    """Split each line on spaces: ``t`` (the stamp), ``word`` and a ``reason`` when the line is bad."""
     tokens = split_space(F.col("line"))
     first = F.get(tokens, 0)
     stamp = F.when(first.rlike(PLAIN_INTEGER), first.try_cast("bigint"))
@@ -111,9 +124,13 @@ def parsed_timed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
                         reason.alias("reason"))
 
 
+def _good_lines(ranged: DataFrame) -> DataFrame:
+    return timed_line_fields(ranged).where(F.col("reason").isNull()).select("line_no", "t", "word")
+
+
 def _watermarked_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    good = parsed_timed_lines(spark, base_dir).where(F.col("reason").isNull()).select("line_no", "t", "word")
-    return prior_max(good, ["line_no"], "t", out="watermark_ms")
+    raw = read_feed(spark, base_dir, "timed_lines", spread_rows=False)
+    return prior_max(raw, ["line_no"], "t", out="watermark_ms", prepare=_good_lines)
 
 
 def timed_word_sliding_counts(spark: SparkSession, base_dir: str, size_ms: int = 2 * SECOND,

@@ -61,12 +61,17 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(slots, *keys)
 
 
-def read_envelope(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a topic table, bound to the envelope schema by name."""
+def read_envelope(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read a topic table, bound to the envelope schema by name.
+
+    ``spread_rows=False`` skips ``spread`` for callers that shuffle the rows
+    themselves before any per-row work.
+    """
     env = read_table(spark, base_dir, name).select(*[f.name for f in ENVELOPE]).to(ENVELOPE)
-    return spread(env, ["partition", "offset"])
+    return spread(env, ["partition", "offset"]) if spread_rows else env
 
 
-def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_feed(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read a line feed ``(line_no, arrived_at, line)``."""
-    return spread(read_table(spark, base_dir, name).select(*[f.name for f in LINE_FEED]), ["line_no"])
+    feed = read_table(spark, base_dir, name).select(*[f.name for f in LINE_FEED])
+    return spread(feed, ["line_no"]) if spread_rows else feed

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamkit.operators import records as R
+from streamkit.plans.event_windows import ARRIVAL, timed_in_order
 from streamkit.streaming import windows
 from streamkit.streaming.jobs import checkpoint_for
 from streamkit.streaming.sources import read_topic_stream
 
-ARRIVAL = ["_arrival_us", "partition", "offset"]
 
+def arrivals(batch: DataFrame) -> DataFrame:
+    """Raw student records with their arrival order."""
+    return R.of_topic(batch, R.STUDENT_TOPIC).select(
+        F.unix_micros("timestamp").alias("_arrival_us"), "partition", "offset", "value")
 
-def timed_keys(batch: DataFrame) -> DataFrame:
+
+def timed_keys(ranged: DataFrame) -> DataFrame:
     """Records with a usable event time, keyed by that time as text."""
-    s = R.with_student_fields(R.decode_value(R.of_topic(batch, R.STUDENT_TOPIC)))
-    good = s.where(F.col("is_object") & F.col("time_ok"))
-    return good.select(F.unix_micros("timestamp").alias("_arrival_us"), "partition", "offset", "time",
-                       F.col("time").cast("string").alias("key"))
+    return timed_in_order(ranged).withColumn("key", F.col("time").cast("string"))
 
 
 def event_time_sliding_counts(spark: SparkSession, source: str, group: str, target: str,
@@ -28,5 +30,5 @@ def event_time_sliding_counts(spark: SparkSession, source: str, group: str, targ
                               ) -> StreamingQuery:
     """Count records per event-time value in sliding windows with a zero-delay watermark."""
     stream = read_topic_stream(spark, source, group, max_files_per_trigger=max_files_per_trigger)
-    writer = windows.WindowCountWriter(target, timed_keys, ARRIVAL, size_ms, slide_ms)
+    writer = windows.WindowCountWriter(target, arrivals, ARRIVAL, size_ms, slide_ms, prepare=timed_keys)
     return windows.start(stream, writer, checkpoint_for(spark, group, checkpoint_root), available_now=available_now)

@@ -29,6 +29,11 @@ from streamkit.streaming.jobs import checkpoint_for
 from streamkit.streaming.sources import read_feed_stream, read_topic_stream
 
 
+def timed_line_rows(batch: DataFrame) -> DataFrame:
+    """Raw timed lines with their feed order."""
+    return batch.select("line_no", "line")
+
+
 def timed_words(batch: DataFrame) -> DataFrame:
     """Good timed lines of a batch: ``line_no, time, key`` (the word)."""
     tokens = split_space(F.col("line"))
@@ -44,7 +49,7 @@ def timed_word_sliding_counts(spark: SparkSession, source: str, group: str, targ
                               ) -> StreamingQuery:
     """Count words of timed lines in event-time windows with the exact zero-delay watermark."""
     stream = read_feed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    writer = windows.WindowCountWriter(target, timed_words, ["line_no"], size_ms, slide_ms)
+    writer = windows.WindowCountWriter(target, timed_line_rows, ["line_no"], size_ms, slide_ms, prepare=timed_words)
     return windows.start(stream, writer, checkpoint_for(spark, group, checkpoint_root), dedupe_delay=None,
                          available_now=available_now)
 

@@ -51,9 +51,14 @@ class WindowCountWriter:
     """``foreachBatch`` function keeping exact watermark state across batches."""
 
     def __init__(self, target: str, records: Callable[[DataFrame], DataFrame], order: Sequence[str],
-                 size_ms: int, slide_ms: int):
+                 size_ms: int, slide_ms: int, prepare: Callable[[DataFrame], DataFrame] | None = None):
+        """``records`` selects raw rows with the ``order`` columns; ``prepare`` parses them into ``time, key``.
+
+        Parsing runs after the rows are range-partitioned on ``order``, once.
+        """
         self.target = target
         self.records = records
+        self.prepare = prepare
         self.order = list(order)
         self.size_ms = size_ms
         self.slide_ms = slide_ms
@@ -68,7 +73,7 @@ class WindowCountWriter:
             open_counts = spark.read.schema(COUNT_SCHEMA).parquet(
                 changelog.batch_folder(self.target, "state/open", prev[0])).select(*COUNT_COLUMNS)
         recs = self.records(batch)
-        marked = prior_max(recs, self.order, "time", out="watermark_ms", drop_repeats=True)
+        marked = prior_max(recs, self.order, "time", out="watermark_ms", drop_repeats=True, prepare=self.prepare)
         if carried is not None:
             marked = marked.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(carried)))
         kept = ~late_flag(F.col("watermark_ms"), F.col("window_end_ms"))
