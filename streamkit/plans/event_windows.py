@@ -245,3 +245,20 @@ TIMED_WORD_LATE_PAIRS_SQL = _TIMED_LINES_SQL + """
 SELECT line_no, t AS event_time_ms, s AS window_start_ms, s + 2000 AS window_end_ms, wm AS watermark_ms
 FROM pairs WHERE s + 2000 - 1 <= wm
 """
+
+
+def dropped_late_records(spark: SparkSession, base_dir: str, size_ms: int = 3 * SECOND,
+                         slide_ms: int = SECOND) -> DataFrame:
+    """The side table of student records a zero-delay watermark drops from every window.
+
+    A record is dropped when even its last window ends at or before the
+    watermark it meets.  ``lateness_ms`` is how far its event time trails
+    that watermark.
+    """
+    w = watermarked_records(spark, base_dir)
+    last_start = F.col("time") - F.pmod(F.col("time"), F.lit(slide_ms))
+    dropped = late_flag(F.col("watermark_ms"), last_start + F.lit(size_ms))
+    return w.where(dropped).select(
+        "partition", "offset", F.col("time").alias("event_time_ms"), "watermark_ms",
+        (F.col("watermark_ms") - F.col("time")).alias("lateness_ms"),
+    )

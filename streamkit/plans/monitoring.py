@@ -55,3 +55,21 @@ def event_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         q.alias("_q"),
     ).select("hour_start_ms", "records", "min_lag_ms", F.col("_q")[0].alias("p50_lag_ms"),
              F.col("_q")[1].alias("p90_lag_ms"), F.col("_q")[2].alias("p99_lag_ms"), "max_lag_ms", "over_minute")
+
+
+MINUTE_MS = 60 * 1000
+
+
+def topic_ingest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and broker minute: rows delivered and distinct records among them.
+
+    The gap between the two is redelivery.  Both topics are read; counts are
+    two partial aggregates (per record, then per minute), so a hot minute is
+    reduced before the shuffle.
+    """
+    env = read_envelope(spark, base_dir, "student_topic").unionByName(read_envelope(spark, base_dir, "boxoffice_topic"))
+    ms = F.unix_millis("timestamp")
+    per_record = env.groupBy("topic", "partition", "offset", (ms - F.pmod(ms, F.lit(MINUTE_MS))).alias("minute_start_ms")) \
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    return per_record.groupBy("topic", "minute_start_ms").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("records"))

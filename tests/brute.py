@@ -700,3 +700,23 @@ def event_lag_stats(base):
         b = ms(r["timestamp"])
         per[b - b % hour].append(b - r["t"])
     return {h: (len(v), min(v), max(v), sum(1 for x in v if x > 60_000), sorted(v)) for h, v in per.items()}
+
+
+def dropped_late_records(base):
+    out = []
+    for r in _with_watermark(_timed_students(base)):
+        last = r["t"] - r["t"] % 1000
+        if r["wm"] is not None and last + 3000 - 1 <= r["wm"]:
+            out.append((r["partition"], r["offset"], r["t"], r["wm"], r["wm"] - r["t"]))
+    return out
+
+
+def topic_ingest_rate(base):
+    minute = 60 * 1000
+    rows_, recs = defaultdict(int), defaultdict(set)
+    for r in _both(base):
+        m = ms(r["timestamp"])
+        k = (r["topic"], m - m % minute)
+        rows_[k] += 1
+        recs[k].add((r["partition"], r["offset"]))
+    return [k + (rows_[k], len(recs[k])) for k in rows_]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from streamkit.plans import monitoring
+from streamkit.plans import event_windows, monitoring
 from tests import brute
 from tests.compare import assert_same
 
@@ -29,3 +29,18 @@ def test_event_lag_profile(spark, data):
             assert r[col] in lags
             rank = lags.index(r[col])
             assert abs(rank - q * n) <= max(1, n / monitoring.LAG_ACCURACY) + lags.count(r[col])
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.001"])
+def test_topic_ingest_rate(spark, data):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    assert_same(monitoring.topic_ingest_rate(spark, base).collect(), brute.topic_ingest_rate(base))
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.001"])
+def test_dropped_late_records(spark, data):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    assert_same(event_windows.dropped_late_records(spark, base).collect(), brute.dropped_late_records(base))
+    summary = {(r["partition"], r["offset"]) for r in event_windows.late_record_summary(spark, base).collect()
+               if r["dropped"]}
+    assert summary == {(p, o) for p, o, *_ in brute.dropped_late_records(base)}
