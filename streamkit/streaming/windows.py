@@ -38,7 +38,19 @@ COUNT_SCHEMA = "window_start_ms bigint, window_end_ms bigint, key string, n bigi
 COUNT_COLUMNS = ["window_start_ms", "window_end_ms", "key", "n"]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def _previous_batch(spark: SparkSession, target: str, batch_id: int):
+    """``(batch id, max time)`` of the latest state written before ``batch_id``, or None."""
+    direct = changelog.batch_folder(target, "state/max", batch_id - 1)
+    if batch_id > 0 and _exists(spark, direct):
+        # Micro-batch ids are consecutive, so the previous batch's state is normally right there.
+        row = spark.read.parquet(direct).first()
+        return batch_id - 1, row["max_ms"]
     try:
         seen = spark.read.parquet(os.path.join(target, "state", "max"))
     except AnalysisException:
