@@ -33,10 +33,6 @@ BOXOFFICE_FIELDS = (
     "totalBoxUnitInfo",
 )
 
-# Reason codes for student records, in the order the checks run.
-REASONS = ("null_value", "not_json_object", "missing_id", "bad_age", "bad_time")
-
-
 def of_topic(envelope: DataFrame, topic: str | None) -> DataFrame:
     """Rows of one topic, or of all topics when ``topic`` is None."""
     return envelope if topic is None else envelope.where(F.col("topic") == topic)
