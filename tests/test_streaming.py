@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamkit.plans import boxoffice, students, topics
 from streamkit.sources.tables import read_envelope, read_table
-from streamkit.streaming import jobs, landing
+from streamkit.streaming import changelog, jobs, landing
 from streamkit.streaming.publish import student_messages
 from tests.compare import assert_same
 
@@ -109,3 +109,14 @@ def test_published_messages(spark):
     msgs = student_messages(read_table(spark, DATA, "student_table"), "t").collect()
     assert all(m["key"] is None and m["topic"] == "t" for m in msgs)
     assert len(msgs) == read_table(spark, DATA, "student_table").count()
+
+
+def test_compacted_log_gives_same_table(spark, scratch_dir):
+    env = read_envelope(spark, DATA, "student_topic")
+    source, target = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    feed(env, source)
+    run(jobs.students_to_replace_table, spark, source, target, scratch_dir)
+    changelog.compact(spark, target, ["name"], through_batch=1)
+    changelog.compact(spark, target, ["name"], through_batch=2)
+    state = jobs.replace_table_state(spark, target, read_table(spark, DATA, "student_table"))
+    assert_same(state.collect(), students.students_to_replace_table(spark, DATA).collect())
