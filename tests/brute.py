@@ -720,3 +720,11 @@ def topic_ingest_rate(base):
         rows_[k] += 1
         recs[k].add((r["partition"], r["offset"]))
     return [k + (rows_[k], len(recs[k])) for k in rows_]
+
+
+def sliding_subject_counts(base):
+    return subject_counts(base, 3 * 3600 * 1000, 3600 * 1000)
+
+
+def hourly_subject_counts(base):
+    return subject_counts(base, 3600 * 1000, 3600 * 1000)
