@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamkit.operators import records as R
-from streamkit.plans.event_windows import ARRIVAL, timed_in_order
+from streamkit.plans.event_windows import ARRIVAL
 from streamkit.streaming import windows
 from streamkit.streaming.jobs import checkpoint_for
 from streamkit.streaming.sources import read_topic_stream
@@ -20,8 +20,14 @@ def arrivals(batch: DataFrame) -> DataFrame:
 
 
 def timed_keys(ranged: DataFrame) -> DataFrame:
-    """Records with a usable event time, keyed by that time as text."""
-    return timed_in_order(ranged).withColumn("key", F.col("time").cast("string"))
+    """Every record keyed by its event time as text; records without a usable time keep a reason."""
+    s = R.with_student_fields(R.decode_value(ranged))
+    usable = F.col("is_object") & F.col("time_ok")
+    reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(~F.col("is_object"), F.lit("not_json_object")) \
+        .when(~F.col("time_ok"), F.lit("bad_time"))
+    return s.select(*ARRIVAL, F.when(usable, F.col("time")).alias("time"),
+                    F.col("time").cast("string").alias("key"), reason.alias("reason"),
+                    F.when(~usable, F.col("value_text")).alias("value"))
 
 
 def event_time_sliding_counts(spark: SparkSession, source: str, group: str, target: str,

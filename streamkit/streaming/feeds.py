@@ -23,7 +23,7 @@ from streamkit.functions.text import split_space
 from streamkit.operators import records as R
 from streamkit.operators import routing
 from streamkit.plans import students as student_plans
-from streamkit.plans.event_windows import PLAIN_INTEGER
+from streamkit.plans.event_windows import timed_line_fields
 from streamkit.streaming import changelog, windows
 from streamkit.streaming.jobs import checkpoint_for
 from streamkit.streaming.sources import read_feed_stream, read_topic_stream
@@ -31,16 +31,14 @@ from streamkit.streaming.sources import read_feed_stream, read_topic_stream
 
 def timed_line_rows(batch: DataFrame) -> DataFrame:
     """Raw timed lines with their feed order."""
-    return batch.select("line_no", "line")
+    return batch.select("line_no", "arrived_at", "line")
 
 
 def timed_words(batch: DataFrame) -> DataFrame:
-    """Good timed lines of a batch: ``line_no, time, key`` (the word)."""
-    tokens = split_space(F.col("line"))
-    first = F.get(tokens, 0)
-    stamp = F.when(first.rlike(PLAIN_INTEGER), first.try_cast("bigint"))
-    parsed = batch.select("line_no", stamp.alias("time"), F.get(tokens, 1).alias("key"), F.size(tokens).alias("_n"))
-    return parsed.where(F.col("time").isNotNull() & (F.col("_n") >= 2)).drop("_n")
+    """Timed lines of a batch as ``line_no, time, key`` (the word); bad lines keep a reason and a null time."""
+    p = timed_line_fields(batch)
+    return p.select("line_no", F.when(F.col("reason").isNull(), F.col("t")).alias("time"),
+                    F.col("word").alias("key"), "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
 
 
 def timed_word_sliding_counts(spark: SparkSession, source: str, group: str, target: str,
@@ -121,14 +119,29 @@ def event_time_counts_live(spark: SparkSession, source: str, group: str, target:
 
 def route_and_merge(spark: SparkSession, source: str, group: str, target: str, checkpoint_root: str | None = None,
                     available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Tag typed student records by name, select two branches and write the merged, labelled stream."""
-    def merged(batch: DataFrame) -> DataFrame:
-        typed = student_plans.typed_students(R.students(R.of_topic(batch, R.STUDENT_TOPIC), age_blank=0))
-        tagged = typed.withColumn("tags", student_plans.route_tags())
+    """Tag typed student records by name, select two branches and write the merged, labelled stream.
+
+    Records that do not bind to a typed student go to quarantine with a reason.
+    """
+    def prepare(batch: DataFrame) -> DataFrame:
+        return R.students(R.of_topic(batch, R.STUDENT_TOPIC), age_blank=0)
+
+    def merged(parsed: DataFrame) -> DataFrame:
+        tagged = student_plans.typed_students(parsed).withColumn("tags", student_plans.route_tags())
         return routing.route(tagged, "tags", student_plans.MERGED_BRANCHES).select(
             "partition", "offset", "branch", "id", "name", "age", "school", "subject", "time")
+
+    def quarantine(parsed: DataFrame) -> DataFrame:
+        _, time_ok = R.bound_time()
+        reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
+                  .when(~F.col("is_object"), F.lit("not_json_object"))
+                  .when(F.col("age_bad"), F.lit("bad_age"))
+                  .when(~time_ok, F.lit("bad_time")))
+        bad = parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        return R.one_per_record(bad.withColumn("value", F.col("value_text")), ["reason", "value"])
+
     stream = read_topic_stream(spark, source, group, max_files_per_trigger=max_files_per_trigger)
-    writer = changelog.ChangeLogWriter(target, merged)
+    writer = changelog.ChangeLogWriter(target, merged, quarantine, prepare=prepare)
     return changelog.start(stream, writer, checkpoint_for(spark, group, checkpoint_root), available_now=available_now)
 
 

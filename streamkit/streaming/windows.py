@@ -67,6 +67,8 @@ class WindowCountWriter:
         """``records`` selects raw rows with the ``order`` columns; ``prepare`` parses them into ``time, key``.
 
         Parsing runs after the rows are range-partitioned on ``order``, once.
+        When the prepared rows carry a ``reason`` column, rows with a null
+        ``time`` are quarantined under ``<target>/quarantine`` instead of counted.
         """
         self.target = target
         self.records = records
@@ -85,7 +87,15 @@ class WindowCountWriter:
             open_counts = spark.read.schema(COUNT_SCHEMA).parquet(
                 changelog.batch_folder(self.target, "state/open", prev[0])).select(*COUNT_COLUMNS)
         recs = self.records(batch)
-        marked = prior_max(recs, self.order, "time", out="watermark_ms", drop_repeats=True, prepare=self.prepare)
+        scanned = prior_max(recs, self.order, "time", out="watermark_ms", drop_repeats=True, prepare=self.prepare)
+        if "reason" in scanned.columns:
+            # Rows without a usable time ride through the scan (they never raise the
+            # watermark) and are written to quarantine from the checkpointed result.
+            scanned.where(F.col("time").isNull()).drop("watermark_ms").write.mode("overwrite").parquet(
+                changelog.batch_folder(self.target, "quarantine", batch_id))
+            marked = scanned.where(F.col("time").isNotNull()).drop("reason")
+        else:
+            marked = scanned
         if carried is not None:
             marked = marked.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(carried)))
         kept = ~late_flag(F.col("watermark_ms"), F.col("window_end_ms"))

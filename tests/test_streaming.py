@@ -120,3 +120,22 @@ def test_compacted_log_gives_same_table(spark, scratch_dir):
     changelog.compact(spark, target, ["name"], through_batch=2)
     state = jobs.replace_table_state(spark, target, read_table(spark, DATA, "student_table"))
     assert_same(state.collect(), students.students_to_replace_table(spark, DATA).collect())
+
+
+def test_partial_upsert_and_date_cells_streams(spark, scratch_dir):
+    students_src = os.path.join(scratch_dir, "students")
+    feed(read_envelope(spark, DATA, "student_topic"), students_src)
+    docs = os.path.join(scratch_dir, "docs")
+    run(jobs.students_to_partial_index, spark, students_src, docs, scratch_dir, group="docs")
+    got = jobs.partial_index_state(spark, docs, read_table(spark, DATA, "student_docs"))
+    assert_same(got.collect(), students.document_partial_upsert(spark, DATA).collect())
+
+    box_src = os.path.join(scratch_dir, "box")
+    feed(read_envelope(spark, DATA, "boxoffice_topic"), box_src)
+    cells = os.path.join(scratch_dir, "cells")
+    run(jobs.boxoffice_to_date_cells, spark, box_src, cells, scratch_dir, group="cells")
+    got = jobs.cells_state(spark, cells, read_table(spark, DATA, "box_cells"))
+    assert_same(got.collect(), boxoffice.cell_bulk_put_by_date(spark, DATA).collect())
+    quarantined = spark.read.parquet(os.path.join(cells, "quarantine")).select("partition", "offset", "reason")
+    assert_same(quarantined.collect(),
+                boxoffice.boxoffice_quarantine(spark, DATA).select("partition", "offset", "reason").collect())
