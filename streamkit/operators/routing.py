@@ -60,3 +60,22 @@ def comap(
     """
     pred = F.coalesce(first, F.lit(False))
     return f(df.where(pred)).unionByName(g(df.where(~pred)))
+
+
+def comap_columns(
+    df: DataFrame,
+    first: Column,
+    f: dict[str, Column],
+    g: dict[str, Column],
+) -> DataFrame:
+    """``comap`` for column-wise functions, in one pass over the input.
+
+    ``f`` and ``g`` map output names to expressions; each row takes ``f``'s
+    columns when ``first`` holds and ``g``'s otherwise.  The output equals the
+    union of the two mapped branches without evaluating the input twice.
+    """
+    if list(f) != list(g):
+        raise ValueError("both branches must produce the same columns")
+    pred = F.coalesce(first, F.lit(False))
+    return df.select(*[F.when(pred, f[name]).otherwise(g[name]).alias(name) for name in f])
+

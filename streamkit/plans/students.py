@@ -101,16 +101,16 @@ def route_and_merge_students(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_comap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Map the LiMing branch and the other branch, each with its own function, to names."""
-    typed = typed_students(_students(spark, base_dir, age_blank=0))
-
-    def first(df: DataFrame) -> DataFrame:
-        return df.select("partition", "offset", "name")
+    """Map the LiMing branch and the other branch, each with its own function, to names.
 
-    def second(df: DataFrame) -> DataFrame:
-        return df.select("partition", "offset", F.col("name").alias("name"))
-
-    return routing.comap(typed, F.col("name") == F.lit(ROUTE_NAME), first, second)
+    Both functions here return the record's identity and name; they are
+    column-wise, so the co-map runs in one pass.
+    """
+    typed = typed_students(_students(spark, base_dir, age_blank=0))
+    identity = {"partition": F.col("partition"), "offset": F.col("offset")}
+    first = {**identity, "name": F.col("name")}
+    second = {**identity, "name": F.col("name")}
+    return routing.comap_columns(typed, F.col("name") == F.lit(ROUTE_NAME), first, second)
 
 
 def latest_student_state(spark: SparkSession, base_dir: str) -> DataFrame:

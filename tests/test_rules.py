@@ -223,3 +223,13 @@ def test_utc_text_ignores_session_zone(spark):
         assert df.select(utc_text(F.col("ts"))).first()[0] == "2024-03-04 23:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", prior)
+
+
+def test_comap_columns_equals_branch_union(spark):
+    df = spark.createDataFrame([("LiMing", 1), ("x", 2), (None, 3)], "name string, n int")
+    pred = F.col("name") == "LiMing"
+    one_pass = routing.comap_columns(df, pred, {"v": F.col("n") * 10}, {"v": F.col("n")}).collect()
+    two_pass = routing.comap(df, pred, lambda d: d.select((F.col("n") * 10).alias("v")),
+                             lambda d: d.select(F.col("n").alias("v"))).collect()
+    assert_same(one_pass, two_pass)
+    assert sorted(r["v"] for r in one_pass) == [2, 3, 10]
