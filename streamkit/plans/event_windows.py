@@ -262,3 +262,8 @@ def dropped_late_records(spark: SparkSession, base_dir: str, size_ms: int = 3 *
         "partition", "offset", F.col("time").alias("event_time_ms"), "watermark_ms",
         (F.col("watermark_ms") - F.col("time")).alias("lateness_ms"),
     )
+
+DROPPED_LATE_RECORDS_SQL = _WATERMARKED_SQL + """
+SELECT "partition", "offset", t AS event_time_ms, wm AS watermark_ms, wm - t AS lateness_ms
+FROM marked WHERE t - (((t % 1000) + 1000) % 1000) + 3000 - 1 <= wm
+"""

@@ -73,3 +73,17 @@ def topic_ingest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_rows"))
     return per_record.groupBy("topic", "minute_start_ms").agg(
         F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("records"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+TOPIC_INGEST_RATE_SQL = """
+WITH env AS (
+  SELECT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS ms FROM student_topic
+  UNION ALL
+  SELECT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS ms FROM boxoffice_topic
+)
+SELECT topic, ms - (((ms % 60000) + 60000) % 60000) AS minute_start_ms,
+       count(*) AS "rows", count(DISTINCT ("partition", "offset")) AS records
+FROM env GROUP BY 1, 2
+"""

@@ -175,3 +175,35 @@ def jdbc_student_query(spark: SparkSession, base_dir: str, subject: str = "bigda
 JDBC_STUDENT_QUERY_SQL = """
 SELECT name, age, school, subject FROM student_table WHERE subject = 'bigdata'
 """
+
+# A record fails the first check that does not hold: a value, a JSON object,
+# an id, a readable age, a usable time.
+BAD_RECORD_QUARANTINE_SQL = """
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", "value" FROM student_topic WHERE topic = 'campus.student.events'
+),
+typed AS (
+  SELECT "partition", "offset", "value", decode("value") AS v FROM recs
+),
+checked AS (
+  SELECT "partition", "offset", v,
+    CASE
+      WHEN "value" IS NULL THEN 'null_value'
+      WHEN NOT json_valid(v) OR json_type(v) <> 'OBJECT' THEN 'not_json_object'
+      WHEN json_extract_string(v, '$.id') IS NULL THEN 'missing_id'
+      WHEN json_type(v, '$.age') IS NOT NULL AND json_type(v, '$.age') <> 'NULL'
+           AND json_type(v, '$.age') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+           AND NOT (json_type(v, '$.age') = 'VARCHAR'
+                    AND (json_extract_string(v, '$.age') = ''
+                         OR regexp_full_match(json_extract_string(v, '$.age'), '-?[0-9]+')))
+        THEN 'bad_age'
+      WHEN NOT (coalesce(json_type(v, '$.time') IN ('UBIGINT', 'BIGINT'), false)
+                OR (coalesce(json_type(v, '$.time') = 'VARCHAR', false)
+                    AND regexp_full_match(json_extract_string(v, '$.time'), '-?[0-9]+')
+                    AND try_cast(json_extract_string(v, '$.time') AS BIGINT) IS NOT NULL))
+        THEN 'bad_time'
+    END AS reason
+  FROM typed
+)
+SELECT "partition", "offset", reason, v AS "value" FROM checked WHERE reason IS NOT NULL
+"""

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from streamkit.plans import cells, event_windows, students, text_feeds, topics
+from streamkit.plans import cells, event_windows, monitoring, students, text_feeds, topics
 from tests.compare import assert_same
 
 TABLES = ["student_topic", "boxoffice_topic", "text_lines", "timed_lines", "offset_commits", "student_table",
@@ -33,6 +33,9 @@ CASES = {
     "timed_line_quarantine": (event_windows.timed_line_quarantine, event_windows.TIMED_LINE_QUARANTINE_SQL),
     "timed_word_sliding_counts": (event_windows.timed_word_sliding_counts, event_windows.TIMED_WORD_SLIDING_COUNTS_SQL),
     "timed_word_late_pairs": (event_windows.timed_word_late_pairs, event_windows.TIMED_WORD_LATE_PAIRS_SQL),
+    "dropped_late_records": (event_windows.dropped_late_records, event_windows.DROPPED_LATE_RECORDS_SQL),
+    "topic_ingest_rate": (monitoring.topic_ingest_rate, monitoring.TOPIC_INGEST_RATE_SQL),
+    "bad_record_quarantine": (students.bad_record_quarantine, students.BAD_RECORD_QUARANTINE_SQL),
 }
 
 
