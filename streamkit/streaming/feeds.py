@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,9 +65,9 @@ def _write(counts: DataFrame, target: str, checkpoint: str, mode: str, available
     if mode == "append":
         w = w.format("parquet").option("path", target)
     else:
-        def replace_all(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(target)
-        w = w.foreachBatch(replace_all)
+        def snapshot(batch: DataFrame, batch_id: int) -> None:
+            changelog.write_once(batch, changelog.batch_folder(target, "snapshots", batch_id))
+        w = w.foreachBatch(snapshot)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_ms} milliseconds")
     return w.start()
 
@@ -87,7 +89,7 @@ def arrival_word_counts(spark: SparkSession, source: str, group: str, target: st
 def wall_clock_word_counts(spark: SparkSession, source: str, group: str, target: str, size: str = "2 seconds",
                            slide: str = "1 second", checkpoint_root: str | None = None, available_now: bool = False,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Count words per window of processing time; the target always holds the current counts."""
+    """Count words per window of processing time; each batch writes a complete snapshot of the counts."""
     lines = read_feed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     tokens = lines.select(F.current_timestamp().alias("processed_at"),
                           F.explode(split_space(F.col("line"))).alias("word"))
@@ -152,7 +154,11 @@ def merged_records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def window_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Counts written by a window job's file sink."""
+    """Counts written by a window job: the file sink's rows, or the newest complete snapshot."""
+    snapshots = os.path.join(target, "snapshots")
+    if changelog.exists(spark, snapshots):
+        latest_batch = spark.read.parquet(snapshots).agg(F.max("batch_id")).first()[0]
+        return spark.read.parquet(changelog.batch_folder(target, "snapshots", latest_batch))
     return spark.read.parquet(target)
 
 
@@ -179,8 +185,8 @@ def space_delimited_word_counts(spark: SparkSession, source: str, group: str, ta
                                 checkpoint_root: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Cut arriving text files into records at single spaces and count each record per processing-time window.
 
-    Newlines stay inside records, as in one character stream; the target
-    always holds the current counts.
+    Newlines stay inside records, as in one character stream; each batch
+    writes a complete snapshot of the counts.
     """
     from streamkit.streaming.sources import read_text_stream
 

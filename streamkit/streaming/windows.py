@@ -38,16 +38,10 @@ COUNT_SCHEMA = "window_start_ms bigint, window_end_ms bigint, key string, n bigi
 COUNT_COLUMNS = ["window_start_ms", "window_end_ms", "key", "n"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def _previous_batch(spark: SparkSession, target: str, batch_id: int):
     """``(batch id, max time)`` of the latest state written before ``batch_id``, or None."""
     direct = changelog.batch_folder(target, "state/max", batch_id - 1)
-    if batch_id > 0 and _exists(spark, direct):
+    if batch_id > 0 and changelog.committed(spark, direct):
         # Micro-batch ids are consecutive, so the previous batch's state is normally right there.
         row = spark.read.parquet(direct).first()
         return batch_id - 1, row["max_ms"]
@@ -79,6 +73,11 @@ class WindowCountWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if changelog.committed(spark, changelog.batch_folder(self.target, "state/max", batch_id)):
+            # The batch finished before (its state is written last); a replay changes nothing.
+            # The batch is still run to the end so the stream's de-duplication state commits.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         prev = _previous_batch(spark, self.target, batch_id)
         carried = None if prev is None else prev[1]
         if prev is None:
@@ -91,8 +90,8 @@ class WindowCountWriter:
         if "reason" in scanned.columns:
             # Rows without a usable time ride through the scan (they never raise the
             # watermark) and are written to quarantine from the checkpointed result.
-            scanned.where(F.col("time").isNull()).drop("watermark_ms").write.mode("overwrite").parquet(
-                changelog.batch_folder(self.target, "quarantine", batch_id))
+            changelog.write_once(scanned.where(F.col("time").isNull()).drop("watermark_ms"),
+                                 changelog.batch_folder(self.target, "quarantine", batch_id))
             marked = scanned.where(F.col("time").isNotNull()).drop("reason")
         else:
             marked = scanned
@@ -108,11 +107,10 @@ class WindowCountWriter:
         new_max = max(maxima) if maxima else None
         closed = F.lit(False) if new_max is None else (F.col("window_end_ms") - 1 <= F.lit(new_max))
         merged = merged.checkpoint(eager=True)
-        merged.where(closed).write.mode("overwrite").parquet(changelog.batch_folder(self.target, "out", batch_id))
-        merged.where(~closed).write.mode("overwrite").parquet(
-            changelog.batch_folder(self.target, "state/open", batch_id))
-        spark.createDataFrame([(new_max,)], "max_ms bigint").write.mode("overwrite").parquet(
-            changelog.batch_folder(self.target, "state/max", batch_id))
+        changelog.write_once(merged.where(closed), changelog.batch_folder(self.target, "out", batch_id))
+        changelog.write_once(merged.where(~closed), changelog.batch_folder(self.target, "state/open", batch_id))
+        changelog.write_once(spark.createDataFrame([(new_max,)], "max_ms bigint"),
+                             changelog.batch_folder(self.target, "state/max", batch_id))
 
 
 def start(stream: DataFrame, writer: WindowCountWriter, checkpoint: str, dedupe_delay: str | None = "1 minute",

@@ -75,6 +75,6 @@ def test_space_delimited_stream_counts_every_record(spark, scratch_dir):
         fh.write("a b\nc  d\ne")
     feeds.space_delimited_word_counts(spark, src, "space", target, checkpoint_root=scratch_dir,
                                       available_now=True).awaitTermination()
-    got = spark.read.parquet(target)
+    got = feeds.window_counts(spark, target)
     totals = {r["word"]: r["n"] for r in got.groupBy("word").agg(F.sum("n").alias("n")).collect()}
     assert totals == {"a": 2, "b\nc": 2, "": 2, "d\ne": 2}
