@@ -13,8 +13,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster this must be a shared folder set by the deployment.  Only a
     local-mode session without one gets a fresh private folder.
     """
-    sc = spark.sparkContext
-    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext handle (such as Spark Connect) use the setting as it is.
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    current = configured or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)

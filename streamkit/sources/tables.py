@@ -55,8 +55,13 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     task.  Hashing on the record identity also co-locates redelivered
     copies, so a later de-duplication on that identity needs no shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan as it is.
+        return df
+    if splits >= slots:
         return df
     return df.repartition(slots, *keys)
 
