@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamkit.plans import boxoffice, students, topics
 from streamkit.sources.tables import read_envelope, read_table
-from streamkit.streaming import changelog, jobs, landing
+from streamkit.streaming import changelog, jobs, landing, publish
 from streamkit.streaming.publish import student_messages
 from tests.compare import assert_same
 
@@ -139,3 +139,20 @@ def test_partial_upsert_and_date_cells_streams(spark, scratch_dir):
     quarantined = spark.read.parquet(os.path.join(cells, "quarantine")).select("partition", "offset", "reason")
     assert_same(quarantined.collect(),
                 boxoffice.boxoffice_quarantine(spark, DATA).select("partition", "offset", "reason").collect())
+
+
+def test_publish_stream_does_not_republish_after_restart(spark, scratch_dir):
+    table = read_table(spark, DATA, "student_table")
+    source, target = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "msgs")
+    table.coalesce(1).write.mode("append").parquet(source)
+
+    def run_once():
+        publish.publish_students(spark, source, "publisher", target, "campus.student.events",
+                                 checkpoint_root=scratch_dir, available_now=True).awaitTermination()
+    run_once()
+    run_once()
+    table.coalesce(1).write.mode("append").parquet(source)
+    run_once()
+    got = spark.read.parquet(target)
+    assert got.count() == 2 * table.count()
+    assert got.where("key is not null").count() == 0
