@@ -4,17 +4,19 @@ Spark's built-in watermark advances between micro-batches, so what it drops
 depends on where batches are cut.  This job applies the per-record rule
 instead: a (record, window) pair is late when ``window_end - 1`` is at or
 below the largest event time of every earlier record.  It keeps its own
-state per batch id under ``<target>/state``:
+state per batch id under ``<target>``:
 
-* ``max``  - the largest event time seen so far (one row);
-* ``open`` - counts of windows that may still receive records.
+* ``state/max`` - the largest event time seen so far (one row);
+* ``windows`` - the batch's window counts, partitioned by ``closed``: closed
+  windows are emitted, open ones may still receive records.
 
 Batch ``N`` reads the state of the latest earlier batch, computes
 watermarks for its records (the carried maximum plus the running maximum
 within the batch, see ``operators.windows.prior_max``), adds kept pairs to
-the open windows, emits to ``<target>/out/batch_id=N`` the windows that can
-no longer change (``end - 1 <= max``) and writes the rest as its state.  A
-replayed batch reads the same earlier state and rewrites the same folders.
+the open windows, and writes them to ``<target>/windows/batch_id=N``, marking
+as closed those that can no longer change (``end - 1 <= max``).  A
+replayed batch whose state is committed writes nothing; one that never
+committed reads the same earlier state and writes the same folders.
 ``finish`` emits the still-open windows once the input has ended.
 
 The result equals the batch query when micro-batches follow arrival order,
@@ -36,6 +38,14 @@ from streamkit.streaming import changelog
 
 COUNT_SCHEMA = "window_start_ms bigint, window_end_ms bigint, key string, n bigint"
 COUNT_COLUMNS = ["window_start_ms", "window_end_ms", "key", "n"]
+# Window counts per batch, split by whether the window can still change.
+WINDOW_SCHEMA = COUNT_SCHEMA + ", closed boolean"
+
+
+def _windows_of(spark: SparkSession, target: str, batch_id: int, closed: bool) -> DataFrame:
+    folder = changelog.batch_folder(target, "windows", batch_id)
+    rows = spark.read.schema(WINDOW_SCHEMA).parquet(folder)
+    return rows.where(F.col("closed") == F.lit(closed)).select(*COUNT_COLUMNS)
 
 
 def _previous_batch(spark: SparkSession, target: str, batch_id: int):
@@ -83,8 +93,7 @@ class WindowCountWriter:
         if prev is None:
             open_counts = spark.createDataFrame([], COUNT_SCHEMA)
         else:
-            open_counts = spark.read.schema(COUNT_SCHEMA).parquet(
-                changelog.batch_folder(self.target, "state/open", prev[0])).select(*COUNT_COLUMNS)
+            open_counts = _windows_of(spark, self.target, prev[0], closed=False)
         recs = self.records(batch)
         scanned = prior_max(recs, self.order, "time", out="watermark_ms", drop_repeats=True, prepare=self.prepare)
         if "reason" in scanned.columns:
@@ -106,9 +115,9 @@ class WindowCountWriter:
         maxima = [m for m in (carried, batch_max) if m is not None]
         new_max = max(maxima) if maxima else None
         closed = F.lit(False) if new_max is None else (F.col("window_end_ms") - 1 <= F.lit(new_max))
-        merged = merged.checkpoint(eager=True)
-        changelog.write_once(merged.where(closed), changelog.batch_folder(self.target, "out", batch_id))
-        changelog.write_once(merged.where(~closed), changelog.batch_folder(self.target, "state/open", batch_id))
+        # One write: closed windows are emitted, open ones are the next batch's state.
+        changelog.write_once(merged.withColumn("closed", closed), changelog.batch_folder(self.target, "windows", batch_id),
+                             partition_by=["closed"])
         changelog.write_once(spark.createDataFrame([(new_max,)], "max_ms bigint"),
                              changelog.batch_folder(self.target, "state/max", batch_id))
 
@@ -129,7 +138,8 @@ def start(stream: DataFrame, writer: WindowCountWriter, checkpoint: str, dedupe_
 
 def emitted(spark: SparkSession, target: str) -> DataFrame:
     """Windows emitted so far, in the query's columns."""
-    return spark.read.schema(COUNT_SCHEMA).parquet(os.path.join(target, "out")).select(*COUNT_COLUMNS)
+    rows = spark.read.schema(WINDOW_SCHEMA + ", batch_id int").parquet(os.path.join(target, "windows"))
+    return rows.where(F.col("closed")).select(*COUNT_COLUMNS)
 
 
 def finish(spark: SparkSession, target: str) -> DataFrame:
@@ -138,5 +148,4 @@ def finish(spark: SparkSession, target: str) -> DataFrame:
     last = _previous_batch(spark, target, 2**62)
     if last is None:
         return done
-    still_open = spark.read.schema(COUNT_SCHEMA).parquet(changelog.batch_folder(target, "state/open", last[0]))
-    return done.unionByName(still_open.select(*COUNT_COLUMNS))
+    return done.unionByName(_windows_of(spark, target, last[0], closed=False))
