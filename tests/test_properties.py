@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import split_space, words
+from streamkit.operators.latest import latest
+from streamkit.operators.stores import replace_by_key
 from streamkit.operators.windows import prior_max, sliding_counts
 from tests import brute
 
@@ -44,3 +46,20 @@ def test_window_counts_sum_to_rows_times_windows(spark, times, shape):
     df = spark.createDataFrame([(t, "k") for t in times], "t long, key string")
     total = sliding_counts(df, F.col("t"), ["key"], size, slide).agg(F.sum("n")).first()[0]
     assert total == len(times) * size // slide
+
+
+changes = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 9))),
+                   min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(changes, st.integers(0, 25))
+def test_folding_a_prefix_of_changes_keeps_the_table(spark, rows, cut):
+    cut = min(cut, len(rows))
+    df = spark.createDataFrame([(k, v, i) for i, (k, v) in enumerate(rows)], "name string, age int, order long")
+    target = spark.createDataFrame([("a", 100), ("z", 5)], "name string, age int")
+    full = replace_by_key(target, df, ["name"], F.col("order")).collect()
+    folded = latest(df.where(F.col("order") < cut), ["name"], F.col("order"), ["age", "order"])
+    rest = df.where(F.col("order") >= cut)
+    stepwise = replace_by_key(target, folded.unionByName(rest), ["name"], F.col("order")).collect()
+    assert sorted(map(tuple, full)) == sorted(map(tuple, stepwise))
