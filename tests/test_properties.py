@@ -1,5 +1,7 @@
 """Property tests on generated inputs."""
 
+import datetime as dt
+import json
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -7,9 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import split_space, words
+from streamkit.operators import records as R
 from streamkit.operators.latest import latest
 from streamkit.operators.stores import replace_by_key
 from streamkit.operators.windows import prior_max, sliding_counts
+from streamkit.sources.tables import ENVELOPE
 from tests import brute
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -63,3 +67,31 @@ def test_folding_a_prefix_of_changes_keeps_the_table(spark, rows, cut):
     rest = df.where(F.col("order") >= cut)
     stepwise = replace_by_key(target, folded.unionByName(rest), ["name"], F.col("order")).collect()
     assert sorted(map(tuple, full)) == sorted(map(tuple, stepwise))
+
+
+MISSING = object()
+ages = st.one_of(st.integers(-300, 300), st.floats(-300, 300, allow_nan=False).map(lambda x: round(x, 2)),
+                 st.integers(-300, 300).map(str), st.sampled_from(["", "unknown", "17.5", " 17", None, True, MISSING]))
+times = st.one_of(st.integers(0, 2**41), st.integers(0, 2**41).map(str),
+                  st.sampled_from(["n/a", "", None, 1.5, MISSING]))
+names = st.one_of(st.text(alphabet=st.sampled_from(list("aZ é北\"\\")), max_size=5), st.none(), st.just(MISSING),
+                  st.integers(0, 99))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(ages, times, names), min_size=1, max_size=20))
+def test_json_typing_matches_rules(spark, records):
+    texts = []
+    for age, time, name in records:
+        doc = {k: v for k, v in (("age", age), ("time", time), ("name", name)) if v is not MISSING}
+        texts.append(json.dumps(doc, ensure_ascii=False))
+    rows = [(None, bytearray(t.encode()), "t", 0, i, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+            for i, t in enumerate(texts)]
+    got = R.students(spark.createDataFrame(rows, ENVELOPE), topic="t").orderBy("offset").collect()
+    for g, text in zip(got, texts):
+        doc = brute.loads(text)
+        age, bad = brute.fage(doc, None)
+        t, ok, _ = brute.ftime(doc)
+        assert (g["age_bad"], g["age"] if not bad else None) == (bad, age), text
+        assert (g["time_ok"], g["time"]) == (ok, t), text
+        assert g["name"] == brute.ftext(doc, "name"), text
