@@ -62,7 +62,7 @@ def space_records(lines: DataFrame) -> DataFrame:
     filled = F.filter("ps", lambda x: x["text"] != "")
     crossing = grouped.select(
         F.array_join(F.transform("ps", lambda x: x["text"]), "").alias("word"),
-        F.coalesce(F.element_at(filled, -1)["t"], F.element_at("ps", -1)["t"]).alias("t"),
+        F.coalesce(F.try_element_at(filled, F.lit(-1))["t"], F.try_element_at("ps", F.lit(-1))["t"]).alias("t"),
     )
     return inner.unionByName(crossing)
 

@@ -13,6 +13,7 @@ from streamkit.operators import records as R
 from streamkit.operators.latest import latest
 from streamkit.operators.stores import replace_by_key
 from streamkit.operators.windows import prior_max, sliding_counts
+from streamkit.plans.text_feeds import space_records
 from streamkit.sources.tables import ENVELOPE
 from tests import brute
 
@@ -95,3 +96,31 @@ def test_json_typing_matches_rules(spark, records):
         assert (g["age_bad"], g["age"] if not bad else None) == (bad, age), text
         assert (g["time_ok"], g["time"]) == (ok, t), text
         assert g["name"] == brute.ftext(doc, "name"), text
+
+
+feed_lines = st.lists(st.text(alphabet=st.sampled_from(list("ab  \t")), max_size=6), min_size=1, max_size=15)
+
+
+@SETTINGS
+@given(feed_lines)
+def test_space_records_match_one_character_stream(spark, lines):
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, base + dt.timedelta(milliseconds=700 * i), line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_no long, arrived_at timestamp, line string")
+    got = sorted((r["word"], r["t"]) for r in space_records(df).collect())
+    text, owner = "", []
+    for i, line in enumerate(lines):
+        text += line + "\n"
+        owner.extend([i] * (len(line) + 1))
+    expected, start = [], 0
+    while True:
+        j = text.find(" ", start)
+        if j < 0:
+            if start < len(text):
+                expected.append((text[start:], owner[-1]))
+            break
+        word = text[start:j]
+        expected.append((word, owner[j - 1] if word else owner[j]))
+        start = j + 1
+    base_ms = int(base.timestamp() * 1000)
+    assert got == sorted((w, base_ms + 700 * i) for w, i in expected)
