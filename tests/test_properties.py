@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import split_space, words
+from streamkit.functions.time import window_starts
 from streamkit.operators import records as R
 from streamkit.operators.latest import latest
 from streamkit.operators.stores import replace_by_key
@@ -124,3 +125,43 @@ def test_space_records_match_one_character_stream(spark, lines):
         start = j + 1
     base_ms = int(base.timestamp() * 1000)
     assert got == sorted((w, base_ms + 700 * i) for w, i in expected)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(-20, 20)), st.integers(1, 3)),
+                min_size=1, max_size=25), st.integers(1, 4))
+def test_prior_max_drops_copies_across_arrow_batches(spark, rows, ranges):
+    # Each (key, value) appears ``copies`` times, keys repeat only as copies.
+    seen, data = set(), []
+    for key, value, copies in rows:
+        if key in seen:
+            continue
+        seen.add(key)
+        data.extend([(key, value)] * copies)
+    df = spark.createDataFrame(data, "k long, v long")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = sorted((r["k"], r["p"]) for r in prior_max(df, ["k"], "v", out="p", drop_repeats=True,
+                                                         ranges=ranges).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    expected, best = [], None
+    for key in sorted(seen):
+        expected.append((key, best))
+        value = dict(data)[key]
+        if value is not None:
+            best = value if best is None else max(best, value)
+    assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.integers(-10_000, 10_000), min_size=1, max_size=20),
+       st.sampled_from([(2500, 1000), (3000, 1000), (1000, 500), (700, 700)]))
+def test_window_starts_match_rule(spark, times, shape):
+    size, slide = shape
+    df = spark.createDataFrame([(t,) for t in times], "t long")
+    got = [r[0] for r in df.select(window_starts(F.col("t"), size, slide)).collect()]
+    for t, starts in zip(times, got):
+        expected = [s for s in range(t - size - slide, t + slide) if s % slide == 0 and s <= t < s + size]
+        assert starts == expected
