@@ -12,7 +12,7 @@ from streamkit.functions.text import split_space, words
 from streamkit.functions.time import window_starts
 from streamkit.operators import records as R
 from streamkit.operators.latest import latest
-from streamkit.operators.stores import replace_by_key
+from streamkit.operators.stores import replace_by_key, upsert_fields
 from streamkit.operators.windows import prior_max, sliding_counts
 from streamkit.plans.text_feeds import space_records
 from streamkit.sources.tables import ENVELOPE
@@ -165,3 +165,26 @@ def test_window_starts_match_rule(spark, times, shape):
     for t, starts in zip(times, got):
         expected = [s for s in range(t - size - slide, t + slide) if s % slide == 0 and s <= t < s + size]
         assert starts == expected
+
+
+field_values = st.one_of(st.just(MISSING), st.none(), st.integers(0, 5))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["1", "2", "3"]), field_values, field_values), min_size=1, max_size=20))
+def test_partial_upsert_equals_applying_records_in_order(spark, records):
+    target = spark.createDataFrame([("1", 7, 8, "keep"), ("9", 1, 1, "other")],
+                                   "id string, a int, b int, note string")
+    rows = [(i, key, None if a is MISSING else a, a is not MISSING, None if b is MISSING else b, b is not MISSING)
+            for i, (key, a, b) in enumerate(records)]
+    changes = spark.createDataFrame(rows, "order long, id string, a int, a__sent boolean, b int, b__sent boolean")
+    got = sorted(tuple(r) for r in upsert_fields(target, changes, "id", ["a", "b"], F.col("order")).collect())
+    state = {"1": {"a": 7, "b": 8, "note": "keep"}, "9": {"a": 1, "b": 1, "note": "other"}}
+    for _, key, a, a_sent, b, b_sent in rows:
+        doc = state.setdefault(key, {"a": None, "b": None, "note": None})
+        if a_sent:
+            doc["a"] = a
+        if b_sent:
+            doc["b"] = b
+    expected = sorted((k, d["a"], d["b"], d["note"]) for k, d in state.items())
+    assert got == expected
