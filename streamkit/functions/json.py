@@ -70,18 +70,26 @@ def _is_number(kind: Column) -> Column:
 
 
 def field_text(parsed: Column, text: Column, name: str) -> Column:
-    """A field as text: a string as sent, a number's text as written, null when missing or null."""
+    """A field as text: a string as sent, a number's text as written, null when missing or null.
+
+    A number's written text is found by matching ``"name": <number>`` in the
+    raw text and keeping the first token equal to the parsed value.  The one
+    case it cannot tell apart is a nested object that repeats the key, earlier
+    in the text, with an equal value written differently (``1.50`` and
+    ``1.5e0``); then the nested spelling is returned.
+    """
     v = field(parsed, name)
     kind = field_type(v)
     as_string = F.try_variant_get(v, "$", "string")
-    raw = F.regexp_extract(
-        text, r'(?:^|[{,])[ \t\r\n]*"' + name + r'"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+\-]*)', 1
-    )
-    # Decimals and doubles lose their written form in the variant; take the
-    # raw token when it denotes the same value, else the variant's text.
-    raw_ok = (raw != "") & (
-        raw.try_cast("double") == F.try_variant_get(v, "$", "double")
+    # Candidate number tokens written under this key; nested objects may repeat the key,
+    # so keep the first whose value equals the parsed field.
+    tokens = F.regexp_extract_all(
+        text, F.lit(r'(?:^|[{,])[ \t\r\n]*"' + name + r'"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+\-]*)'), F.lit(1)
     )
+    parsed_double = F.try_variant_get(v, "$", "double")
+    same = F.filter(tokens, lambda tok: tok.try_cast("double") == parsed_double)
+    raw = F.try_element_at(same, F.lit(1))
+    raw_ok = raw.isNotNull()
     exact_number = (kind.startswith("DECIMAL") | kind.isin("FLOAT", "DOUBLE"))
     return (
         F.when(v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))

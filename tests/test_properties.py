@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, assume, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -188,3 +188,31 @@ def test_partial_upsert_equals_applying_records_in_order(spark, records):
             doc["b"] = b
     expected = sorted((k, d["a"], d["b"], d["note"]) for k, d in state.items())
     assert got == expected
+
+
+number_texts = st.one_of(
+    st.integers(-10**6, 10**6).map(str),
+    st.tuples(st.integers(-9999, 9999), st.integers(0, 999)).map(lambda p: f"{p[0]}.{p[1]:03d}"),
+    st.tuples(st.integers(1, 99), st.integers(-5, 5)).map(lambda p: f"{p[0]}.5e{p[1]}"),
+    st.sampled_from(["1.50", "-0.0", "12345678.90", "0.10", "1E3", "2.50"]),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(number_texts, st.one_of(st.none(), number_texts), st.booleans()), min_size=1, max_size=15))
+def test_numbers_keep_their_written_text(spark, cases):
+    # A nested repeat of the key with an equal value spelt differently is the documented blind spot.
+    assume(all(n is None or q or float(n) != float(t) or n == t for t, n, q in cases))
+    texts = []
+    for top, nested, quoted in cases:
+        parts = []
+        if nested is not None:
+            # A nested object repeating the key before the top-level field.
+            parts.append(f'"meta": {{"totalBox": {nested}}}')
+        parts.append(f'"totalBox": "{top}"' if quoted else f'"totalBox":{top}')
+        texts.append("{" + ", ".join(parts) + "}")
+    rows = [(None, bytearray(t.encode()), "t", 0, i, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+            for i, t in enumerate(texts)]
+    got = R.boxoffice(spark.createDataFrame(rows, ENVELOPE), topic="t").orderBy("offset").collect()
+    for g, text in zip(got, texts):
+        assert g["totalBox"] == brute.ftext(brute.loads(text), "totalBox"), text
