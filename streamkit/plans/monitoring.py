@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.operators import records as R
+from streamkit.plans.students import STUDENT_CHECKS_SQL
 from streamkit.sources.tables import read_envelope
 
 HOUR_MS = 3600 * 1000
@@ -77,6 +78,14 @@ def topic_ingest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----
 
+# Bad student records per broker hour and reason, from the same checks as the quarantine.
+QUARANTINE_REASON_COUNTS_SQL = STUDENT_CHECKS_SQL + """
+SELECT (epoch_us("timestamp") // 1000) - (((epoch_us("timestamp") // 1000) % 3600000 + 3600000) % 3600000)
+         AS hour_start_ms,
+       reason, count(*) AS records
+FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
 TOPIC_INGEST_RATE_SQL = """
 WITH env AS (
   SELECT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS ms FROM student_topic

@@ -178,15 +178,16 @@ SELECT name, age, school, subject FROM student_table WHERE subject = 'bigdata'
 
 # A record fails the first check that does not hold: a value, a JSON object,
 # an id, a readable age, a usable time.
-BAD_RECORD_QUARANTINE_SQL = """
+STUDENT_CHECKS_SQL = """
 WITH recs AS (
-  SELECT DISTINCT "partition", "offset", "value" FROM student_topic WHERE topic = 'campus.student.events'
+  SELECT DISTINCT "partition", "offset", "value", "timestamp" FROM student_topic
+  WHERE topic = 'campus.student.events'
 ),
 typed AS (
-  SELECT "partition", "offset", "value", decode("value") AS v FROM recs
+  SELECT "partition", "offset", "value", "timestamp", decode("value") AS v FROM recs
 ),
 checked AS (
-  SELECT "partition", "offset", v,
+  SELECT "partition", "offset", "timestamp", v,
     CASE
       WHEN "value" IS NULL THEN 'null_value'
       WHEN NOT json_valid(v) OR json_type(v) <> 'OBJECT' THEN 'not_json_object'
@@ -204,6 +205,8 @@ checked AS (
         THEN 'bad_time'
     END AS reason
   FROM typed
-)
+)"""
+
+BAD_RECORD_QUARANTINE_SQL = STUDENT_CHECKS_SQL + """
 SELECT "partition", "offset", reason, v AS "value" FROM checked WHERE reason IS NOT NULL
 """

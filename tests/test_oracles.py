@@ -36,6 +36,7 @@ CASES = {
     "dropped_late_records": (event_windows.dropped_late_records, event_windows.DROPPED_LATE_RECORDS_SQL),
     "topic_ingest_rate": (monitoring.topic_ingest_rate, monitoring.TOPIC_INGEST_RATE_SQL),
     "bad_record_quarantine": (students.bad_record_quarantine, students.BAD_RECORD_QUARANTINE_SQL),
+    "quarantine_reason_counts": (monitoring.quarantine_reason_counts, monitoring.QUARANTINE_REASON_COUNTS_SQL),
 }
 
 
