@@ -1,10 +1,11 @@
-"""Session helpers: the shared checkpoint folder."""
+"""Session helpers: the shared checkpoint folder and tables written to it."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -31,3 +32,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="streamkit-ckpt-")
     sc.setCheckpointDir(folder)
     return folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path under the shared checkpoint folder; what is written there goes when the JVM exits."""
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    This cuts the lineage, so lost executors never cause the work to be
+    repeated, and keeps the columns compressed and prunable.  The files stay
+    until the JVM exits, because the returned frame is lazy.
+    """
+    path = scratch_path(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
