@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamkit.llm.sized import small_or_shuffled
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
         "shared-prefixes",
     )
     hashed = stored(
-        sized.join(shared, ["_length", "_prefix"], "left_semi")
+        sized.join(small_or_shuffled(shared), ["_length", "_prefix"], "left_semi")
         .select("doc_id", F.unhex(F.sha2("_text", 256)).alias("_digest")),
         "full-hashes",
     )
@@ -76,7 +77,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
 def without_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay: every text once, under its smallest id, with all columns."""
     dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(small_or_shuffled(stored(dropped, "copies")), docs["doc_id"] == F.col("_dropped"), "left_anti")
 
 
 def exact_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
+# Lower case with ASCII punctuation as spaces.
+PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in LOWER], np.uint8)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -73,19 +75,19 @@ def _word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return spans(data, starts, ends, BASE), np.searchsorted(starts, at)
 
 
-def hashed_texts(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_texts(texts: pa.Array, table: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, word hashes, bounds)`` for some rows at a time.
 
     Words are runs of anything but ASCII white space; row ``first + i`` holds
     the words from ``bounds[i]`` to ``bounds[i + 1]``.  Null texts have none.
-    ``lower`` reads A to Z as a to z.
+    ``table`` translates the bytes first, such as ``LOWER`` or ``PLAIN``.
     """
     data, at = _text_bytes(texts)
     row = 0
     while row < len(at) - 1:
         end = max(row + 1, int(np.searchsorted(at, at[row] + CHUNK_BYTES, side="right")) - 1)
         some = data[at[row]:at[end]]
-        yield row, *_word_hashes(LOWER[some] if lower else some, at[row:end + 1] - at[row])
+        yield row, *_word_hashes(some if table is None else table[some], at[row:end + 1] - at[row])
         row = end
 
 

@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamkit.llm.components import components
-from streamkit.llm.hashing import hashed_texts, mixed, sequences
+from streamkit.llm.hashing import LOWER, hashed_texts, mixed, sequences
+from streamkit.llm.sized import small_or_shuffled
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
@@ -49,7 +50,7 @@ def ngrams(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarra
 
     A text of fewer than ``n`` words has its whole word sequence as its only n-gram.
     """
-    for first, words, bounds in hashed_texts(texts, lower=True):
+    for first, words, bounds in hashed_texts(texts, LOWER):
         counts = np.diff(bounds)
         found = np.where(counts > 0, np.maximum(counts - n + 1, 1), 0)
         ends = np.concatenate([[0], np.cumsum(found)])
@@ -193,7 +194,8 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
 
     involved = lists.select("leader").union(grouped.where("members > 1").select("leader")).distinct()
     members = stored(grouped.join(involved, "leader", "left_semi"), "compared-nodes")
-    texts = docs.join(members.select(F.col("first_doc").alias("_doc")).distinct(),
+    compared = stored(members.select(F.col("first_doc").alias("_doc")).distinct(), "compared-documents")
+    texts = docs.join(small_or_shuffled(compared),
                       F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
     sets = stored(_sets(texts, common, n).dropDuplicates(["node"]), "ngram-sets")
 
@@ -236,7 +238,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest id, with all columns."""
     dropped = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(small_or_shuffled(stored(dropped, "near-copies")), docs["doc_id"] == F.col("_dropped"), "left_anti")
 
 
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
