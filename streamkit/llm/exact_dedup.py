@@ -47,9 +47,9 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     ).select("doc_id", "_text", F.length("_text").alias("_length"),
              F.xxhash64(F.substring("_text", 1, prefix_chars)).alias("_prefix"))
     narrow = stored(sized.drop("_text"), "text-sizes")
-    shared_lengths = narrow.groupBy("_length").count().where("count > 1")
+    shared_lengths = stored(narrow.groupBy("_length").count().where("count > 1").drop("count"), "shared-lengths")
     shared = stored(
-        narrow.join(shared_lengths, "_length", "left_semi")
+        narrow.join(small_or_shuffled(shared_lengths), "_length", "left_semi")
         .groupBy("_length", "_prefix").count().where("count > 1").drop("count"),
         "shared-prefixes",
     )
