@@ -157,7 +157,7 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     firsts = stored(shared.groupBy("block").agg(F.min("doc_id").alias("first")), "blocks")
     whole = shared.join(firsts, "block").where("doc_id > first").select("doc_id", F.col("block").alias("part"))
     still_open = stored(firsts.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("block").alias("open")), "open-blocks")
-    texts = docs.join(small_or_shuffled(still_open), "doc_id").select("doc_id", "text", "open")
+    texts = docs.join(small_or_shuffled(still_open, firsts), "doc_id").select("doc_id", "text", "open")
     windows = stored(texts.mapInArrow(_window_rows, "doc_id long, part long"), "windows")
     earliest = windows.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     single = windows.join(earliest, "part").where("doc_id > first").select("doc_id", "part")

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A broadcast of this many keys takes tens of megabytes on each executor.
-MOST_BROADCAST_ROWS = 1_000_000
+# A broadcast of this many numbers takes tens of megabytes on each executor.
+MOST_BROADCAST = 2_000_000
 
 
-def small_or_shuffled(keys: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of a few numbers per row for broadcast if it is counted to be small.
+def small_or_shuffled(keys: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it is counted to hold few numbers.
 
-    A larger one is returned as it is and joined by a shuffle, with the same
-    result.  Give it a stored table, as it is counted first.
+    ``numbers`` has a row for each number if ``keys`` gathers them in lists;
+    otherwise the rows of ``keys`` are counted.  A larger table is returned as
+    it is and joined by a shuffle, with the same result.
     """
-    return F.broadcast(keys) if keys.limit(most_rows + 1).count() <= most_rows else keys
+    counted = keys if numbers is None else numbers
+    return F.broadcast(keys) if counted.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST else keys
