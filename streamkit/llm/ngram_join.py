@@ -12,10 +12,10 @@ passes, neither of which pairs up a list's members with each other:
 
 1. every member of a list is compared with the list's leader, and every
    node with its group's leader, which joins most copies of a text;
-2. in lists that still hold several components, the members outside the
-   largest component are compared with the others.
+2. in lists that still hold several components, these are compared as wholes,
+   and the members only of those that may hold similar sets.
 
-Pairs are verified on whole sets.  As the pairs left out lie in one component
+Pairs are verified on whole sets, after a cheap bound has ruled out most.  As the pairs left out lie in one component
 already, the components are exact.
 """
 
@@ -37,8 +37,10 @@ from streamkit.sources.tables import read_table
 WORDS = 5
 PERCENT = 80
 # Counters of n-gram occurrences, kept in blocks so that they can be summed in parallel.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 BLOCKS = 64
+# Parts of the hash space in which two sets are compared before whole sets are.
+PARTS = 128
 
 
 # Token layout: how common the n-gram is in the top bits, then its hash, so tokens sort with common ones last.
@@ -91,7 +93,7 @@ def ngram_counts(docs: DataFrame, n: int = WORDS) -> np.ndarray:
 
     def blocks(of: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch({"block": pa.array(list(of), pa.int32()),
-                                "counts": pa.array([c.tobytes() for c in of.values()], pa.binary())})
+                                "counts": pa.array([c.astype(np.int64).tobytes() for c in of.values()], pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
@@ -144,30 +146,92 @@ def _prefixes(docs: DataFrame, common: np.ndarray, n: int, percent: int) -> Data
         run, "doc_id long, size long, node long, prefix_hash long, prefix array<long>")
 
 
+def _profiles(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """How many tokens of each set fall into each of ``PARTS`` parts of the hash space."""
+    rows = len(bounds) - 1
+    part = np.repeat(np.arange(rows) * PARTS, np.diff(bounds)) + (tokens % np.uint64(PARTS)).astype(np.int64)
+    counts = np.bincount(part, minlength=rows * PARTS).reshape(-1, PARTS)
+    most = np.iinfo(np.int16).max
+    counts[(counts > most).any(axis=1)] = most
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * PARTS, pa.int32()), pa.array(counts.ravel().astype(np.int16)))
+
+
 def _sets(texts: DataFrame, common: np.ndarray, n: int) -> DataFrame:
+    """Whole sets with their sizes and profiles."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, tokens, bounds in ngram_sets(batch.column("text"), common, n):
-                yield pa.record_batch({"node": pa.array(_node(tokens, bounds)), "tokens": _lists(tokens, bounds)})
+                yield pa.record_batch({
+                    "node": pa.array(_node(tokens, bounds)), "size": pa.array(np.diff(bounds)),
+                    "profile": _profiles(tokens, bounds), "tokens": _lists(tokens, bounds)})
+
+    return texts.select("text").mapInArrow(run, "node long, size long, profile array<short>, tokens array<long>")
 
-    return texts.select("text").mapInArrow(run, "node long, tokens array<long>")
+
+def _most_shared(x: str, y: str) -> Column:
+    """An upper bound of the elements two sets share: part by part, the smaller of both counts."""
+    return F.aggregate(F.zip_with(x, y, lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+
+
+def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Pairs with these columns of both sets, named ``a_...`` and ``b_...``."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
+    return pairs
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough."""
-    joined = (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
+    """The pairs ``a, b`` whose whole sets are similar enough.
+
+    Profiles rule out nearly all others, so whole sets move only for likely pairs.
+    """
+
+    def similar(shared: Column, x: str, y: str) -> Column:
+        return 100 * shared >= percent * (F.col(x) + F.col(y) - shared)
+
+    likely = stored(
+        _both(pairs, sets, "size", "profile")
+        .where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+        .withColumn("most", _most_shared("a_profile", "b_profile"))
+        .where(similar(F.col("most"), "a_size", "b_size")).select("a", "b"), "likely-pairs")
+    wanted = stored(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct(), "likely-nodes")
+    whole = sets.join(small_or_shuffled(wanted), "node", "left_semi")
+    return (
+        _both(likely, whole, "size", "tokens").withColumn("both", F.size(F.array_intersect("a_tokens", "b_tokens")))
+        .where(similar(F.col("both"), "a_size", "b_size")).select("a", "b")
     )
-    m, n, both = F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y"))
-    return joined.where((100 * F.least(m, n) >= percent * F.greatest(m, n)) & (100 * both >= percent * (m + n - both))
-                        ).select("a", "b")
 
 
 def _pair(x: str, y: str) -> list[Column]:
     return [F.greatest(x, y).alias("a"), F.least(x, y).alias("b")]
 
 
+def _across(lists: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that share a list, lie in different components and may be similar.
+
+    Components are compared first, by the range of their sizes and the largest
+    counts in their profiles, so a document that shares a passage with a
+    thousand copies is compared with them once.
+    """
+    whole = stored(
+        placed.join(sets.select("node", "profile"), "node").groupBy("root").agg(
+            F.min("size").alias("least"), F.max("size").alias("most"),
+            F.array(*(F.max(F.col("profile")[i]) for i in range(PARTS))).alias("profile")), "component-profiles")
+    entries = lists.select("token", "leader").join(placed.select("leader", "root"), "leader").select("token", "root").union(
+        placed.where("members > 1").select("prefix_hash", "root")).distinct()
+    entries = entries.join(whole.drop("profile"), "root")
+    x, y = (entries.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("root", "least", "most"))) for side in "xy")
+    near = (F.col("x_root") < F.col("y_root")) & (100 * F.col("x_most") >= percent * F.col("y_least")) & (
+        100 * F.col("y_most") >= percent * F.col("x_least"))
+    pairs = x.join(y, "token").where(near).select(F.col("x_root").alias("a"), F.col("y_root").alias("b")).distinct()
+    likely = _both(pairs, whole.withColumnRenamed("root", "node"), "least", "profile").where(
+        100 * _most_shared("a_profile", "b_profile") >= percent * F.greatest("a_least", "b_least")).select("a", "b")
+    for side in "ab":
+        likely = likely.join(placed.select(F.col("root").alias(side), F.col("node").alias(f"{side}_node")), side)
+    return likely.select(*_pair("a_node", "b_node"))
+
+
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Near-duplicate components: ``doc_id, n_shingles, component_id``, one row per document.
 
@@ -197,7 +261,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     compared = stored(members.select(F.col("first_doc").alias("_doc")).distinct(), "compared-documents")
     texts = docs.join(small_or_shuffled(compared),
                       F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
-    sets = stored(_sets(texts, common, n).dropDuplicates(["node"]), "ngram-sets")
+    sets = stored(_sets(texts, common, n), "ngram-sets")
 
     to_heads = lists.where("leader <> head").select(*_pair("leader", "head")).union(
         members.where("node <> leader").select(*_pair("node", "leader"))).distinct()
@@ -205,21 +269,9 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     links = stored(_verified(to_heads, sets, percent), "links")
 
     roots = stored(components(links), "components")
-    placed = members.join(roots, "node", "left").select("node", "leader", "prefix_hash", F.coalesce("root", "node").alias("root"))
-    placed = stored(placed, "placed")
-    full = lists.select("token", "leader").join(placed.drop("prefix_hash"), "leader").select("token", "node", "root").union(
-        placed.join(grouped.where("members > 1").select("node"), "node", "left_semi").select("prefix_hash", "node", "root"))
-    largest = (
-        full.groupBy("token", "root").count().groupBy("token")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    )
-    open_lists = stored(full.join(largest, "token"), "open-lists")
-    outside = open_lists.where("root <> largest").select("token", F.col("node").alias("_x"), F.col("root").alias("_rx"))
-    across = (
-        outside.join(open_lists, "token")
-        .where((F.col("_rx") != F.col("root")) & ((F.col("root") == F.col("largest")) | (F.col("_rx") < F.col("root"))))
-        .select(*_pair("_x", "node")).distinct().join(to_heads, ["a", "b"], "left_anti")
-    )
+    placed = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+                    .select("node", "size", "leader", "prefix_hash", "members", "root"), "placed")
+    across = _across(lists, placed, sets, percent).join(to_heads, ["a", "b"], "left_anti")
     links = links.union(stored(_verified(stored(across, "pairs"), sets, percent), "links"))
 
     roots = stored(components(links), "components").withColumnRenamed("root", "_root")
