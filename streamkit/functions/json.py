@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 # JSON insignificant whitespace: space, tab, line feed, carriage return.
 JSON_WS = " \t\n\r"
 
-INTEGER_NUMERAL = r"^-?[0-9]+$"
+INTEGER_NUMERAL = r"^-?[0-9]+\z"
+# Follows the parsed text, to show that the text ended where its first value did.
+_END = "~end~"
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -32,9 +34,22 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def parse_json(text: Column) -> Column:
-    """Parse JSON text of any kind into a VARIANT; invalid or empty text gives null."""
-    return F.try_parse_json(text)
+def parse_json(raw: Column | str) -> Column:
+    """Parse bytes or text holding exactly one JSON value into a VARIANT.
+
+    Invalid UTF-8, empty text, and text before or after the value give null.
+    The parser stops after the first value, so the text is read as the first
+    element of an array whose second and last element is a known mark.
+    """
+    text = (F.col(raw) if isinstance(raw, str) else raw).cast("string")
+    wrapped = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+
+    def only_value(parsed: Column) -> Column:
+        ended = (F.try_variant_get(parsed, "$[1]", "string") == _END) & F.variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(ended, F.variant_get(parsed, "$[0]", "variant"))
+
+    # The lambda binds the parsed array, so it is parsed once.
+    return F.get(F.transform(F.array(wrapped), only_value), 0)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

@@ -66,10 +66,18 @@ def one_per_record(df: DataFrame, columns) -> DataFrame:
 def decode_value(records: DataFrame) -> DataFrame:
     """Add ``value_text`` (UTF-8), ``doc`` (parsed variant) and ``is_object``."""
     with_text = materialize(records, {"value_text": J.utf8_text("value")})
-    parsed = materialize(with_text, {"doc": J.parse_json(F.col("value_text"))})
+    parsed = materialize(with_text, {"doc": J.parse_json("value")})
     return parsed.withColumn("is_object", J.is_json_object(F.col("value_text"), F.col("doc")))
 
 
+def with_event_time(decoded: DataFrame, *texts: str) -> DataFrame:
+    """Add ``time`` and ``time_ok``, and only those text fields that are named."""
+    doc = F.col("doc")
+    time, time_ok = J.epoch_field(doc, "time")
+    fields = {name: J.field_text(doc, F.col("value_text"), name) for name in texts}
+    return materialize(decoded, fields | {"time": time, "time_ok": time_ok})
+
+
 def with_student_fields(decoded: DataFrame, age_blank=None) -> DataFrame:
     """Type the student fields of decoded records.
 

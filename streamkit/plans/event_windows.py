@@ -21,16 +21,16 @@ HOUR = 3600 * 1000
 ARRIVAL = ["_arrival_us", "partition", "offset"]
 
 
-def timed_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Student records with a usable event time (copies not yet removed)."""
+def timed_records(spark: SparkSession, base_dir: str, *texts: str) -> DataFrame:
+    """Student records with a usable event time and the named text fields (copies not yet removed)."""
     env = read_envelope(spark, base_dir, "student_topic")
-    s = R.with_student_fields(R.decode_value(R.of_topic(env, R.STUDENT_TOPIC)))
+    s = R.with_event_time(R.decode_value(R.of_topic(env, R.STUDENT_TOPIC)), *texts)
     return s.where(F.col("is_object") & F.col("time_ok"))
 
 
 def timed_in_order(ranged: DataFrame) -> DataFrame:
     """Narrow steps over arrival-ordered envelopes: parse, keep records with a usable time."""
-    s = R.with_student_fields(R.decode_value(ranged))
+    s = R.with_event_time(R.decode_value(ranged))
     return s.where(F.col("is_object") & F.col("time_ok")).select(*ARRIVAL, "time")
 
 
@@ -86,7 +86,7 @@ def late_record_summary(spark: SparkSession, base_dir: str, size_ms: int = 3 * S
 
 def subject_counts(spark: SparkSession, base_dir: str, size_ms: int, slide_ms: int) -> DataFrame:
     """Count distinct timed records per subject in windows; nothing is late."""
-    s = R.one_per_record(timed_records(spark, base_dir), ["subject", "time"])
+    s = R.one_per_record(timed_records(spark, base_dir, "subject"), ["subject", "time"])
     return sliding_counts(s.select("subject", "time"), F.col("time"), ["subject"], size_ms, slide_ms)\
         .select("window_start_ms", "window_end_ms", "subject", "n")
 
@@ -103,7 +103,7 @@ def hourly_subject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- timed word feed: "<epoch ms> <word>" lines -----------------------------
 
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def parsed_timed_lines(spark: SparkSession, base_dir: str) -> DataFrame:

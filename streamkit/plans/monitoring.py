@@ -41,11 +41,12 @@ def event_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     than a minute behind, plus approximate quantiles (a partial aggregate,
     so an hour holding most records is still reduced map-side).
     """
-    s = R.students(read_envelope(spark, base_dir, "student_topic"))
+    records = R.of_topic(read_envelope(spark, base_dir, "student_topic"), R.STUDENT_TOPIC)
+    s = R.with_event_time(R.decode_value(records))
     timed = R.one_per_record(
         s.where(F.col("is_object") & F.col("time_ok")).select(
             "partition", "offset", _hour_start_ms(F.col("timestamp")).alias("hour_start_ms"),
-            (F.unix_millis("timestamp") - F.col("time")).alias("lag_ms")),
+            F.try_subtract(F.unix_millis("timestamp"), F.col("time")).alias("lag_ms")),
         ["hour_start_ms", "lag_ms"])
     q = F.percentile_approx("lag_ms", list(LAG_QUANTILES), LAG_ACCURACY)
     return timed.groupBy("hour_start_ms").agg(

@@ -72,6 +72,8 @@ def read_envelope(spark: SparkSession, base_dir: str, name: str, spread_rows: bo
     ``spread_rows=False`` skips ``spread`` for callers that shuffle the rows
     themselves before any per-row work.
     """
+    # An object that repeats a key is valid JSON; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     env = read_table(spark, base_dir, name).select(*[f.name for f in ENVELOPE]).to(ENVELOPE)
     return spread(env, ["partition", "offset"]) if spread_rows else env
 

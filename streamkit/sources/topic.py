@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.functions.json import utf8_text
+from streamkit.functions.json import parse_json, utf8_text
 from streamkit.operators.records import of_topic
 from streamkit.operators.topic_audit import current_commits
 
@@ -41,8 +41,8 @@ def json_key_value_bad(envelope: DataFrame, topic: str | None) -> DataFrame:
 
 
 def _parse_kv(recs: DataFrame) -> DataFrame:
-    k = F.try_parse_json(utf8_text("key"))
-    v = F.try_parse_json(utf8_text("value"))
+    k = parse_json("key")
+    v = parse_json("value")
     return recs.select(
         "*",
         k.alias("key_json"),

@@ -21,7 +21,7 @@ def arrivals(batch: DataFrame) -> DataFrame:
 
 def timed_keys(ranged: DataFrame) -> DataFrame:
     """Every record keyed by its event time as text; records without a usable time keep a reason."""
-    s = R.with_student_fields(R.decode_value(ranged))
+    s = R.with_event_time(R.decode_value(ranged))
     usable = F.col("is_object") & F.col("time_ok")
     reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(~F.col("is_object"), F.lit("not_json_object")) \
         .when(~F.col("time_ok"), F.lit("bad_time"))

@@ -60,7 +60,7 @@ def as_object(value_bytes):
     if value_bytes is None:
         return None
     try:
-        doc = loads(text_of(value_bytes))
+        doc = loads(bytes(value_bytes).decode("utf-8"))
     except Exception:
         return None
     return doc if isinstance(doc, dict) else None
@@ -90,7 +90,7 @@ def fage(doc, blank):
     if isinstance(v, Num):
         n = int(Decimal(v.text))
         return (n if -2**31 <= n < 2**31 else None), False
-    if isinstance(v, str) and INT_RE.match(v):
+    if isinstance(v, str) and INT_RE.fullmatch(v):
         n = int(v)
         return (n if -2**31 <= n < 2**31 else None), False
     return None, True
@@ -103,7 +103,7 @@ def ftime(doc):
         return None, False, True
     if isinstance(v, Num) and v.is_int:
         return int(v.text), True, False
-    if isinstance(v, str) and INT_RE.match(v) and -2**63 <= int(v) < 2**63:
+    if isinstance(v, str) and INT_RE.fullmatch(v) and -2**63 <= int(v) < 2**63:
         return int(v), True, False
     return None, False, False
 
@@ -303,7 +303,7 @@ def _timed_lines(base):
     good, bad = [], []
     for r in sorted(rows(base, "timed_lines"), key=lambda r: r["line_no"]):
         toks = split_space(r["line"])
-        if not toks or not INT_RE.match(toks[0]) or not (-2**63 <= int(toks[0]) < 2**63):
+        if not toks or not INT_RE.fullmatch(toks[0]) or not (-2**63 <= int(toks[0]) < 2**63):
             bad.append((r["line_no"], "bad_time", r["line"]))
         elif len(toks) < 2:
             bad.append((r["line_no"], "missing_word", r["line"]))
