@@ -50,7 +50,7 @@ def timed_word_sliding_counts(spark: SparkSession, source: str, group: str, targ
     """Count words of timed lines in event-time windows with the exact zero-delay watermark."""
     stream = read_feed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     writer = windows.WindowCountWriter(target, timed_line_rows, ["line_no"], size_ms, slide_ms, prepare=timed_words)
-    return windows.start(stream, writer, checkpoint_for(spark, group, checkpoint_root), dedupe_delay=None,
+    return windows.start(stream, writer, checkpoint_for(spark, group, checkpoint_root),
                          available_now=available_now)
 
 

@@ -2,9 +2,10 @@
 
 Each micro-batch is written in parallel by the executors to a staging table
 (``<table>_stage_<batch id>``, replaced if it exists).  The driver then runs
-one transaction that applies the staged rows and records the batch id in a
-ledger table; a batch already in the ledger is skipped, so a replayed batch
-inserts nothing twice.  Only a few statements go through the driver; no rows
+one transaction that applies the staged rows and records the stream and batch
+in a ledger table; a batch already in the ledger is skipped, so a replayed
+batch inserts nothing twice, and another stream's batches are not mistaken for
+it.  Only a few statements go through the driver; no rows
 do.
 """
 
@@ -14,6 +15,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamkit.streaming import changelog
+
+
 class JdbcBatchWriter:
     """``foreachBatch`` function applying each batch once to a JDBC table.
 
@@ -24,7 +28,10 @@ class JdbcBatchWriter:
     """
 
     def __init__(self, url: str, table: str, rows, apply_sql: str,
-                 properties: Mapping[str, str] | None = None, ledger: str | None = None):
+                 properties: Mapping[str, str] | None = None, ledger: str | None = None,
+                 delivered: str | None = None):
+        """``delivered`` is a folder that notes applied records, so that copies in later batches add no row."""
+        self.delivered = delivered
         self.url = url
         self.table = table
         self.rows = rows
@@ -40,26 +47,34 @@ class JdbcBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = f"{self.table}_stage_{batch_id}"
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        key = f"stream_id = '{stream}' AND batch_id = {int(batch_id)}"
+        stage = f"{self.table}_stage_{stream.replace('-', '')[:12]}_{batch_id}"
+        number = changelog.batch_number(spark, self.delivered, batch_id) if self.delivered else 0
         conn = self._connect(spark)
         try:
             conn.createStatement().execute(
-                f"CREATE TABLE IF NOT EXISTS {self.ledger} (batch_id BIGINT PRIMARY KEY)")
+                f"CREATE TABLE IF NOT EXISTS {self.ledger} (stream_id VARCHAR(64), batch_id BIGINT, PRIMARY KEY (stream_id, batch_id))")
             seen = conn.createStatement().executeQuery(
-                f"SELECT COUNT(*) FROM {self.ledger} WHERE batch_id = {int(batch_id)}")
+                f"SELECT COUNT(*) FROM {self.ledger} WHERE {key}")
             seen.next()
             if seen.getLong(1) > 0:
+                if self.delivered:
+                    changelog.note_deliveries(batch, self.delivered, number)
                 return
+            fresh = changelog.first_deliveries(batch, self.delivered, number) if self.delivered else batch
             writer_props = dict(self.properties)
-            self.rows(batch).write.format("jdbc").option("url", self.url).option("dbtable", stage) \
+            self.rows(fresh).write.format("jdbc").option("url", self.url).option("dbtable", stage) \
                 .options(**writer_props).mode("overwrite").save()
             conn.setAutoCommit(False)
             st = conn.createStatement()
             st.execute(self.apply_sql.format(stage=stage, table=self.table))
-            st.execute(f"INSERT INTO {self.ledger} (batch_id) VALUES ({int(batch_id)})")
+            st.execute(f"INSERT INTO {self.ledger} (stream_id, batch_id) VALUES ('{stream}', {int(batch_id)})")
             conn.commit()
             conn.setAutoCommit(True)
             conn.createStatement().execute(f"DROP TABLE {stage}")
+            if self.delivered:
+                changelog.note_deliveries(batch, self.delivered, number)
         finally:
             conn.close()
 

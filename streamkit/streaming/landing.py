@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from streamkit.functions.time import utc_text
 from streamkit.sources.tables import ENVELOPE
+from streamkit.streaming import changelog
 from streamkit.streaming.jobs import checkpoint_for
 from streamkit.streaming.sources import read_topic_stream
 
@@ -18,32 +20,25 @@ LANDED = StructType(list(ENVELOPE.fields) + [StructField("dt", StringType())])
 
 
 def land_raw(spark: SparkSession, sources: Sequence[str], group: str, target: str,
-             dedupe_delay: str = "1 hour", checkpoint_root: str | None = None, available_now: bool = False,
-             trigger_ms: int = 500, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land envelopes of every source once each, in ``dt=yyyy-MM-dd`` folders.
-
-    Redelivered copies share topic, partition, offset and broker time; they
-    are dropped within ``dedupe_delay`` of broker time, which bounds the
-    de-duplication state.  The file sink's commit log makes each batch land
-    exactly once across restarts.
+             checkpoint_root: str | None = None, available_now: bool = False, trigger_ms: int = 500,
+             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land envelopes of every source once each, in folders by batch and broker date (``dt=yyyy-MM-dd``).
+
+    A redelivered copy is known by its identity and not by its age, so a
+    record that arrives late for the first time is landed like any other.
     """
     streams = [read_topic_stream(spark, s, group, max_files_per_trigger=max_files_per_trigger) for s in sources]
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
-    rows = union.withColumn("dt", utc_text(F.col("timestamp"), "yyyy-MM-dd"))
-    deduped = rows.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
-    writer = (
-        deduped.writeStream.format("parquet").partitionBy("dt")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint_for(spark, group, checkpoint_root))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{trigger_ms} milliseconds")
-    return writer.start()
+
+    def dated(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("dt", utc_text(F.col("timestamp"), "yyyy-MM-dd")).dropDuplicates(changelog.IDENTITY)
+
+    writer = changelog.ChangeLogWriter(target, dated, appends=True, partition_by=["dt"])
+    return changelog.start(union, writer, checkpoint_for(spark, group, checkpoint_root), trigger_ms, available_now)
 
 
 def landed(spark: SparkSession, target: str) -> DataFrame:
-    """The landed rows; only files the sink committed are read."""
-    return spark.read.schema(LANDED).parquet(target)
+    """The landed rows."""
+    return spark.read.schema(LANDED).parquet(os.path.join(target, "changes")).select(*LANDED.names)

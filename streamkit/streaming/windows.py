@@ -36,6 +36,8 @@ from pyspark.sql.streaming import StreamingQuery
 from streamkit.operators.windows import late_flag, prior_max, sliding_counts
 from streamkit.streaming import changelog
 
+# Stands for the batch after the last one.
+LAST = 2**62
 COUNT_SCHEMA = "window_start_ms bigint, window_end_ms bigint, key string, n bigint"
 COUNT_COLUMNS = ["window_start_ms", "window_end_ms", "key", "n"]
 # Window counts per batch, split by whether the window can still change.
@@ -51,7 +53,7 @@ def _windows_of(spark: SparkSession, target: str, batch_id: int, closed: bool) -
 def _previous_batch(spark: SparkSession, target: str, batch_id: int):
     """``(batch id, max time)`` of the latest state written before ``batch_id``, or None."""
     direct = changelog.batch_folder(target, "state/max", batch_id - 1)
-    if batch_id > 0 and changelog.committed(spark, direct):
+    if batch_id % changelog.STREAM_BATCHES > 0 and changelog.committed(spark, direct):
         # Micro-batch ids are consecutive, so the previous batch's state is normally right there.
         row = spark.read.parquet(direct).first()
         return batch_id - 1, row["max_ms"]
@@ -59,7 +61,8 @@ def _previous_batch(spark: SparkSession, target: str, batch_id: int):
         seen = spark.read.parquet(os.path.join(target, "state", "max"))
     except AnalysisException:
         return None
-    row = seen.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).select("batch_id", "max_ms").first()
+    first = batch_id // changelog.STREAM_BATCHES * changelog.STREAM_BATCHES if batch_id < LAST else 0
+    row = seen.where(F.col("batch_id").between(first, batch_id - 1)).orderBy(F.col("batch_id").desc()).select("batch_id", "max_ms").first()
     return None if row is None else (row["batch_id"], row["max_ms"])
 
 
@@ -83,11 +86,14 @@ class WindowCountWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch_id = changelog.batch_number(spark, self.target, batch_id)
         if changelog.committed(spark, changelog.batch_folder(self.target, "state/max", batch_id)):
             # The batch finished before (its state is written last); a replay changes nothing.
-            # The batch is still run to the end so the stream's de-duplication state commits.
-            batch.write.format("noop").mode("overwrite").save()
             return
+        topic = all(name in batch.columns for name in changelog.IDENTITY)
+        delivered = batch
+        if topic:
+            batch = changelog.first_deliveries(batch, self.target, batch_id)
         prev = _previous_batch(spark, self.target, batch_id)
         carried = None if prev is None else prev[1]
         if prev is None:
@@ -118,34 +124,27 @@ class WindowCountWriter:
         # One write: closed windows are emitted, open ones are the next batch's state.
         changelog.write_once(merged.withColumn("closed", closed), changelog.batch_folder(self.target, "windows", batch_id),
                              partition_by=["closed"])
+        if topic:
+            changelog.note_deliveries(delivered, self.target, batch_id)
         changelog.write_once(spark.createDataFrame([(new_max,)], "max_ms bigint"),
                              changelog.batch_folder(self.target, "state/max", batch_id))
 
 
-def start(stream: DataFrame, writer: WindowCountWriter, checkpoint: str, dedupe_delay: str | None = "1 minute",
-          trigger_ms: int = changelog.CHECKPOINT_MS, available_now: bool = False) -> StreamingQuery:
-    """Start the stream.
-
-    For topic envelopes, redelivered copies (same topic, partition, offset,
-    and broker time) are dropped first, keeping state for ``dedupe_delay`` of
-    broker time; pass ``None`` for feeds without copies.
-    """
-    if dedupe_delay is not None:
-        stream = stream.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(
-            ["topic", "partition", "offset"])
+def start(stream: DataFrame, writer: WindowCountWriter, checkpoint: str, trigger_ms: int = changelog.CHECKPOINT_MS, available_now: bool = False) -> StreamingQuery:
+    """Start the stream; copies of topic records that earlier batches brought are left out by the writer."""
     return changelog.start(stream, writer, checkpoint, trigger_ms=trigger_ms, available_now=available_now)
 
 
 def emitted(spark: SparkSession, target: str) -> DataFrame:
     """Windows emitted so far, in the query's columns."""
-    rows = spark.read.schema(WINDOW_SCHEMA + ", batch_id int").parquet(os.path.join(target, "windows"))
+    rows = spark.read.schema(WINDOW_SCHEMA + ", batch_id bigint").parquet(os.path.join(target, "windows"))
     return rows.where(F.col("closed")).select(*COUNT_COLUMNS)
 
 
 def finish(spark: SparkSession, target: str) -> DataFrame:
     """All windows once the input has ended: those emitted plus the last open state."""
     done = emitted(spark, target)
-    last = _previous_batch(spark, target, 2**62)
+    last = _previous_batch(spark, target, LAST)
     if last is None:
         return done
     return done.unionByName(_windows_of(spark, target, last[0], closed=False))
