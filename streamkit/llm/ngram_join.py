@@ -166,7 +166,9 @@ def _sets(texts: DataFrame, common: np.ndarray, n: int) -> DataFrame:
                     "node": pa.array(_node(tokens, bounds)), "size": pa.array(np.diff(bounds)),
                     "profile": _profiles(tokens, bounds), "tokens": _lists(tokens, bounds)})
 
-    return texts.select("text").mapInArrow(run, "node long, size long, profile array<short>, tokens array<long>")
+    found = texts.select("text").mapInArrow(run, "node long, size long, profile array<short>, tokens array<long>")
+    marks = F.array_distinct(F.transform("tokens", lambda t: t.bitwiseAND(F.lit(0xFFFF)) - F.lit(0x8000)).cast("array<short>"))
+    return found.withColumn("marks", marks)
 
 
 def _most_shared(x: str, y: str) -> Column:
@@ -181,26 +183,44 @@ def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough.
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar: ``a, b`` and ``bound``, the most their similarity can be.
 
-    Profiles rule out nearly all others, so whole sets move only for likely pairs.
+    Profiles rule out most pairs and 16-bit marks of the tokens nearly all
+    others.  What two sets share shows in their marks, but for tokens of one
+    set that have the same mark, and those are counted in.
     """
+    sizes = F.col("a_size") + F.col("b_size")
 
-    def similar(shared: Column, x: str, y: str) -> Column:
-        return 100 * shared >= percent * (F.col(x) + F.col(y) - shared)
+    def possible(both: DataFrame, most: Column) -> DataFrame:
+        return both.withColumn("most", most).where(100 * F.col("most") >= percent * (sizes - F.col("most")))
 
-    likely = stored(
-        _both(pairs, sets, "size", "profile")
-        .where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-        .withColumn("most", _most_shared("a_profile", "b_profile"))
-        .where(similar(F.col("most"), "a_size", "b_size")).select("a", "b"), "likely-pairs")
-    wanted = stored(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct(), "likely-nodes")
+    near = _both(pairs, sets, "size", "profile").where(
+        100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+    near = stored(possible(near, _most_shared("a_profile", "b_profile")).select("a", "b"), "near-pairs")
+    doubled = F.least(*(F.col(f"{side}_size") - F.size(f"{side}_marks") for side in "ab"))
+    likely = possible(_both(near, sets, "size", "marks"), F.size(F.array_intersect("a_marks", "b_marks")) + doubled)
+    return stored(likely.select("a", "b", (F.col("most") / (sizes - F.col("most"))).alias("bound")), "likely-pairs")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets are similar enough; only the sets they name are moved."""
+    pairs = stored(pairs.select("a", "b"), "compared-pairs")
+    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "likely-nodes")
     whole = sets.join(small_or_shuffled(wanted), "node", "left_semi")
-    return (
-        _both(likely, whole, "size", "tokens").withColumn("both", F.size(F.array_intersect("a_tokens", "b_tokens")))
-        .where(similar(F.col("both"), "a_size", "b_size")).select("a", "b")
-    )
+    both = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    return stored(
+        _both(pairs, whole, "size", "tokens").withColumn("both", both)
+        .where(100 * F.col("both") >= percent * (F.col("a_size") + F.col("b_size") - F.col("both"))).select("a", "b"), "links")
+
+
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that links do not join yet, with their components ``a_root`` and ``b_root``."""
+    roots = stored(components(links), "components")
+    for side in "ab":
+        root = roots.select(F.col("node").alias(side), F.col("root").alias("_root"))
+        pairs = pairs.join(root, side, "left").withColumn(f"{side}_root", F.coalesce("_root", side)).drop("_root")
+    return pairs.where("a_root <> b_root")
 
 
 def _pair(x: str, y: str) -> list[Column]:
@@ -266,13 +286,18 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     to_heads = lists.where("leader <> head").select(*_pair("leader", "head")).union(
         members.where("node <> leader").select(*_pair("node", "leader"))).distinct()
     to_heads = stored(to_heads, "pairs")
-    links = stored(_verified(to_heads, sets, percent), "links")
+    links = _linked(_likely(to_heads, sets, percent), sets, percent)
 
     roots = stored(components(links), "components")
     placed = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
                     .select("node", "size", "leader", "prefix_hash", "members", "root"), "placed")
     across = _across(lists, placed, sets, percent).join(to_heads, ["a", "b"], "left_anti")
-    links = links.union(stored(_verified(stored(across, "pairs"), sets, percent), "links"))
+    likely = _likely(across, sets, percent)
+    # One link joins two components, so the likeliest pair of each two goes first and spares the others.
+    best = _apart(likely, links).groupBy(F.least("a_root", "b_root"), F.greatest("a_root", "b_root")).agg(
+        F.max_by(F.struct("a", "b"), F.struct("bound", "a", "b")).alias("pair")).select("pair.*")
+    links = links.union(_linked(best, sets, percent))
+    links = links.union(_linked(_apart(likely, links), sets, percent))
 
     roots = stored(components(links), "components").withColumnRenamed("root", "_root")
     found = documents.select("doc_id", "size", "node").join(roots, "node", "left")
