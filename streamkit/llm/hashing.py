@@ -18,7 +18,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 JOIN = 0xD1342543DE82EF95
 # Bytes of text hashed together; one longer text is hashed alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -43,7 +43,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = JOIN) -> np.ndarray:
     """Hash of ``values[start:end]`` for each span, whatever its place."""
-    powers, inverses = _powers(base, 1 << max(20, len(values).bit_length()))
+    powers, inverses = _powers(base, 1 << max(19, len(values).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[:len(values)], out=total[1:])
     return mixed((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))

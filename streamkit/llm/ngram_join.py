@@ -40,7 +40,7 @@ PERCENT = 80
 COUNTERS = 1 << 20
 BLOCKS = 64
 # Parts of the hash space in which two sets are compared before whole sets are.
-PARTS = 128
+PARTS = 64
 
 
 # Token layout: how common the n-gram is in the top bits, then its hash, so tokens sort with common ones last.
