@@ -22,7 +22,7 @@ LANDED = StructType(list(ENVELOPE.fields) + [StructField("dt", StringType())])
 def land_raw(spark: SparkSession, sources: Sequence[str], group: str, target: str,
              checkpoint_root: str | None = None, available_now: bool = False, trigger_ms: int = 500,
              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land envelopes of every source once each, in folders by batch and broker date (``dt=yyyy-MM-dd``).
+    """Land envelopes of every source once each, in folders by broker date (``dt=yyyy-MM-dd``) and batch.
 
     A redelivered copy is known by its identity and not by its age, so a
     record that arrives late for the first time is landed like any other.
@@ -32,13 +32,21 @@ def land_raw(spark: SparkSession, sources: Sequence[str], group: str, target: st
     for s in streams[1:]:
         union = union.unionByName(s)
 
-    def dated(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("dt", utc_text(F.col("timestamp"), "yyyy-MM-dd")).dropDuplicates(changelog.IDENTITY)
+    state = os.path.join(target, "_state")
 
-    writer = changelog.ChangeLogWriter(target, dated, appends=True, partition_by=["dt"])
-    return changelog.start(union, writer, checkpoint_for(spark, group, checkpoint_root), trigger_ms, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        number = changelog.batch_number(spark, state, batch_id)
+        if changelog.committed(spark, changelog.batch_folder(state, "delivered", number)):
+            return
+        fresh = changelog.first_deliveries(batch, state, number).dropDuplicates(changelog.IDENTITY)
+        # A batch that is delivered again replaces its own folders only.
+        (fresh.withColumn("dt", utc_text(F.col("timestamp"), "yyyy-MM-dd")).withColumn("batch_id", F.lit(number))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch_id").parquet(target))
+        changelog.note_deliveries(batch, state, number)
+
+    return changelog.start(union, write, checkpoint_for(spark, group, checkpoint_root), trigger_ms, available_now)
 
 
 def landed(spark: SparkSession, target: str) -> DataFrame:
     """The landed rows."""
-    return spark.read.schema(LANDED).parquet(os.path.join(target, "changes")).select(*LANDED.names)
+    return spark.read.schema(LANDED).parquet(target).select(*LANDED.names)
