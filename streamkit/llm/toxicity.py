@@ -54,19 +54,29 @@ def _grams(data: bytes, size: int) -> np.ndarray:
 def _uses(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Byte sequences of this size, and after how many different contexts each occurs.
 
-    Copies of a text repeat its contexts too, so they add nothing.
+    Copies of a text repeat its contexts too, so they add nothing.  Sequences
+    are sorted in parts, by their last byte, which keeps the sorts small.
     """
-    sequences, contexts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-    for text in texts:
-        sequences.append(_grams(text, size)[8:])
-        contexts.append(mixed(sequences[-1]) ^ _grams(text, 8)[:len(sequences[-1])])
-    once = np.unique(np.concatenate(contexts), return_index=True)[1]
-    return np.unique(np.concatenate(sequences)[once], return_counts=True)
+    ends = np.cumsum([0, *(max(len(text) - size - 7, 0) for text in texts)])
+    sequences, contexts = np.empty(ends[-1], np.uint64), np.empty(ends[-1], np.uint64)
+    for text, start, end in zip(texts, ends[:-1], ends[1:], strict=True):
+        sequences[start:end] = _grams(text, size)[8:]
+        contexts[start:end] = _grams(text, 8)[:end - start]
+    part = (sequences >> np.uint64(8 * size - 6)).astype(np.uint8)
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for number in np.unique(part):
+        some = sequences[part == number]
+        once = np.unique(mixed(some) ^ contexts[part == number], return_index=True)[1]
+        found.append(np.unique(some[once], return_counts=True))
+    grams, counts = zip(*found, strict=True)
+    return np.concatenate(grams), np.concatenate(counts)
 
 
 def _telling(own: list[bytes], others: list[bytes], size: int) -> np.ndarray:
     """The byte sequences of this size, within a word, that are common in own texts and rare in the others."""
-    (grams, counts), (other, found) = _uses(own, size), _uses(others, size)
+    grams, counts = _uses(own, size)
+    grams, counts = grams[counts >= LEAST_USES], counts[counts >= LEAST_USES]
+    other, found = _uses(others, size)
     if len(other):
         at = np.minimum(np.searchsorted(other, grams), len(other) - 1)
         found = np.where(other[at] == grams, found[at], 0)
@@ -74,7 +84,7 @@ def _telling(own: list[bytes], others: list[bytes], size: int) -> np.ndarray:
         found = np.zeros(len(grams))
     inside = np.array([grams >> np.uint64(8 * i) & np.uint64(255) for i in range(1, size - 1)])
     in_word = ~(inside == ord(" ")).any(axis=0)
-    return grams[in_word & (counts >= LEAST_USES) & (counts / max(len(own), 1) > 20 * (found + 0.5) / (len(others) + 1))]
+    return grams[in_word & (counts / max(len(own), 1) > 20 * (found + 0.5) / (len(others) + 1))]
 
 
 def toxic_segments(own: list[bytes], others: list[bytes]) -> list[bytes]:
