@@ -41,6 +41,8 @@ COUNTERS = 1 << 20
 BLOCKS = 64
 # Parts of the hash space in which two sets are compared before whole sets are.
 PARTS = 64
+# Python workers get whole texts in batches of about this many bytes, however long the texts are.
+BATCH_BYTES = 4 << 20
 
 
 # Token layout: how common the n-gram is in the top bits, then its hash, so tokens sort with common ones last.
@@ -260,6 +262,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     that repeat an id are compared by their own texts.  A component without
     any id has a null ``component_id``.  Only ``doc_id`` and ``text`` are read.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     common = commonness(ngram_counts(docs, n))
     documents = stored(_prefixes(docs, common, n, percent), "ngram-prefixes")
     nodes = documents.where("size > 0").groupBy("node", "size", "prefix_hash").agg(F.min("doc_id").alias("first_doc"))
