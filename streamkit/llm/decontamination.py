@@ -1,10 +1,10 @@
 """Training documents that hold passages of benchmark items, also edited ones.
 
-Rare n-grams of the items are the seeds: each item keeps the half of its
-n-grams that the corpus uses least, so an item always has seeds, however often
-it was copied.  Where a document holds a seed, the passage around it is
-aligned with the item by the Smith-Waterman method on words, which tolerates
-replaced, added and missing words.
+All n-grams of the items are the seeds, common ones too, so a copy is found as
+long as one of them is left in it.  Where a document holds a seed, the passage
+around it is aligned with the item by the Smith-Waterman method on words, which
+tolerates replaced, added and missing words.  Passages that hold too few of the
+item's words for the least similarity are not aligned.
 
 The benchmark goes to the documents and not the other way round, in blocks of
 items whose size is bounded, so the corpus is never shuffled.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm.hashing import PLAIN, hashed_texts, sequences
+from streamkit.llm.hashing import PLAIN, hashed_texts, mixed, sequences
 from streamkit.llm.sized import small_or_shuffled
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
@@ -32,6 +32,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 ITEMS_PER_BLOCK = 20_000
 # Alignments computed together.
 TOGETHER = 512
+# Seeds found, and words of items and passages, that are looked at together.
+HITS, COMPARED_WORDS = 1 << 18, 1 << 20
+MARK_BITS = 23
 FILTER_BITS = 20
 
 
@@ -46,17 +49,16 @@ class Items:
     place: np.ndarray
 
     def __post_init__(self) -> None:
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[self.seeds & np.uint64((1 << FILTER_BITS) - 1)] = True
 
-    def keep(self, rows: np.ndarray) -> Items:
-        """The same items with some of their seeds."""
-        return Items(self.ids, self.words, self.seeds[rows], self.item[rows], self.place[rows])
-
-    def hits(self, grams: np.ndarray) -> np.ndarray:
-        """Positions in a text whose n-gram is a seed."""
-        likely = np.flatnonzero(self.known[grams & np.uint64((1 << FILTER_BITS) - 1)])
-        return likely[np.isin(grams[likely], self.seeds)]
+    def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions in a text whose n-gram is a seed, and the range of rows that have this seed."""
+        at = np.flatnonzero(self.known[grams & np.uint64((1 << FILTER_BITS) - 1)])
+        first, last = (np.searchsorted(self.seeds, grams[at], side=side) for side in ("left", "right"))
+        found = first < last
+        return at[found], first[found], last[found]
 
 
 def read_items(benchmark: DataFrame) -> Iterator[Items]:
@@ -87,31 +89,6 @@ def _block(rows: list) -> Items:
     return Items([r["item_id"] for r in rows], words, *(x[order] for x in flat))
 
 
-def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Keep the seeds of each item that occur no more often in the corpus than its median seed."""
-    distinct = np.unique(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            for _, words, _ in hashed_texts(batch.column("text"), PLAIN):
-                grams = sequences(words, SEED_WORDS)
-                total += np.bincount(np.searchsorted(distinct, grams[items.hits(grams)]), minlength=len(distinct))
-        some = np.flatnonzero(total)
-        yield pa.record_batch({"seed": pa.array(some), "n": pa.array(total[some])})
-
-    found = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    uses = np.zeros(len(distinct), np.int64)
-    for row in found:
-        uses[row["seed"]] = row["n"]
-    own = uses[np.searchsorted(distinct, items.seeds)]
-    kept = np.zeros(len(own), bool)
-    by_item = np.argsort(items.item, kind="stable")
-    for rows in np.split(by_item, np.flatnonzero(np.diff(items.item[by_item])) + 1) if len(own) else ():
-        kept[rows] = own[rows] <= np.median(own[rows])
-    return items.keep(np.flatnonzero(kept))
-
-
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment of each item with its passage: share of a perfect score, and where it ends."""
     most_a, most_b = max(map(len, items)), max(map(len, passages))
@@ -132,23 +109,46 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best / (MATCH * np.array([len(x) for x in items])), end
 
 
-def _candidates(grams: np.ndarray, bounds: np.ndarray, items: Items) -> np.ndarray:
-    """Distinct ``(text, item, passage start, passage end)`` around the seeds found."""
-    at = items.hits(grams)
+def _slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut rows into slices whose sizes add up to about ``most``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
+        yield slice(start, end)
+
+
+def _candidates(words: np.ndarray, bounds: np.ndarray, items: Items) -> Iterator[np.ndarray]:
+    """Distinct ``(text, item, passage start, passage end)`` around the seeds found, some at a time."""
+    at, first, last = items.hits(sequences(words, SEED_WORDS))
     row = np.searchsorted(bounds, at, side="right") - 1
     inside = at + SEED_WORDS <= bounds[row + 1]
-    at, row = at[inside], row[inside]
-    first, last = (np.searchsorted(items.seeds, grams[at], side=side) for side in ("left", "right"))
-    repeat = np.repeat(np.arange(len(at)), last - first)
-    seed = np.arange(len(repeat)) - np.repeat(np.cumsum(last - first) - last, last - first)
-    item = items.item[seed]
-    length = np.array([len(w) for w in items.words], np.int64)[item]
-    # Starts are rounded, so that the seeds of one copy give one or two passages and not one each.
-    slack = length // 4 + SEED_WORDS
-    start = (at[repeat] - items.place[seed]) // slack * slack
-    found = np.stack([row[repeat], item, np.maximum(start - slack, bounds[row[repeat]]),
-                      np.minimum(start + length + 2 * slack, bounds[row[repeat] + 1])], axis=1)
-    return np.unique(found, axis=0)
+    at, row, first, times = at[inside], row[inside], first[inside], (last - first)[inside]
+    for part in _slices(times, HITS):
+        n = times[part]
+        seed = np.arange(n.sum()) + np.repeat(first[part] - np.cumsum(n) + n, n)
+        item, text = items.item[seed], np.repeat(row[part], n)
+        length = items.lengths[item]
+        # Starts are rounded, so that the seeds of one copy give one or two passages and not one each.
+        slack = length // 4 + SEED_WORDS
+        start = (np.repeat(at[part], n) - items.place[seed]) // slack * slack
+        yield np.unique(np.stack([text, item, np.maximum(start - slack, bounds[text]),
+                                  np.minimum(start + length + 2 * slack, bounds[text + 1])], axis=1), axis=0)
+
+
+def _most_similar(pairs: np.ndarray, words: np.ndarray, items: Items) -> np.ndarray:
+    """An upper bound of each candidate's similarity: the share of the item's words that its passage holds."""
+    marks, share = np.zeros(1 << MARK_BITS, bool), np.zeros(len(pairs))
+
+    def marked(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        pair = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        return pair, (mixed(np.concatenate(texts) + mixed(pair.astype(np.uint64))) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+    for part in _slices(items.lengths[pairs[:, 1]] + pairs[:, 3] - pairs[:, 2], COMPARED_WORDS) if len(pairs) else ():
+        _, held = marked([words[a:b] for a, b in pairs[part, 2:]])
+        pair, own = marked([items.words[i] for i in pairs[part, 1]])
+        marks[held] = True
+        share[part] = np.bincount(pair[marks[own]], minlength=part.stop - part.start) / items.lengths[pairs[part, 1]]
+        marks[held] = False
+    return share
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -165,19 +165,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIM
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = []
     for block in read_items(benchmark):
-        items = rare_seeds(docs, block.keep(np.flatnonzero([len(block.words[i]) >= SEED_WORDS for i in block.item])))
-
-        def search(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], items: Items = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("doc_id").to_pylist()
                 for first, words, bounds in hashed_texts(batch.column("text"), PLAIN):
-                    pairs = _candidates(sequences(words, SEED_WORDS), bounds, items)
-                    rows = []
-                    for part in (pairs[i:i + TOGETHER] for i in range(0, len(pairs), TOGETHER)):
-                        share, end = align([items.words[i] for i in part[:, 1]], [words[a:b] for a, b in part[:, 2:]])
-                        rows += [(ids[first + r], items.ids[i], float(s), int(a + e - bounds[r]))
-                                 for (r, i, a, _), s, e in zip(part, share, end, strict=True) if s >= least]
-                    yield pa.record_batch(list(map(list, zip(*rows, strict=True))) if rows else [[]] * 4, schema=RESULT)
+                    for pairs in _candidates(words, bounds, items):
+                        pairs, rows = pairs[_most_similar(pairs, words, items) >= least], []
+                        for part in (pairs[i:i + TOGETHER] for i in range(0, len(pairs), TOGETHER)):
+                            share, end = align([items.words[i] for i in part[:, 1]], [words[a:b] for a, b in part[:, 2:]])
+                            rows += [(ids[first + r], items.ids[i], float(s), int(a + e - bounds[r]))
+                                     for (r, i, a, _), s, e in zip(part, share, end, strict=True) if s >= least]
+                        if rows:
+                            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=RESULT)
 
         found.append(docs.mapInArrow(search, schema))
     if not found:

@@ -60,6 +60,23 @@ def test_benchmark_copies_are_found_also_when_edited(spark):
     assert by_doc[len(texts), 5] == 1.0 and 0.5 < by_doc[len(texts) + 1, 5] < 1
 
 
+def test_benchmark_copies_with_every_few_words_replaced_are_found(spark):
+    # The items are made up for the test.
+    items = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(8)]
+    texts = []
+    for i, item in enumerate(items):
+        texts.append("before it " + " ".join("new" if k % (5 + i % 4) == 4 else w for k, w in enumerate(item.split())) + " after it")
+    texts += items[4:]
+    found = decontamination.contaminated(
+        documents(spark, [*texts, *corpus()]), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    by_doc = {(r["doc_id"], r["item_id"]): r["similarity"] for r in found}
+    assert set(by_doc) == {(i, i) for i in range(8)} | {(i + 4, i) for i in range(4, 8)}
+    for (doc, item), similarity in by_doc.items():
+        replaced = [k for k in range(40) if doc < 8 and k % (5 + item % 4) == 4]
+        # A replaced last word is left out of the alignment and costs no mismatch.
+        assert similarity == (2 * (40 - len(replaced)) - len(replaced) + (39 in replaced)) / 80
+
+
 def test_repeated_and_missing_ids(spark):
     texts, ids = ["a b c d e f", "a b c d e f", "other", None, None], [None, None, 4, 4, 4]
     docs = documents(spark, texts, ids)
