@@ -1,7 +1,8 @@
 """Training documents that hold passages of benchmark items, also edited ones.
 
 All n-grams of the items are the seeds, common ones too, so a copy is found as
-long as one of them is left in it.  Where a document holds a seed, the passage
+long as one of them is left in it.  An item shorter than an n-gram is one seed as
+a whole, so it is found where all of it stands.  Where a document holds a seed, the passage
 around it is aligned with the item by the Smith-Waterman method on words, which
 tolerates replaced, added and missing words.  Passages that hold too few of the
 item's words for the least similarity are not aligned.
@@ -50,6 +51,7 @@ class Items:
 
     def __post_init__(self) -> None:
         self.lengths = np.array([len(w) for w in self.words], np.int64)
+        self.sizes = np.unique(np.minimum(self.lengths[self.lengths > 0], SEED_WORDS)).tolist()
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[self.seeds & np.uint64((1 << FILTER_BITS) - 1)] = True
 
@@ -76,7 +78,7 @@ def read_items(benchmark: DataFrame) -> Iterator[Items]:
 
 def _block(rows: list) -> Items:
     words, seeds, item, place = [], [], [], []
-    for first, hashes, bounds in hashed_texts(pa.array([r["text"] for r in rows], pa.string()), PLAIN):
+    for first, hashes, bounds in hashed_texts(pa.array([r["text"] for r in rows], pa.string()), PLAIN, characters=True):
         for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), first):
             own = hashes[start:end]
             words.append(own)
@@ -118,20 +120,21 @@ def _slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
 
 def _candidates(words: np.ndarray, bounds: np.ndarray, items: Items) -> Iterator[np.ndarray]:
     """Distinct ``(text, item, passage start, passage end)`` around the seeds found, some at a time."""
-    at, first, last = items.hits(sequences(words, SEED_WORDS))
-    row = np.searchsorted(bounds, at, side="right") - 1
-    inside = at + SEED_WORDS <= bounds[row + 1]
-    at, row, first, times = at[inside], row[inside], first[inside], (last - first)[inside]
-    for part in _slices(times, HITS):
-        n = times[part]
-        seed = np.arange(n.sum()) + np.repeat(first[part] - np.cumsum(n) + n, n)
-        item, text = items.item[seed], np.repeat(row[part], n)
-        length = items.lengths[item]
-        # Starts are rounded, so that the seeds of one copy give one or two passages and not one each.
-        slack = length // 4 + SEED_WORDS
-        start = (np.repeat(at[part], n) - items.place[seed]) // slack * slack
-        yield np.unique(np.stack([text, item, np.maximum(start - slack, bounds[text]),
-                                  np.minimum(start + length + 2 * slack, bounds[text + 1])], axis=1), axis=0)
+    for size in items.sizes:
+        at, first, last = items.hits(sequences(words, size))
+        row = np.searchsorted(bounds, at, side="right") - 1
+        inside = at + size <= bounds[row + 1]
+        at, row, first, times = at[inside], row[inside], first[inside], (last - first)[inside]
+        for part in _slices(times, HITS):
+            n = times[part]
+            seed = np.arange(n.sum()) + np.repeat(first[part] - np.cumsum(n) + n, n)
+            item, text = items.item[seed], np.repeat(row[part], n)
+            length = items.lengths[item]
+            # Starts are rounded, so that the seeds of one copy give one or two passages and not one each.
+            slack = length // 4 + SEED_WORDS
+            start = (np.repeat(at[part], n) - items.place[seed]) // slack * slack
+            yield np.unique(np.stack([text, item, np.maximum(start - slack, bounds[text]),
+                                      np.minimum(start + length + 2 * slack, bounds[text + 1])], axis=1), axis=0)
 
 
 def _most_similar(pairs: np.ndarray, words: np.ndarray, items: Items) -> np.ndarray:
@@ -156,10 +159,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIM
 
     ``similarity`` is the best alignment's share of a perfect one, 1 for an
     exact copy, and ``end_word`` the number of the document's word, with
-    punctuation read as space, at which it ends.  Null or empty texts and items
-    match nothing; items of fewer than four words have no seeds and are left
-    to exact search.  Repeated items are reported once each, and rows that
-    repeat an id are searched by their own texts.
+    punctuation read as space, at which it ends.  Each character of a script
+    without spaces, such as Chinese, Japanese or Thai, is a word.  Null or empty
+    texts and items match nothing.  A copy shares at least four words in a row
+    with its item; items of fewer words are found as exact copies only, so an
+    item of one word is found in every document with that word.  Repeated items
+    are reported once each, and rows that repeat an id are searched by their own
+    texts.
     """
     schema = "doc_id long, item_id long, similarity double, end_word long"
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -168,7 +174,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIM
         def search(batches: Iterator[pa.RecordBatch], items: Items = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("doc_id").to_pylist()
-                for first, words, bounds in hashed_texts(batch.column("text"), PLAIN):
+                for first, words, bounds in hashed_texts(batch.column("text"), PLAIN, characters=True):
                     for pairs in _candidates(words, bounds, items):
                         pairs, rows = pairs[_most_similar(pairs, words, items) >= least], []
                         for part in (pairs[i:i + TOGETHER] for i in range(0, len(pairs), TOGETHER)):

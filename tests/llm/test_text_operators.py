@@ -77,6 +77,19 @@ def test_benchmark_copies_with_every_few_words_replaced_are_found(spark):
         assert similarity == (2 * (40 - len(replaced)) - len(replaced) + (39 in replaced)) / 80
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # Items and texts are made up for the test.
+    items = ["Zorv!", "zorv quil", "Zorv quil mept", "春天的河水慢慢流过石桥。", "石桥", "ฝนตกบนหลังคาบ้าน", "𠀀𠀁か", "?!", "zorv mept"]
+    texts = ["a zorv, b", "the ZORV quil", "zorv quil\nmept", "他说：春天的河水慢慢流过石桥，然后走了", "昨天春天的湖水慢慢流过石桥了",
+             "เมื่อวานฝนตกบนหลังคาบ้านเก่า", "x𠀀𠀁か", "zorvquil 石 桥頭 石x桥", "𠀀か𠀁"]
+    found = decontamination.contaminated(
+        documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    by_doc = {(r["doc_id"], r["item_id"]): r["similarity"] for r in found}
+    edited = by_doc.pop((4, 3))
+    assert 0.5 < edited < 1 and set(by_doc.values()) == {1.0}
+    assert set(by_doc) == {(0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (2, 2), (3, 3), (3, 4), (4, 4), (5, 5), (6, 6), (7, 4)}
+
+
 def test_repeated_and_missing_ids(spark):
     texts, ids = ["a b c d e f", "a b c d e f", "other", None, None], [None, None, 4, 4, 4]
     docs = documents(spark, texts, ids)
