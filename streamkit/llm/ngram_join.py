@@ -41,6 +41,9 @@ COUNTERS = 1 << 20
 BLOCKS = 64
 # Parts of the hash space in which two sets are compared before whole sets are.
 PARTS = 64
+# The largest count a profile can hold; a set with a larger one has this in all parts.
+MOST_COUNTED = np.iinfo(np.int16).max
+UNBOUNDED = 1 << 40
 # Python workers get whole texts in batches of about this many bytes, however long the texts are.
 BATCH_BYTES = 4 << 20
 
@@ -153,8 +156,7 @@ def _profiles(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
     rows = len(bounds) - 1
     part = np.repeat(np.arange(rows) * PARTS, np.diff(bounds)) + (tokens % np.uint64(PARTS)).astype(np.int64)
     counts = np.bincount(part, minlength=rows * PARTS).reshape(-1, PARTS)
-    most = np.iinfo(np.int16).max
-    counts[(counts > most).any(axis=1)] = most
+    counts[(counts > MOST_COUNTED).any(axis=1)] = MOST_COUNTED
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * PARTS, pa.int32()), pa.array(counts.ravel().astype(np.int16)))
 
 
@@ -174,8 +176,13 @@ def _sets(texts: DataFrame, common: np.ndarray, n: int) -> DataFrame:
 
 
 def _most_shared(x: str, y: str) -> Column:
-    """An upper bound of the elements two sets share: part by part, the smaller of both counts."""
-    return F.aggregate(F.zip_with(x, y, lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+    """An upper bound of the elements two sets share: part by part, the smaller of both counts.
+
+    Two sets too large for their profiles have no bound here.
+    """
+    return F.aggregate(
+        F.zip_with(x, y, lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n,
+        lambda total: F.when(total < PARTS * int(MOST_COUNTED), total.cast("long")).otherwise(F.lit(UNBOUNDED)))
 
 
 def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
@@ -210,7 +217,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = stored(pairs.select("a", "b"), "compared-pairs")
     wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "likely-nodes")
     whole = sets.join(small_or_shuffled(wanted), "node", "left_semi")
-    both = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    both = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
     return stored(
         _both(pairs, whole, "size", "tokens").withColumn("both", both)
         .where(100 * F.col("both") >= percent * (F.col("a_size") + F.col("b_size") - F.col("both"))).select("a", "b"), "links")

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from streamkit.llm import decontamination, exact_dedup, ngram_join, passages
@@ -35,6 +36,14 @@ def test_near_duplicates(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_sets_too_large_for_their_profiles_are_still_compared(spark):
+    tokens = np.arange(2_500_000, dtype=np.uint64)
+    large, small = (ngram_join._profiles(t, np.array([0, len(t)])).to_pylist()[0] for t in (tokens, tokens[:640]))
+    rows = spark.createDataFrame([(1, large, large), (2, large, small)], "id int, x array<short>, y array<short>")
+    most = {r["id"]: r["most"] for r in rows.select("id", ngram_join._most_shared("x", "y").alias("most")).collect()}
+    assert most[1] >= len(tokens) and most[2] == 640
+
+
 def test_repeated_passages(spark):
     texts = corpus()
     words, first, expected = [WORD.findall(t or "") for t in texts], {}, {}
