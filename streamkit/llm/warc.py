@@ -100,7 +100,11 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record, from an archive's text between double line breaks."""
+    """Header fields and block of each record, from an archive's text between double line breaks.
+
+    Line breaks before a header are skipped: an archive whose last page ends in
+    one has its last piece cut short, and the separator added to it is left over.
+    """
     end, held, size, need, fields = END.encode(), [], 0, 0, None
     for piece in pieces:
         held += (piece, end)
@@ -108,8 +112,10 @@ def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
         while size and size >= need:
             data = b"".join(held)
             if fields is None:
+                data = data.lstrip(b"\r\n")
                 at = data.find(end)
                 if at < 0:
+                    held, size = [data], len(data)
                     break
                 fields = _fields(data[:at])
                 data = data[at + len(end):]

@@ -78,6 +78,14 @@ def test_archives_round_trip(spark, scratch_dir):
         assert r["payload_bytes"] == len((html or "").encode()) and r["payload"] == (None if revisit else html or "")
 
 
+def test_archives_whose_last_page_ends_in_line_breaks(spark, scratch_dir):
+    for i, html in enumerate(("<p>a</p>\r\n", "<p>a</p>" + "\r\n" * 3, "<p>a</p>\r\n\r\n", "<p>a</p>\r", "<p>a</p>\r\n\r", "\r\n", "a\n")):
+        table = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string").coalesce(1)
+        path = os.path.join(scratch_dir, f"warc-{i}")
+        warc.write_archives(warc.resolve_revisits(table), path)
+        assert [r["payload"] for r in warc.read_archives(spark, path).collect()] == [html]
+
+
 def test_preference_examples(spark):
     schema = "conv_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 0, "user", "hi"), (2, 0, "user", "x"), (3, 0, None, None),
