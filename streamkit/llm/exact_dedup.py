@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm.sized import small_or_shuffled
+from streamkit.llm.sized import small_or_shuffled, without_rows
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
@@ -41,11 +41,15 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     ``keep_id`` and all its rows are kept.  Only ``doc_id`` and ``text`` are
     read, so other columns may have any name.
     """
-    text = normalised(F.col("text"))
-    sized = docs.select(
-        "doc_id", text.alias("_text")
-    ).select("doc_id", "_text", F.length("_text").alias("_length"),
-             F.xxhash64(F.substring("_text", 1, prefix_chars)).alias("_prefix"))
+    return _compared(docs, prefix_chars).drop("told")
+
+
+def _compared(docs: DataFrame, prefix_chars: int, told: Column | None = None) -> DataFrame:
+    """``exact_duplicates`` with one more column, ``told``: an expression of ``text`` and the normalised ``_text``."""
+    told = F.lit(None).cast("long") if told is None else told
+    sized = docs.select("doc_id", "text", normalised(F.col("text")).alias("_text")).select(
+        "doc_id", "_text", told.alias("told"), F.length("_text").alias("_length"),
+        F.xxhash64(F.substring("_text", 1, prefix_chars)).alias("_prefix"))
     narrow = stored(sized.drop("_text"), "text-sizes")
     shared_lengths = stored(narrow.groupBy("_length").count().where("count > 1").drop("count"), "shared-lengths")
     shared = stored(
@@ -55,7 +59,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     )
     hashed = stored(
         sized.join(small_or_shuffled(shared), ["_length", "_prefix"], "left_semi")
-        .select("doc_id", F.unhex(F.sha2("_text", 256)).alias("_digest")),
+        .select("doc_id", "told", F.unhex(F.sha2("_text", 256)).alias("_digest")),
         "full-hashes",
     )
     groups = stored(
@@ -66,25 +70,32 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     compared = hashed.join(groups, "_digest", "left").select(
         "doc_id",
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "told",
     )
     alone = narrow.join(shared, ["_length", "_prefix"], "left_anti").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "told"
     )
-    return compared.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return compared.unionByName(alone).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "told")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay: every text once, under its smallest id, with all columns."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(small_or_shuffled(stored(dropped, "copies")), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    found = _compared(docs, PREFIX_CHARS, F.xxhash64("text"))
+    dropped = found.where(~F.col("kept")).select("doc_id", F.col("told").alias("text_hash")).distinct()
+    return without_rows(docs, stored(dropped, "copies"))
 
 
 def exact_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the id that stays for its text, the group size and the text's SHA-256."""
-    docs = read_table(spark, base_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return with_digests(read_table(spark, base_dir, "documents"))
+
+
+def with_digests(docs: DataFrame) -> DataFrame:
+    """``exact_duplicates`` with ``text_sha256``, the digest of each row's own text."""
+    digest = F.unhex(F.sha2("_text", 256))
+    return _compared(docs, PREFIX_CHARS, digest).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("told")).alias("text_sha256"))
 
 
 EXACT_DEDUP_SQL = r"""

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from streamkit.llm.components import components
 from streamkit.llm.hashing import LOWER, hashed_texts, mixed, sequences
-from streamkit.llm.sized import small_or_shuffled
+from streamkit.llm.sized import small_or_shuffled, without_rows
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
@@ -133,7 +133,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _prefixes(docs: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, set ``size``, ``node``, and the set's ``prefix`` with its hash."""
+    """Per document: ``doc_id``, ``text_hash``, set ``size``, ``node``, and the set's ``prefix`` with its hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,12 +143,13 @@ def _prefixes(docs: DataFrame, common: np.ndarray, n: int, percent: int) -> Data
                 ends = np.concatenate([[0], np.cumsum(length)])
                 prefix = tokens[np.arange(ends[-1]) + np.repeat(bounds[:-1] - ends[:-1], length)]
                 yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(first, len(sizes)), "size": pa.array(sizes),
+                    "doc_id": batch.column("doc_id").slice(first, len(sizes)),
+                    "text_hash": batch.column("text_hash").slice(first, len(sizes)), "size": pa.array(sizes),
                     "node": pa.array(_node(tokens, bounds)), "prefix_hash": pa.array(_node(prefix, ends)),
                     "prefix": _lists(prefix, ends)})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, size long, node long, prefix_hash long, prefix array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, "doc_id long, text_hash long, size long, node long, prefix_hash long, prefix array<long>")
 
 
 def _profiles(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -269,6 +270,11 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     that repeat an id are compared by their own texts.  A component without
     any id has a null ``component_id``.  Only ``doc_id`` and ``text`` are read.
     """
+    return _placed_texts(docs, n, percent).drop("text_hash")
+
+
+def _placed_texts(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with the ``text_hash`` of each row."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     common = commonness(ngram_counts(docs, n))
     documents = stored(_prefixes(docs, common, n, percent), "ngram-prefixes")
@@ -310,7 +316,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     links = links.union(_linked(_apart(likely, links), sets, percent))
 
     roots = stored(components(links), "components").withColumnRenamed("root", "_root")
-    found = documents.select("doc_id", "size", "node").join(roots, "node", "left")
+    found = documents.select("doc_id", "text_hash", "size", "node").join(roots, "node", "left")
     first = (
         grouped.join(roots, "node", "left").groupBy(F.coalesce("_root", "node").alias("_root"))
         .agg(F.min("first_doc").alias("component_id"))
@@ -318,14 +324,14 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     return (
         found.withColumn("_root", F.coalesce("_root", "node")).join(first, "_root", "left")
         .select("doc_id", F.col("size").alias("n_shingles"),
-                F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+                F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_hash")
     )
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest id, with all columns."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(small_or_shuffled(stored(dropped, "near-copies")), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    dropped = _placed_texts(docs, WORDS, PERCENT).where("NOT doc_id <=> component_id").select("doc_id", "text_hash").distinct()
+    return without_rows(docs, stored(dropped, "near-copies"))
 
 
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:

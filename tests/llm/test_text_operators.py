@@ -1,6 +1,8 @@
 """Corpus operators on texts, against brute-force statements of their rules."""
 
+import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -107,6 +109,17 @@ def test_repeated_and_missing_ids(spark):
     assert passages.without_repeats(docs).agg(F.sum("n_removed")).first()[0] == 0
 
 
+def test_rows_are_told_apart_by_id_and_text(spark):
+    texts, ids = ["a b c d e f", "a b c  d e f", "other", "a b c d e f", "third", None], [1, 4, 4, None, None, None]
+    docs = documents(spark, texts, ids)
+    report = exact_dedup.with_digests(docs).collect()
+    digests = [hashlib.sha256((t or "").replace("  ", " ").encode()).hexdigest() for t in texts]
+    assert Counter((r["doc_id"], r["text_sha256"]) for r in report) == Counter(zip(ids, digests, strict=True))
+    for kept in (exact_dedup.without_copies(docs), ngram_join.without_near_copies(docs)):
+        assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
+            [(1, texts[0]), (4, "other"), (None, "third"), (None, None)])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
