@@ -107,6 +107,20 @@ def _word_hashes(data: np.ndarray, at: np.ndarray, edges: np.ndarray | None = No
     return spans(data, starts, ends, BASE), np.searchsorted(starts, at)
 
 
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield ``(first row, bytes, bounds)`` for some rows at a time; a very long text comes alone.
+
+    Row ``first + i`` holds the UTF-8 bytes from ``bounds[i]`` to
+    ``bounds[i + 1]``; null texts have none.
+    """
+    data, at = _text_bytes(texts)
+    row = 0
+    while row < len(at) - 1:
+        end = max(row + 1, int(np.searchsorted(at, at[row] + CHUNK_BYTES, side="right")) - 1)
+        yield row, data[at[row]:at[end]], at[row:end + 1] - at[row]
+        row = end
+
+
 def hashed_texts(
     texts: pa.Array, table: np.ndarray | None = None, characters: bool = False
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -118,16 +132,11 @@ def hashed_texts(
     ``characters``, each character of a script without spaces, such as Chinese
     or Thai, is a word.
     """
-    data, at = _text_bytes(texts)
-    row = 0
-    while row < len(at) - 1:
-        end = max(row + 1, int(np.searchsorted(at, at[row] + CHUNK_BYTES, side="right")) - 1)
-        some = data[at[row]:at[end]]
-        some, edges = some if table is None else table[some], None
+    for row, data, at in text_chunks(texts):
+        data, edges = data if table is None else table[data], None
         if characters:
-            some, edges = _characters_apart(some)
-        yield row, *_word_hashes(some, at[row:end + 1] - at[row], edges)
-        row = end
+            data, edges = _characters_apart(data)
+        yield row, *_word_hashes(data, at, edges)
 
 
 def sequences(words: np.ndarray, n: int) -> np.ndarray:
