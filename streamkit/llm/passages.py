@@ -10,7 +10,9 @@ A run of two and two rounds of pairs give symbols of at most 8 words whose
 borders depend on at most 8 words on either side.  Every window of 50 words
 therefore holds borders in its middle whose neighbouring symbols are the same
 wherever the window occurs; the one with the smallest name anchors the window.
-Spark joins documents on shared anchors and verifies them in two steps:
+Every such window also holds the 16 words on either side of its anchor, so
+anchors are shared only where these agree.  Spark joins documents on shared
+anchors and verifies them in two steps:
 
 * the block of all windows an anchor can have, which settles whole repeats with
   one row per anchor;
@@ -58,20 +60,20 @@ def symbol_starts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return starts
 
 
-def anchors(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows' starts, the anchor position of each, and the names of all positions."""
+def anchors(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows' starts and the anchor position of each."""
     counts = np.diff(bounds)
     windows = np.maximum(counts - WINDOW + 1, 0)
     starts = np.arange(windows.sum()) + np.repeat(bounds[:-1] - np.cumsum(windows) + windows, windows)
     names = np.full(len(words), np.iinfo(np.uint64).max)
     if not len(starts):
-        return starts, starts, names
+        return starts, starts
     symbols = symbol_starts(words, bounds)
     ends = np.append(symbols[1:], len(words))
     names[symbols[1:]] = spans(words, symbols[:-1], ends[1:])
     names[symbols[1:]] = mixed(names[symbols[1:]] ^ (ends[1:] - symbols[1:]).astype(np.uint64)) >> np.uint64(1)
     middle = np.lib.stride_tricks.sliding_window_view(names, WINDOW - 2 * MARGIN + 1)
-    return starts, starts + MARGIN + middle[starts + MARGIN].argmin(axis=1), names
+    return starts, starts + MARGIN + middle[starts + MARGIN].argmin(axis=1)
 
 
 def blocks(words: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,14 +97,13 @@ def _given(lists: pa.Array) -> np.ndarray:
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, words, bounds in hashed_texts(batch.column("text")):
-            _, chosen, names = anchors(words, bounds)
-            at = np.unique(chosen)
+            at = np.unique(anchors(words, bounds)[1])
             row = np.searchsorted(bounds, at, side="right") - 1
             block = blocks(words, bounds, at)[2]
             once = np.unique(_row_keys(row, block), return_index=True)[1]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").slice(first, len(bounds) - 1).take(pa.array(row[once])),
-                "anchor": pa.array(names[at[once]].view(np.int64)), "block": pa.array(block[once].view(np.int64))})
+                "anchor": pa.array(spans(words, at[once] - MARGIN, at[once] + MARGIN).view(np.int64)), "block": pa.array(block[once].view(np.int64))})
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +111,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, words, bounds in hashed_texts(batch.column("text")):
             wanted = _given(pa.concat_arrays([batch.column("open").slice(first, len(bounds) - 1)]))
-            starts, chosen, _ = anchors(words, bounds)
+            starts, chosen = anchors(words, bounds)
             row = np.searchsorted(bounds, chosen, side="right") - 1
             kept = np.isin(_row_keys(row, blocks(words, bounds, chosen)[2]), wanted)
             yield pa.record_batch({
@@ -126,7 +127,7 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed = np.zeros(len(words) + 1, np.int64)
             listed = _given(pa.concat_arrays([part.column("parts")]))
             if len(listed):
-                starts, chosen, _ = anchors(words, bounds)
+                starts, chosen = anchors(words, bounds)
                 row = np.searchsorted(bounds, chosen, side="right") - 1
                 start, end, block = blocks(words, bounds, chosen)
                 hit = np.isin(_row_keys(row, block), listed)
