@@ -8,20 +8,22 @@ size, so boilerplate rarely enters a prefix.
 
 Equal sets are one node.  Nodes with the same size and prefix form a group,
 and only group leaders enter the inverted lists.  Links are found in two
-passes, neither of which pairs up a list's members with each other:
+passes:
 
-1. every member of a list is compared with the list's leader, and every
+1. every member of a list is compared with the list's head, and every
    node with its group's leader, which joins most copies of a text;
-2. in lists that still hold several components, these are compared as wholes,
-   and the members only of those that may hold similar sets.
+2. in lists that still hold several components, the members are compared in
+   blocks, by small marks of their elements, and only pairs of different
+   components that can be similar leave a block.
 
-Pairs are verified on whole sets, after a cheap bound has ruled out most.  As the pairs left out lie in one component
-already, the components are exact.
+Pairs are verified on whole sets, which are built for these pairs alone.  As the
+pairs left out lie in one component already, the components are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,8 @@ PARTS = 64
 # The largest count a profile can hold; a set with a larger one has this in all parts.
 MOST_COUNTED = np.iinfo(np.int16).max
 UNBOUNDED = 1 << 40
+# Nodes of a long list that are compared with each other at once, and the cells that their marks are spread over.
+BLOCK_NODES, MOST_CELLS = 512, 1 << 13
 # Python workers get whole texts in batches of about this many bytes, however long the texts are.
 BATCH_BYTES = 4 << 20
 
@@ -162,18 +166,29 @@ def _profiles(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _sets(texts: DataFrame, common: np.ndarray, n: int) -> DataFrame:
-    """Whole sets with their sizes and profiles."""
+    """Size, profile and the 16-bit marks of each set; a text's whole set takes four times the room."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, tokens, bounds in ngram_sets(batch.column("text"), common, n):
+                marks = np.repeat(np.arange(len(bounds) - 1) << 16, np.diff(bounds)) | (tokens & np.uint64(0xFFFF)).astype(np.int64)
+                marks = np.unique(marks)
+                edges = np.searchsorted(marks, np.arange(len(bounds)) << 16)
                 yield pa.record_batch({
-                    "node": pa.array(_node(tokens, bounds)), "size": pa.array(np.diff(bounds)),
-                    "profile": _profiles(tokens, bounds), "tokens": _lists(tokens, bounds)})
+                    "node": pa.array(_node(tokens, bounds)), "size": pa.array(np.diff(bounds)), "profile": _profiles(tokens, bounds),
+                    "marks": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array((marks & 0xFFFF).astype(np.uint16).view(np.int16)))})
 
-    found = texts.select("text").mapInArrow(run, "node long, size long, profile array<short>, tokens array<long>")
-    marks = F.array_distinct(F.transform("tokens", lambda t: t.bitwiseAND(F.lit(0xFFFF)) - F.lit(0x8000)).cast("array<short>"))
-    return found.withColumn("marks", marks)
+    return texts.select("text").mapInArrow(run, "node long, size long, profile array<short>, marks array<short>")
+
+
+def _whole_sets(texts: DataFrame, common: np.ndarray, n: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, tokens, bounds in ngram_sets(batch.column("text"), common, n):
+                yield pa.record_batch({"node": pa.array(_node(tokens, bounds)), "size": pa.array(np.diff(bounds)),
+                                       "tokens": _lists(tokens, bounds)})
+
+    return texts.select("text").mapInArrow(run, "node long, size long, tokens array<long>")
 
 
 def _most_shared(x: str, y: str) -> Column:
@@ -193,35 +208,55 @@ def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that can be similar: ``a, b`` and ``bound``, the most their similarity can be.
+def _named(pairs: DataFrame) -> DataFrame:
+    """The nodes that stored pairs name, as a table that is broadcast if it is small."""
+    return small_or_shuffled(stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "named-nodes"))
 
-    Profiles rule out most pairs and 16-bit marks of the tokens nearly all
-    others.  What two sets share shows in their marks, but for tokens of one
-    set that have the same mark, and those are counted in.
-    """
-    sizes = F.col("a_size") + F.col("b_size")
 
-    def possible(both: DataFrame, most: Column) -> DataFrame:
-        return both.withColumn("most", most).where(100 * F.col("most") >= percent * (sizes - F.col("most")))
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ids are listed as ``_doc``."""
+    return docs.join(small_or_shuffled(stored(ids, "compared-documents")), F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
+
+
+@dataclass
+class Corpus:
+    """Everything needed to compare sets: documents, the first document of each node, and the nodes' marks."""
+
+    docs: DataFrame
+    nodes: DataFrame
+    sets: DataFrame
+    common: np.ndarray
+    n: int
+    percent: int
+
+    def likely(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that can be similar: ``a, b`` and ``bound``, the most their similarity can be.
+
+        Profiles rule out most pairs and 16-bit marks of the tokens nearly all
+        others.  What two sets share shows in their marks, but for tokens of one
+        set that have the same mark, and those are counted in.
+        """
+        sizes = F.col("a_size") + F.col("b_size")
 
-    near = _both(pairs, sets, "size", "profile").where(
-        100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-    near = stored(possible(near, _most_shared("a_profile", "b_profile")).select("a", "b"), "near-pairs")
-    doubled = F.least(*(F.col(f"{side}_size") - F.size(f"{side}_marks") for side in "ab"))
-    likely = possible(_both(near, sets, "size", "marks"), F.size(F.array_intersect("a_marks", "b_marks")) + doubled)
-    return stored(likely.select("a", "b", (F.col("most") / (sizes - F.col("most"))).alias("bound")), "likely-pairs")
+        def possible(both: DataFrame, most: Column) -> DataFrame:
+            return both.withColumn("most", most).where(100 * F.col("most") >= self.percent * (sizes - F.col("most")))
 
+        near = stored(possible(_both(pairs, self.sets, "size", "profile"), _most_shared("a_profile", "b_profile"))
+                      .select("a", "b"), "near-pairs")
+        doubled = F.least(*(F.col(f"{side}_size") - F.size(f"{side}_marks") for side in "ab"))
+        marked = self.sets.join(_named(near), "node", "left_semi")
+        likely = possible(_both(near, marked, "size", "marks"), F.size(F.array_intersect("a_marks", "b_marks")) + doubled)
+        return stored(likely.select("a", "b", (F.col("most") / (sizes - F.col("most"))).alias("bound")), "likely-pairs")
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough; only the sets they name are moved."""
-    pairs = stored(pairs.select("a", "b"), "compared-pairs")
-    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "likely-nodes")
-    whole = sets.join(small_or_shuffled(wanted), "node", "left_semi")
-    both = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
-    return stored(
-        _both(pairs, whole, "size", "tokens").withColumn("both", both)
-        .where(100 * F.col("both") >= percent * (F.col("a_size") + F.col("b_size") - F.col("both"))).select("a", "b"), "links")
+    def linked(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` whose whole sets are similar enough; only the sets they name are built and moved."""
+        pairs = stored(pairs.select("a", "b"), "compared-pairs")
+        named = self.nodes.join(_named(pairs), "node", "left_semi").select(F.col("first_doc").alias("_doc")).distinct()
+        whole = _whole_sets(texts_of(self.docs, named), self.common, self.n)
+        both = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
+        return stored(
+            _both(pairs, stored(whole, "whole-sets"), "size", "tokens").withColumn("both", both)
+            .where(100 * F.col("both") >= self.percent * (F.col("a_size") + F.col("b_size") - F.col("both"))).select("a", "b"), "links")
 
 
 def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
@@ -237,29 +272,68 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.greatest(x, y).alias("a"), F.least(x, y).alias("b")]
 
 
-def _across(lists: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that share a list, lie in different components and may be similar.
+def _blocks(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """Nodes that meet in a list, in blocks to compare with each other: ``head, i, j, own, node, root``.
 
-    Components are compared first, by the range of their sizes and the largest
-    counts in their profiles, so a document that shares a passage with a
-    thousand copies is compared with them once.
+    Lists are told apart by their heads.  Lists whose nodes all lie in one
+    component are done.  The nodes of a long list are dealt over blocks, and
+    each two blocks are a task of their own.
     """
-    whole = stored(
-        placed.join(sets.select("node", "profile"), "node").groupBy("root").agg(
-            F.min("size").alias("least"), F.max("size").alias("most"),
-            F.array(*(F.max(F.col("profile")[i]) for i in range(PARTS))).alias("profile")), "component-profiles")
-    entries = lists.select("token", "leader").join(placed.select("leader", "root"), "leader").select("token", "root").union(
-        placed.where("members > 1").select("prefix_hash", "root")).distinct()
-    entries = entries.join(whole.drop("profile"), "root")
-    x, y = (entries.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("root", "least", "most"))) for side in "xy")
-    near = (F.col("x_root") < F.col("y_root")) & (100 * F.col("x_most") >= percent * F.col("y_least")) & (
-        100 * F.col("y_most") >= percent * F.col("x_least"))
-    pairs = x.join(y, "token").where(near).select(F.col("x_root").alias("a"), F.col("y_root").alias("b")).distinct()
-    likely = _both(pairs, whole.withColumnRenamed("root", "node"), "least", "profile").where(
-        100 * _most_shared("a_profile", "b_profile") >= percent * F.greatest("a_least", "b_least")).select("a", "b")
-    for side in "ab":
-        likely = likely.join(placed.select(F.col("root").alias(side), F.col("node").alias(f"{side}_node")), side)
-    return likely.select(*_pair("a_node", "b_node"))
+    roots = stored(components(links), "components")
+    placed = stored(lists.select("head", "node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    several = placed.groupBy("head").agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.count(F.lit(1)).alias("_n"))
+    several = several.where("_low < _high").select("head", F.ceil(F.col("_n") / BLOCK_NODES).cast("int").alias("_blocks"))
+    dealt = placed.join(several, "head").withColumn("own", F.pmod(F.xxhash64("node"), "_blocks").cast("int"))
+    return dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+        "head", F.least("own", "_other").alias("i"), F.greatest("own", "_other").alias("j"), "own", "node", "root")
+
+
+def similar_marks(marks: list[np.ndarray], size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each two sets can be similar, judged by the cells that their marks fall into.
+
+    What two sets share falls into cells that both occupy, one element in each,
+    and for the rest neither set can share more elements than it has beyond one for each cell.
+    """
+    cells = min(1 << (4 * max(map(len, marks))).bit_length(), MOST_CELLS)
+    filled = np.zeros((len(marks), cells), np.float32)
+    for i, own in enumerate(marks):
+        filled[i, own.view(np.uint16) & (cells - 1)] = 1
+    beyond = size - filled.sum(axis=1)
+    most = filled @ filled.T + np.minimum(beyond, beyond[:, None])
+    return 100 * most >= percent * (size + size[:, None] - most)
+
+
+def _across(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes ``a, b`` that meet in a list, lie in different components and can be similar."""
+
+    def compare(rows: list[tuple]) -> pa.RecordBatch:
+        (_, i, j), marks = rows[0][0], [r[-1] for r in rows]
+        own, node, root, size = np.array([r[1:-1] for r in rows], np.int64).T
+        pairs = (root != root[:, None]) & (node > node[:, None])
+        if i != j:
+            pairs &= own != own[:, None]
+        if pairs.any():
+            pairs &= similar_marks(marks, size, percent)
+        less, more = np.nonzero(pairs)
+        return pa.record_batch({"a": pa.array(node[more]), "b": pa.array(node[less])})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            marks = batch.column("marks")
+            each = np.split(marks.flatten().to_numpy(), np.cumsum(marks.value_lengths().to_numpy())[:-1])
+            block, told = (zip(*(batch.column(c).to_pylist() for c in names), strict=True) for names in (keys, ("own", "node", "root", "size")))
+            for row in ((b, *t, m) for b, t, m in zip(block, told, each, strict=True)):
+                if held and row[0] != held[0][0]:
+                    yield compare(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield compare(held)
+
+    keys = ("head", "i", "j")
+    return blocks.join(sets.select("node", "size", "marks"), "node").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -294,26 +368,21 @@ def _placed_texts(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     involved = lists.select("leader").union(grouped.where("members > 1").select("leader")).distinct()
     members = stored(grouped.join(involved, "leader", "left_semi"), "compared-nodes")
-    compared = stored(members.select(F.col("first_doc").alias("_doc")).distinct(), "compared-documents")
-    texts = docs.join(small_or_shuffled(compared),
-                      F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
-    sets = stored(_sets(texts, common, n), "ngram-sets")
+    sets = stored(_sets(texts_of(docs, members.select(F.col("first_doc").alias("_doc")).distinct()), common, n), "ngram-sets")
+    corpus = Corpus(docs, members, sets, common, n, percent)
 
-    to_heads = lists.where("leader <> head").select(*_pair("leader", "head")).union(
+    pairs = lists.where("leader <> head").select(*_pair("leader", "head")).union(
         members.where("node <> leader").select(*_pair("node", "leader"))).distinct()
-    to_heads = stored(to_heads, "pairs")
-    links = _linked(_likely(to_heads, sets, percent), sets, percent)
-
-    roots = stored(components(links), "components")
-    placed = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-                    .select("node", "size", "leader", "prefix_hash", "members", "root"), "placed")
-    across = _across(lists, placed, sets, percent).join(to_heads, ["a", "b"], "left_anti")
-    likely = _likely(across, sets, percent)
+    links = corpus.linked(corpus.likely(pairs))
+    # Nodes of one group are in the lists of their leader, and the group is a list itself.
+    met = lists.select("head", "leader").distinct().join(members.select("leader", "node"), "leader").select("head", "node").union(
+        members.where("members > 1").select("leader", "node"))
+    likely = corpus.likely(stored(_across(_blocks(met, links), sets, percent), "pairs-across"))
     # One link joins two components, so the likeliest pair of each two goes first and spares the others.
     best = _apart(likely, links).groupBy(F.least("a_root", "b_root"), F.greatest("a_root", "b_root")).agg(
         F.max_by(F.struct("a", "b"), F.struct("bound", "a", "b")).alias("pair")).select("pair.*")
-    links = links.union(_linked(best, sets, percent))
-    links = links.union(_linked(_apart(likely, links), sets, percent))
+    links = links.union(corpus.linked(best))
+    links = links.union(corpus.linked(_apart(likely, links)))
 
     roots = stored(components(links), "components").withColumnRenamed("root", "_root")
     found = documents.select("doc_id", "text_hash", "size", "node").join(roots, "node", "left")
