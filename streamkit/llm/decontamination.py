@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.llm.hashing import PLAIN, hashed_texts, mixed, sequences
-from streamkit.llm.sized import small_or_shuffled
+from streamkit.llm.sized import without_rows
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
@@ -167,19 +167,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIM
     are reported once each, and rows that repeat an id are searched by their own
     texts.
     """
-    schema = "doc_id long, item_id long, similarity double, end_word long"
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    best = F.max_by(F.struct("similarity", "end_word"), F.struct("similarity", "end_word")).alias("best")
+    return _found(docs, benchmark, least).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+
+
+def _found(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
+    """Every alignment found, with the ``text_hash`` of its document."""
+    schema = "doc_id long, text_hash long, item_id long, similarity double, end_word long"
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     found = []
     for block in read_items(benchmark):
         def search(batches: Iterator[pa.RecordBatch], items: Items = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = batch.column("doc_id").to_pylist()
+                ids = list(zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist(), strict=True))
                 for first, words, bounds in hashed_texts(batch.column("text"), PLAIN, characters=True):
                     for pairs in _candidates(words, bounds, items):
                         pairs, rows = pairs[_most_similar(pairs, words, items) >= least], []
                         for part in (pairs[i:i + TOGETHER] for i in range(0, len(pairs), TOGETHER)):
                             share, end = align([items.words[i] for i in part[:, 1]], [words[a:b] for a, b in part[:, 2:]])
-                            rows += [(ids[first + r], items.ids[i], float(s), int(a + e - bounds[r]))
+                            rows += [(*ids[first + r], items.ids[i], float(s), int(a + e - bounds[r]))
                                      for (r, i, a, _), s, e in zip(part, share, end, strict=True) if s >= least]
                         if rows:
                             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=RESULT)
@@ -190,17 +196,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIM
     union = found[0]
     for more in found[1:]:
         union = union.union(more)
-    best = F.max_by(F.struct("similarity", "end_word"), F.struct("similarity", "end_word")).alias("best")
-    return union.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return union
 
 
-RESULT = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("end_word", pa.int64())])
+RESULT = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("end_word", pa.int64())])
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all columns."""
-    dropped = stored(contaminated(docs, benchmark).select(F.col("doc_id").alias("_dropped")).distinct(), "contaminated")
-    return docs.join(small_or_shuffled(dropped), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    dropped = _found(docs, benchmark, LEAST_SIMILARITY).select("doc_id", "text_hash").distinct()
+    return without_rows(docs, stored(dropped, "contaminated"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

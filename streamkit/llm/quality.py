@@ -20,6 +20,7 @@ CLASSES = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": b"0123456789", "stop": b".,;:?'\"()-", "break": b"\n\r",
     "symbol": b"#$%&*+/<=>@[\\]^_`{|}~!", "space": b" \t\v\f", "other": bytes(range(128, 256)),
 }
+FEATURES = len(CLASSES) + 5
 KIND = np.zeros(256, np.uint8)
 for number, members in enumerate(CLASSES.values(), 1):
     KIND[list(members)] = number
@@ -40,11 +41,14 @@ def features(texts: pa.Array) -> np.ndarray:
             rows.append((
                 *kinds, np.log1p(end - start), len(data) / n, (same[max(end - 1, start)] - same[start]) / n,
                 len(np.unique(words[start:end])) / n, len(np.unique(phrases)) / max(len(phrases), 1)))
-    return np.array(rows, np.float64).reshape(len(rows), len(CLASSES) + 5)
+    return np.array(rows, np.float64).reshape(-1, FEATURES)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> gam.Additive:
-    """Learn ``labels.quality`` from a bounded sample of labelled documents that are not held out."""
+    """Learn ``labels.quality`` from a bounded sample of labelled documents that are not held out.
+
+    Without such documents, every text scores one half.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +56,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
             yield pa.record_batch({"label": batch.column("label"), "x": pa.array(list(x), pa.list_(pa.float64()))})
 
     rows = learning_rows(docs, labels, "quality", most_labelled).mapInArrow(measure, "label int, x array<double>").toPandas()
-    x = np.array(rows["x"].tolist(), np.float64).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist(), np.float64).reshape(-1, FEATURES)
     order = np.lexsort((*x.T, rows["label"])) if len(rows) else []
     return gam.fit(x[order], rows["label"].to_numpy(np.float64)[order])
 

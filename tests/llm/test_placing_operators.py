@@ -116,6 +116,15 @@ def test_classifiers_on_held_out_labels(spark):
         assert len(rows) > 100 and sum(p == y for p, y in rows) / len(rows) >= least
 
 
+def test_classifiers_without_labels_or_documents(spark):
+    docs, labels = documents(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for scored in (quality.score_quality(docs, quality.train_quality(docs, labels)),
+                   toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))):
+        assert {r["doc_id"]: r["score"] for r in scored.collect()} == {0: 0.5, 1: 0.5}
+        assert scored.where("false").count() == 0
+    assert quality.good_documents(docs, labels).count() == 2 and quality.good_documents(docs.limit(0), labels).count() == 0
+
+
 def test_features_of_odd_texts():
     found = quality.features(pa.array([None, "", " ", "a", "word " * 50_000], pa.string()))
     assert np.isfinite(found).all() and (found[0] == found[1]).all()

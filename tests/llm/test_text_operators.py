@@ -120,6 +120,14 @@ def test_rows_are_told_apart_by_id_and_text(spark):
             [(1, texts[0]), (4, "other"), (None, "third"), (None, None)])
 
 
+def test_leaked_texts_go_whatever_their_id(spark):
+    # Texts are made up for the test; a clean one shares its id with a leaked one.
+    item = " ".join(f"w{k}" for k in range(30))
+    docs = documents(spark, [f"a {item}", "clean text", f"{item} b", "other", None], [1, 1, None, None, None])
+    kept = decontamination.without_benchmark(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(1, "clean text"), (None, "other"), (None, None)])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
