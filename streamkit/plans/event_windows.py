@@ -256,11 +256,12 @@ def dropped_late_records(spark: SparkSession, base_dir: str, size_ms: int = 3 *
     that watermark.
     """
     w = watermarked_records(spark, base_dir)
-    last_start = F.col("time") - F.pmod(F.col("time"), F.lit(slide_ms))
-    dropped = late_flag(F.col("watermark_ms"), last_start + F.lit(size_ms))
+    last_start = F.try_subtract(F.col("time"), F.pmod(F.col("time"), F.lit(slide_ms)))
+    # A window that ends beyond 64 bits is never over.
+    dropped = late_flag(F.col("watermark_ms"), F.try_add(last_start, F.lit(size_ms)))
     return w.where(dropped).select(
         "partition", "offset", F.col("time").alias("event_time_ms"), "watermark_ms",
-        (F.col("watermark_ms") - F.col("time")).alias("lateness_ms"),
+        F.try_subtract(F.col("watermark_ms"), F.col("time")).alias("lateness_ms"),
     )
 
 DROPPED_LATE_RECORDS_SQL = _WATERMARKED_SQL + """

@@ -9,8 +9,10 @@ from streamkit.functions import json as J
 from streamkit.functions.time import utc_text
 from streamkit.operators import records as R
 from streamkit.operators import routing, stores
+from streamkit.operators.history import versions
 from streamkit.operators.latest import latest
 from streamkit.sources.tables import read_envelope, read_table
+from streamkit.sources.topic import from_start
 
 STUDENT_COLUMNS = ["name", "age", "school", "subject"]
 CHANNEL_HASH = "channel_code"
@@ -48,6 +50,14 @@ def students_to_replace_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return stores.replace_by_key(target, changes, ["name"], F.col("order"))
 
 
+def student_table_catch_up(spark: SparkSession, base_dir: str, group: str = "students-loader", start="group") -> DataFrame:
+    """Go on loading the student table from where its consumer group stopped, or from another start."""
+    env = read_envelope(spark, base_dir, "student_topic")
+    unread = from_start(env, R.STUDENT_TOPIC, start, read_table(spark, base_dir, "offset_commits"), group)
+    changes = replace_changes(R.students(unread, age_blank=0))
+    return stores.replace_by_key(read_table(spark, base_dir, "student_table"), changes, ["name"], F.col("order"))
+
+
 def index_changes(students: DataFrame) -> DataFrame:
     """Changes for the document index: good records with an id, dated by broker time."""
     return students.where(R.good_student(("id",))).select(
@@ -163,6 +173,11 @@ def document_partial_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return stores.upsert_fields(target, changes, "id", STUDENT_COLUMNS, F.col("order"))
 
 
+def student_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each student's name, age and school, with its time of validity."""
+    return versions(partial_changes(_students(spark, base_dir)), "id", ["name", "age", "school"])
+
+
 def jdbc_student_query(spark: SparkSession, base_dir: str, subject: str = "bigdata") -> DataFrame:
     """Parameterised SELECT on the student table, bound to typed student rows."""
     from streamkit.sources.jdbc import query_students

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.functions.json import parse_json, utf8_text
@@ -107,6 +107,40 @@ def from_offsets(
     return _from_starts(envelope, topic, given.unionByName(committed))
 
 
+def start_offsets(envelope: DataFrame, topic: str, start="earliest", commits: DataFrame | None = None,
+                  group: str | None = None) -> tuple[dict[int, int], int | None]:
+    """The first offset to read in each partition, and the one for partitions not seen yet.
+
+    ``start`` is ``earliest``, ``latest``, ``group`` for the group's committed
+    positions, a time, or a mapping from partition to offset, beside which the
+    other partitions start at the group's position.  Partitions whose start is
+    the group's position give nothing when it has none.
+    """
+    recs = of_topic(envelope, topic)
+    if start == "group" or isinstance(start, Mapping):
+        rows = [] if commits is None else group_starts(commits, group, topic).collect()
+        return {r["partition"]: r["_start"] for r in rows} | dict({} if start == "group" else start), None
+    if start == "earliest":
+        return {}, 0
+    after_end = recs.groupBy("partition").agg((F.max("offset") + 1).alias("_start")).collect()
+    starts = {r["partition"]: r["_start"] for r in after_end}
+    if start != "latest":
+        starts |= {r["partition"]: r["_start"] for r in timestamp_starts(envelope, topic, start).collect()}
+    return starts, 0
+
+
+def reached(starts: Mapping[int, int], others: int | None) -> Column:
+    """True for records at or after their partition's start; without any start a partition gives nothing."""
+    given = (F.when(F.col("partition") == p, F.lit(o).cast("long")) for p, o in starts.items())
+    return F.col("offset") >= F.coalesce(*given, F.lit(others).cast("long"))
+
+
+def from_start(envelope: DataFrame, topic: str, start="earliest", commits: DataFrame | None = None,
+               group: str | None = None) -> DataFrame:
+    """Envelopes of a topic from a start as in ``start_offsets``."""
+    return of_topic(envelope, topic).where(reached(*start_offsets(envelope, topic, start, commits, group)))
+
+
 def end_offsets(envelope: DataFrame, topic: str, as_of) -> DataFrame:
     """Per partition, the last offset present at ``as_of`` (broker time)."""
     recs = of_topic(envelope, topic).where(F.col("timestamp") <= F.lit(as_of).cast("timestamp"))

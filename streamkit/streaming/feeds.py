@@ -30,6 +30,9 @@ from streamkit.streaming import changelog, windows
 from streamkit.streaming.jobs import checkpoint_for
 from streamkit.streaming.sources import read_feed_stream, read_topic_stream
 
+# The years 1 to 9999 in epoch milliseconds.
+TIMESTAMP_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
 
 def timed_line_rows(batch: DataFrame) -> DataFrame:
     """Raw timed lines with their feed order."""
@@ -105,11 +108,12 @@ def event_time_counts_live(spark: SparkSession, source: str, group: str, target:
 
     Spark advances the watermark between micro-batches, so which late pairs
     it drops depends on how batches are cut; ``streaming.event_counts`` gives
-    the per-record rule instead.
+    the per-record rule instead.  Times outside the years 1 to 9999 are no
+    timestamps and are left out.
     """
     stream = read_topic_stream(spark, source, group, max_files_per_trigger=max_files_per_trigger)
     s = R.with_student_fields(R.decode_value(R.of_topic(stream, R.STUDENT_TOPIC)))
-    timed = s.where(F.col("is_object") & F.col("time_ok")).select(
+    timed = s.where(F.col("is_object") & F.col("time_ok") & F.col("time").between(*TIMESTAMP_MS)).select(
         F.timestamp_millis("time").alias("event_time"), F.col("time").cast("string").alias("key"))
     counts = (
         timed.withWatermark("event_time", delay)

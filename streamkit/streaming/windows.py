@@ -6,18 +6,19 @@ instead: a (record, window) pair is late when ``window_end - 1`` is at or
 below the largest event time of every earlier record.  It keeps its own
 state per batch id under ``<target>``:
 
-* ``state/max`` - the largest event time seen so far (one row);
+* ``state/max`` - the largest event time seen so far, and the state's turn (one row);
 * ``windows`` - the batch's window counts, partitioned by ``closed``: closed
   windows are emitted, open ones may still receive records.
 
-Batch ``N`` reads the state of the latest earlier batch, computes
+Batch ``N`` reads the state written last, computes
 watermarks for its records (the carried maximum plus the running maximum
 within the batch, see ``operators.windows.prior_max``), adds kept pairs to
 the open windows, and writes them to ``<target>/windows/batch_id=N``, marking
 as closed those that can no longer change (``end - 1 <= max``).  A
 replayed batch whose state is committed writes nothing; one that never
 committed reads the same earlier state and writes the same folders.
-``finish`` emits the still-open windows once the input has ended.
+``finish`` emits the still-open windows once the input has ended.  Several
+streams may write to one target after each other, but not at the same time.
 
 The result equals the batch query when micro-batches follow arrival order,
 as they do for an ordered file feed or a single-partition topic.
@@ -36,12 +37,11 @@ from pyspark.sql.streaming import StreamingQuery
 from streamkit.operators.windows import late_flag, prior_max, sliding_counts
 from streamkit.streaming import changelog
 
-# Stands for the batch after the last one.
-LAST = 2**62
 COUNT_SCHEMA = "window_start_ms bigint, window_end_ms bigint, key string, n bigint"
 COUNT_COLUMNS = ["window_start_ms", "window_end_ms", "key", "n"]
 # Window counts per batch, split by whether the window can still change.
 WINDOW_SCHEMA = COUNT_SCHEMA + ", closed boolean"
+STATE_SCHEMA = "max_ms bigint, turn bigint"
 
 
 def _windows_of(spark: SparkSession, target: str, batch_id: int, closed: bool) -> DataFrame:
@@ -50,20 +50,22 @@ def _windows_of(spark: SparkSession, target: str, batch_id: int, closed: bool) -
     return rows.where(F.col("closed") == F.lit(closed)).select(*COUNT_COLUMNS)
 
 
-def _previous_batch(spark: SparkSession, target: str, batch_id: int):
-    """``(batch id, max time)`` of the latest state written before ``batch_id``, or None."""
-    direct = changelog.batch_folder(target, "state/max", batch_id - 1)
-    if batch_id % changelog.STREAM_BATCHES > 0 and changelog.committed(spark, direct):
-        # Micro-batch ids are consecutive, so the previous batch's state is normally right there.
-        row = spark.read.parquet(direct).first()
-        return batch_id - 1, row["max_ms"]
+def _newest_state(spark: SparkSession, target: str, batch_id: int | None = None):
+    """The state written last, as a row with ``batch_id``, ``max_ms`` and its number ``turn``, or None.
+
+    Whichever stream wrote it, the next batch takes it over, so a new stream
+    on a target goes on with the windows that are open.
+    """
+    if batch_id is not None and batch_id % changelog.STREAM_BATCHES > 0 and changelog.stream_count(spark, target) < 2:
+        # Micro-batch ids are consecutive, so a single stream's previous state is normally right there.
+        direct = changelog.batch_folder(target, "state/max", batch_id - 1)
+        if changelog.committed(spark, direct):
+            return spark.read.schema(STATE_SCHEMA).parquet(direct).withColumn("batch_id", F.lit(batch_id - 1)).first()
     try:
-        seen = spark.read.parquet(os.path.join(target, "state", "max"))
+        seen = spark.read.schema(STATE_SCHEMA + ", batch_id bigint").parquet(os.path.join(target, "state", "max"))
     except AnalysisException:
         return None
-    first = batch_id // changelog.STREAM_BATCHES * changelog.STREAM_BATCHES if batch_id < LAST else 0
-    row = seen.where(F.col("batch_id").between(first, batch_id - 1)).orderBy(F.col("batch_id").desc()).select("batch_id", "max_ms").first()
-    return None if row is None else (row["batch_id"], row["max_ms"])
+    return seen.orderBy(F.desc_nulls_last("turn"), F.desc("batch_id")).first()
 
 
 class WindowCountWriter:
@@ -94,12 +96,12 @@ class WindowCountWriter:
         delivered = batch
         if topic:
             batch = changelog.first_deliveries(batch, self.target, batch_id)
-        prev = _previous_batch(spark, self.target, batch_id)
-        carried = None if prev is None else prev[1]
+        prev = _newest_state(spark, self.target, batch_id)
+        carried = None if prev is None else prev["max_ms"]
         if prev is None:
             open_counts = spark.createDataFrame([], COUNT_SCHEMA)
         else:
-            open_counts = _windows_of(spark, self.target, prev[0], closed=False)
+            open_counts = _windows_of(spark, self.target, prev["batch_id"], closed=False)
         recs = self.records(batch)
         scanned = prior_max(recs, self.order, "time", out="watermark_ms", drop_repeats=True, prepare=self.prepare)
         if "reason" in scanned.columns:
@@ -126,7 +128,8 @@ class WindowCountWriter:
                              partition_by=["closed"])
         if topic:
             changelog.note_deliveries(delivered, self.target, batch_id)
-        changelog.write_once(spark.createDataFrame([(new_max,)], "max_ms bigint"),
+        turn = 0 if prev is None else (prev["turn"] or 0) + 1
+        changelog.write_once(spark.createDataFrame([(new_max, turn)], STATE_SCHEMA),
                              changelog.batch_folder(self.target, "state/max", batch_id))
 
 
@@ -144,7 +147,7 @@ def emitted(spark: SparkSession, target: str) -> DataFrame:
 def finish(spark: SparkSession, target: str) -> DataFrame:
     """All windows once the input has ended: those emitted plus the last open state."""
     done = emitted(spark, target)
-    last = _previous_batch(spark, target, LAST)
+    last = _newest_state(spark, target)
     if last is None:
         return done
-    return done.unionByName(_windows_of(spark, target, last[0], closed=False))
+    return done.unionByName(_windows_of(spark, target, last["batch_id"], closed=False))

@@ -728,3 +728,47 @@ def sliding_subject_counts(base):
 
 def hourly_subject_counts(base):
     return subject_counts(base, 3600 * 1000, 3600 * 1000)
+
+
+def student_table_catch_up(base, group="students-loader"):
+    starts = {p: o for (g, t, p), o in _current_commit(base).items() if g == group and t == STUDENT_TOPIC and o != -1}
+    target = {r["name"]: r for r in rows(base, "student_table")}
+    read = [r for r in students(base, 0, ("name",)) if r["offset"] >= starts.get(r["partition"], 2**63)]
+    for name, r in last_by(read, lambda r: r["name"]).items():
+        target[name] = dict(r, replace_into_time=fmt(r["timestamp"]))
+    return [(n, t["age"], t["school"], t["subject"], t["replace_into_time"]) for n, t in target.items()]
+
+
+def student_profile_history(base):
+    out = {}
+    for r in sorted(students(base, None, ("id",)), key=order):
+        own = out.setdefault(r["id"], [])
+        old = own[-1][0] if own else (None, None, None)
+        new = tuple(r[f] if f in r["doc"] else v for f, v in zip(("name", "age", "school"), old, strict=True))
+        if not own or new != old:
+            own.append((new, r["timestamp"]))
+    return [(i, n, *new, at, own[n][1] if n < len(own) else None) for i, own in out.items() for n, (new, at) in enumerate(own, 1)]
+
+
+def boxoffice_rows_rebuild(base):
+    dated = [dict(r, doc=as_object(r["value"])) for r in topic_records(base, "boxoffice_topic", BOX_TOPIC)]
+    newest = last_by([r for r in dated if r["doc"] is not None and ftext(r["doc"], "queryDate") is not None],
+                     lambda r: ftext(r["doc"], "queryDate"))
+    cells = {(c["row_key"], c["family"], c["qualifier"], c["version"]): bytes(c["value"]) for c in rows(base, "box_cells")}
+    cells = {k: v for k, v in cells.items() if k[1] != "user" or k[0] not in newest or k[3] > ms(newest[k[0]]["timestamp"])}
+    for day, r in newest.items():
+        for f in ("splitTotalBox", "totalBoxInfo", "totalBox", "splitTotalBoxInfo", "totalBoxUnitInfo"):
+            if ftext(r["doc"], f) is not None:
+                cells[day, "user", f, ms(r["timestamp"])] = ftext(r["doc"], f).encode()
+    return [k + (v,) for k, v in cells.items()]
+
+
+def boxoffice_cells_current(base):
+    reach = defaultdict(lambda: -2**63)
+    for d in rows(base, "cell_deletes"):
+        reach[d["row_key"], d["family"]] = max(reach[d["row_key"], d["family"]], d["version"])
+    best = {}
+    for row, family, field, version, value in cell_bulk_put_by_date(base):
+        if family == "user" and re.fullmatch(r"[0-9]{8}|[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}", row) and version > reach[row, family]:
+            best[row, field] = max(best.get((row, field), (-2**63, b"")), (version, value))
+    return [(*k, v, text_of(value)) for k, (v, value) in best.items()]
