@@ -22,6 +22,7 @@ pairs left out lie in one component already, the components are exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,7 +47,7 @@ PARTS = 64
 # The largest count a profile can hold; a set with a larger one has this in all parts.
 MOST_COUNTED = np.iinfo(np.int16).max
 UNBOUNDED = 1 << 40
-# Nodes of a long list that are compared with each other at once, and the cells that their marks are spread over.
+# Nodes of a long list that are compared with each other at once, and the most cells that their marks are spread over.
 BLOCK_NODES, MOST_CELLS = 512, 1 << 13
 # Python workers get whole texts in batches of about this many bytes, however long the texts are.
 BATCH_BYTES = 4 << 20
@@ -95,14 +96,14 @@ def ngram_sets(texts: pa.Array, common: np.ndarray, n: int) -> Iterator[tuple[in
 def ngram_counts(docs: DataFrame, n: int = WORDS) -> np.ndarray:
     """How often n-grams occur over all documents, in ``COUNTERS`` shared counters.
 
-    Each task sends one table of counters and each block is summed as a
+    Each task sends one compressed table of counters and each block is summed as a
     stream, so neither tasks nor the driver hold more than the fixed table.
     """
     size = COUNTERS // BLOCKS
 
     def blocks(of: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch({"block": pa.array(list(of), pa.int32()),
-                                "counts": pa.array([c.astype(np.int64).tobytes() for c in of.values()], pa.binary())})
+                                "counts": pa.array([zlib.compress(c.tobytes(), 1) for c in of.values()], pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
@@ -115,14 +116,14 @@ def ngram_counts(docs: DataFrame, n: int = WORDS) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-                total[block] = total.get(block, 0) + np.frombuffer(counts.as_py(), np.int64)
+                total[block] = total.get(block, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
         yield blocks(total)
 
     schema = "block int, counts binary"
     summed = docs.select("text").mapInArrow(count, schema).repartition(BLOCKS, "block").mapInArrow(add, schema)
     table = np.zeros(COUNTERS, np.int64)
     for row in summed.collect():
-        table[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(row["counts"], np.int64)
+        table[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
     return table
 
 
@@ -166,7 +167,7 @@ def _profiles(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _sets(texts: DataFrame, common: np.ndarray, n: int) -> DataFrame:
-    """Size, profile and the 16-bit marks of each set; a text's whole set takes four times the room."""
+    """Size, profile, 16-bit marks and cells of each set; a text's whole set takes four times the room of its marks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,11 +175,13 @@ def _sets(texts: DataFrame, common: np.ndarray, n: int) -> DataFrame:
                 marks = np.repeat(np.arange(len(bounds) - 1) << 16, np.diff(bounds)) | (tokens & np.uint64(0xFFFF)).astype(np.int64)
                 marks = np.unique(marks)
                 edges = np.searchsorted(marks, np.arange(len(bounds)) << 16)
+                marks = (marks & 0xFFFF).astype(np.uint16)
                 yield pa.record_batch({
                     "node": pa.array(_node(tokens, bounds)), "size": pa.array(np.diff(bounds)), "profile": _profiles(tokens, bounds),
-                    "marks": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array((marks & 0xFFFF).astype(np.uint16).view(np.int16)))})
+                    "marks": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(marks.view(np.int16))),
+                    "cells": pa.array([cells(marks[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
 
-    return texts.select("text").mapInArrow(run, "node long, size long, profile array<short>, marks array<short>")
+    return texts.select("text").mapInArrow(run, "node long, size long, profile array<short>, marks array<short>, cells binary")
 
 
 def _whole_sets(texts: DataFrame, common: np.ndarray, n: int) -> DataFrame:
@@ -288,16 +291,23 @@ def _blocks(lists: DataFrame, links: DataFrame) -> DataFrame:
         "head", F.least("own", "_other").alias("i"), F.greatest("own", "_other").alias("j"), "own", "node", "root")
 
 
-def similar_marks(marks: list[np.ndarray], size: np.ndarray, percent: int) -> np.ndarray:
-    """Whether each two sets can be similar, judged by the cells that their marks fall into.
+def cells(marks: np.ndarray) -> bytes:
+    """A bitmap of the cells that marks fall into, at least four times as many cells as marks up to ``MOST_CELLS``."""
+    n = min(max(1 << (4 * len(marks)).bit_length(), 8), MOST_CELLS)
+    filled = np.zeros(n, bool)
+    filled[marks & (n - 1)] = True
+    return np.packbits(filled).tobytes()
 
-    What two sets share falls into cells that both occupy, one element in each,
-    and for the rest neither set can share more elements than it has beyond one for each cell.
+
+def similar_cells(bitmaps: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each two sets can be similar, judged by the cells that both occupy.
+
+    What two sets share falls into these cells, one element in each, and for
+    the rest neither set can share more elements than it has beyond one for each cell.
+    Larger bitmaps are folded to the size of the smallest.
     """
-    cells = min(1 << (4 * max(map(len, marks))).bit_length(), MOST_CELLS)
-    filled = np.zeros((len(marks), cells), np.float32)
-    for i, own in enumerate(marks):
-        filled[i, own.view(np.uint16) & (cells - 1)] = 1
+    n = 8 * min(map(len, bitmaps))
+    filled = np.array([np.unpackbits(np.frombuffer(b, np.uint8)).reshape(-1, n).any(axis=0) for b in bitmaps], np.float32)
     beyond = size - filled.sum(axis=1)
     most = filled @ filled.T + np.minimum(beyond, beyond[:, None])
     return 100 * most >= percent * (size + size[:, None] - most)
@@ -307,23 +317,21 @@ def _across(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes ``a, b`` that meet in a list, lie in different components and can be similar."""
 
     def compare(rows: list[tuple]) -> pa.RecordBatch:
-        (_, i, j), marks = rows[0][0], [r[-1] for r in rows]
+        _, i, j = rows[0][0]
         own, node, root, size = np.array([r[1:-1] for r in rows], np.int64).T
         pairs = (root != root[:, None]) & (node > node[:, None])
         if i != j:
             pairs &= own != own[:, None]
         if pairs.any():
-            pairs &= similar_marks(marks, size, percent)
+            pairs &= similar_cells([r[-1] for r in rows], size, percent)
         less, more = np.nonzero(pairs)
         return pa.record_batch({"a": pa.array(node[more]), "b": pa.array(node[less])})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         for batch in batches:
-            marks = batch.column("marks")
-            each = np.split(marks.flatten().to_numpy(), np.cumsum(marks.value_lengths().to_numpy())[:-1])
-            block, told = (zip(*(batch.column(c).to_pylist() for c in names), strict=True) for names in (keys, ("own", "node", "root", "size")))
-            for row in ((b, *t, m) for b, t, m in zip(block, told, each, strict=True)):
+            columns = (batch.column(name).to_pylist() for name in ("own", "node", "root", "size", "cells"))
+            for row in zip(zip(*(batch.column(name).to_pylist() for name in keys), strict=True), *columns, strict=True):
                 if held and row[0] != held[0][0]:
                     yield compare(held)
                     held = []
@@ -332,7 +340,7 @@ def _across(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield compare(held)
 
     keys = ("head", "i", "j")
-    return blocks.join(sets.select("node", "size", "marks"), "node").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+    return blocks.join(sets.select("node", "size", "cells"), "node").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
         run, "a long, b long").distinct()
 
 
@@ -356,9 +364,9 @@ def _placed_texts(docs: DataFrame, n: int, percent: int) -> DataFrame:
     groups = nodes.groupBy("size", "prefix_hash").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("members"))
     grouped = stored(nodes.join(groups, ["size", "prefix_hash"]), "ngram-groups")
 
-    leaders = grouped.where("node = leader").select(F.col("node").alias("_node"), "first_doc")
+    leaders = stored(grouped.where("node = leader").select(F.col("node").alias("_node"), "first_doc"), "leaders")
     entries = documents.join(
-        leaders, (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("first_doc"))
+        small_or_shuffled(leaders, leaders.select("_node").union(leaders.select("first_doc"))), (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("first_doc"))
     ).select(F.explode("prefix").alias("token"), F.col("node").alias("leader"))
     of_token = Window.partitionBy("token")
     lists = stored(
