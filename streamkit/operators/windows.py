@@ -185,3 +185,18 @@ def prior_max(
 def late_flag(watermark: Column, window_end: Column) -> Column:
     """A (record, window) pair is late when ``end - 1 <= watermark``."""
     return F.coalesce(window_end - F.lit(1) <= watermark, F.lit(False))
+
+
+def dropped_records(marked: DataFrame, ident: Sequence[str], size_ms: int, slide_ms: int) -> DataFrame:
+    """Records (``time``, ``watermark_ms``) that are late for every one of their windows.
+
+    Even the last window of such a record ends at or before the watermark it
+    meets.  ``lateness_ms`` is how far its event time trails that watermark.
+    """
+    last_start = F.try_subtract(F.col("time"), F.pmod(F.col("time"), F.lit(slide_ms)))
+    # A window that ends beyond 64 bits is never over.
+    dropped = late_flag(F.col("watermark_ms"), F.try_add(last_start, F.lit(size_ms)))
+    return marked.where(dropped).select(
+        *ident, F.col("time").alias("event_time_ms"), "watermark_ms",
+        F.try_subtract(F.col("watermark_ms"), F.col("time")).alias("lateness_ms"),
+    )

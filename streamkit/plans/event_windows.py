@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamkit.functions.text import split_space
 from streamkit.functions.time import window_starts
 from streamkit.operators import records as R
-from streamkit.operators.windows import late_flag, prior_max, sliding_counts
+from streamkit.operators.windows import dropped_records, late_flag, prior_max, sliding_counts
 from streamkit.sources.tables import read_envelope, read_feed
 
 SECOND = 1000
@@ -249,22 +249,26 @@ FROM pairs WHERE s + 2000 - 1 <= wm
 
 def dropped_late_records(spark: SparkSession, base_dir: str, size_ms: int = 3 * SECOND,
                          slide_ms: int = SECOND) -> DataFrame:
-    """The side table of student records a zero-delay watermark drops from every window.
+    """The side table of student records a zero-delay watermark drops from every window."""
+    return dropped_records(watermarked_records(spark, base_dir), ["partition", "offset"], size_ms, slide_ms)
 
-    A record is dropped when even its last window ends at or before the
-    watermark it meets.  ``lateness_ms`` is how far its event time trails
-    that watermark.
-    """
-    w = watermarked_records(spark, base_dir)
-    last_start = F.try_subtract(F.col("time"), F.pmod(F.col("time"), F.lit(slide_ms)))
-    # A window that ends beyond 64 bits is never over.
-    dropped = late_flag(F.col("watermark_ms"), F.try_add(last_start, F.lit(size_ms)))
-    return w.where(dropped).select(
-        "partition", "offset", F.col("time").alias("event_time_ms"), "watermark_ms",
-        F.try_subtract(F.col("watermark_ms"), F.col("time")).alias("lateness_ms"),
-    )
 
 DROPPED_LATE_RECORDS_SQL = _WATERMARKED_SQL + """
 SELECT "partition", "offset", t AS event_time_ms, wm AS watermark_ms, wm - t AS lateness_ms
 FROM marked WHERE t - (((t % 1000) + 1000) % 1000) + 3000 - 1 <= wm
 """
+
+# Batches are the hours of broker time; a batch is judged by the largest time up to the last but one before it.
+HOURLY_BATCH_COUNTS_SQL = _TIMED_RECORDS_SQL + """,
+hours AS (SELECT DISTINCT date_trunc('hour', "timestamp") AS h FROM student_topic
+          WHERE topic = 'campus.student.events'),
+batches AS (SELECT h, row_number() OVER (ORDER BY h) AS i FROM hours),
+events AS (SELECT i, t FROM good JOIN batches ON date_trunc('hour', "timestamp") = h
+           WHERE t BETWEEN 0 AND 253402300799999),
+tops AS (SELECT i, max(t) AS top FROM batches LEFT JOIN events USING (i) GROUP BY i),
+passed AS (SELECT i, max(top) OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS wm FROM tops),
+pairs AS (SELECT i, t, t - t % 1000 - k * 1000 AS s FROM events, (SELECT unnest([0, 1, 2]) AS k))
+SELECT s AS window_start_ms, s + 3000 AS window_end_ms, CAST(t AS VARCHAR) AS "key", count(*) AS n
+FROM pairs JOIN passed USING (i)
+WHERE (wm IS NULL OR s + 3000 > wm) AND s + 3000 <= (SELECT max(t) FROM events) GROUP BY s, t
+"""

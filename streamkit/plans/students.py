@@ -15,6 +15,7 @@ from streamkit.sources.tables import read_envelope, read_table
 from streamkit.sources.topic import from_start
 
 STUDENT_COLUMNS = ["name", "age", "school", "subject"]
+UPDATED_COLUMNS = ["age", "school", "subject"]
 CHANNEL_HASH = "channel_code"
 # Tags of the routing job: the exact name LiMing is a young pupil and a
 # primary-school pupil; every other name is a university student.
@@ -148,12 +149,16 @@ def jdbc_insert_students(spark: SparkSession, base_dir: str) -> DataFrame:
     return jdbc_insert_rows(_students(spark, base_dir, age_blank=0))
 
 
+def update_changes(students: DataFrame) -> DataFrame:
+    """Updates of the relational table: the fields that good, named records set."""
+    return students.where(R.good_student(("name",))).select("name", *UPDATED_COLUMNS, R.arrival_order().alias("order"))
+
+
 def update_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """UPDATE age, school, subject of existing rows from the newest record per name."""
-    s = _students(spark, base_dir, age_blank=0).where(R.good_student(("name",)))
-    changes = s.select("name", "age", "school", "subject", R.arrival_order().alias("order"))
+    changes = update_changes(_students(spark, base_dir, age_blank=0))
     target = read_table(spark, base_dir, "student_table")
-    return stores.update_by_key(target, changes, ["name"], ["age", "school", "subject"], F.col("order"))
+    return stores.update_by_key(target, changes, ["name"], UPDATED_COLUMNS, F.col("order"))
 
 
 def partial_changes(students: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ state per batch id under ``<target>``:
 
 * ``state/max`` - the largest event time seen so far, and the state's turn (one row);
 * ``windows`` - the batch's window counts, partitioned by ``closed``: closed
-  windows are emitted, open ones may still receive records.
+  windows are emitted, open ones may still receive records;
+* ``late`` - the side table of records that were late for all their windows.
 
 Batch ``N`` reads the state written last, computes
 watermarks for its records (the carried maximum plus the running maximum
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamkit.operators.windows import late_flag, prior_max, sliding_counts
+from streamkit.operators.windows import dropped_records, late_flag, prior_max, sliding_counts
 from streamkit.streaming import changelog
 
 COUNT_SCHEMA = "window_start_ms bigint, window_end_ms bigint, key string, n bigint"
@@ -114,6 +115,9 @@ class WindowCountWriter:
             marked = scanned
         if carried is not None:
             marked = marked.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(carried)))
+        ident = [name for name in self.order if not name.startswith("_")]
+        changelog.write_once(dropped_records(marked, ident, self.size_ms, self.slide_ms),
+                             changelog.batch_folder(self.target, "late", batch_id))
         kept = ~late_flag(F.col("watermark_ms"), F.col("window_end_ms"))
         fresh = sliding_counts(marked.select("key", "time", "watermark_ms"), F.col("time"), ["key"],
                                self.size_ms, self.slide_ms, kept)
@@ -144,6 +148,11 @@ def emitted(spark: SparkSession, target: str) -> DataFrame:
     return rows.where(F.col("closed")).select(*COUNT_COLUMNS)
 
 
+def late_records(spark: SparkSession, target: str) -> DataFrame:
+    """The side table: every record that was late for all its windows, with the watermark it met."""
+    return spark.read.parquet(os.path.join(target, "late")).drop("batch_id")
+
+
 def finish(spark: SparkSession, target: str) -> DataFrame:
     """All windows once the input has ended: those emitted plus the last open state."""
     done = emitted(spark, target)

@@ -40,10 +40,10 @@ CASES = {
 }
 
 
-def run_sql(base, sql):
+def run_sql(base, sql, tables=TABLES):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con.sql(sql).fetchall()
 
