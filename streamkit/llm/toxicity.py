@@ -1,12 +1,13 @@
 """A toxicity classifier that compares compression lengths.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary
-text.  A window that holds toxic wording compresses better with the toxic
-dictionary.  The toxic dictionary consists of the segments that are common in
-toxic texts and rare in the others, and the ordinary one of the longest parts
-of those segments that ordinary text uses as well, so ordinary windows compress
-to about the same length with both.  Thresholds on the bytes saved in the best window and in
-the whole text are calibrated on labelled documents.
+Words are first coded so that only their beginnings can match.  Two zstandard
+dictionaries are trained, one on toxic and one on ordinary text.  A window that
+holds toxic wording compresses better with the toxic dictionary.  It consists
+of the segments that are common in toxic texts and rare in the others; the
+ordinary one holds the longest parts of those segments that ordinary text uses
+as well, so ordinary windows compress to about the same length with both.
+Thresholds on the bytes saved in the best window and in the whole text are
+calibrated on labelled documents.
 """
 
 from __future__ import annotations
@@ -40,9 +41,22 @@ OVERLAP = 16
 MARK = bytes(range(1, 9))
 
 
-def plain(text: str | None) -> bytes:
-    """Lower-case text with single spaces, also at both ends."""
-    return f" {' '.join((text or '').lower().split())} ".encode("utf-8", "replace")
+def coded(text: str | None) -> bytes:
+    """Lower-case text with single spaces, also at both ends, each byte replaced by a hash of its word up to there.
+
+    Equal beginnings of words stay equal.  A syllable inside a word matches
+    none in other words, so common syllables do not hide telling words.
+    """
+    data = np.frombuffer(f" {' '.join((text or '').lower().split())} ".encode("utf-8", "replace"), np.uint8)
+    at, space = np.arange(len(data)), data == ord(" ")
+    start = np.maximum.accumulate(np.where(space, at, 0))
+    terms = mixed(data.astype(np.uint64) << np.uint64(32) | (at - start).astype(np.uint64))
+    terms[space] = 0
+    sums = np.cumsum(terms, dtype=np.uint64)
+    # Codes lie above the space and the bytes of the mark.
+    codes = (mixed(sums - sums[start]) % np.uint64(223) + np.uint64(33)).astype(np.uint8)
+    codes[space] = ord(" ")
+    return codes.tobytes()
 
 
 def _grams(data: bytes, size: int) -> np.ndarray:
@@ -145,7 +159,7 @@ class Savings:
 
     def of(self, text: str | None) -> tuple[float, float, float]:
         """The most bytes saved in a window, and the bytes saved in all, as a sum and for each window."""
-        data, best, total, n = plain(text), 0, 0, 0
+        data, best, total, n = coded(text), 0, 0, 0
         for at in range(0, len(data), WINDOW):
             window = MARK + data[at:at + WINDOW + OVERLAP]
             ordinary, toxic = (len(c.compress(window)) for c in self.compressors)
@@ -164,7 +178,7 @@ class Toxicity:
 
 def fit(texts: list[str | None], labels: np.ndarray) -> Toxicity:
     """Train dictionaries and thresholds; thresholds come from texts that their dictionary did not see."""
-    clean = [plain(t) for t in texts]
+    clean = [coded(t) for t in texts]
 
     def trained(rows: np.ndarray) -> tuple[bytes, bytes]:
         toxic, ordinary = ([clean[i] for i in np.flatnonzero(rows & (labels == k))] for k in (1, 0))

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -108,12 +109,23 @@ def test_additive_model_learns_an_interaction():
     assert gam.fit(x[:0], y[:0]).score(x[:2]).tolist() == [0.5, 0.5]
 
 
-def test_classifiers_on_held_out_labels(spark):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    labels = spark.read.parquet(f"{base}/labels.parquet")
-    for scores, label, least in ((quality.quality_scores, "quality", 0.95), (toxicity.toxicity_scores, "toxic", 0.9)):
-        rows = scores(spark, base).join(labels, "doc_id").where("held_out").select("predicted", label).collect()
-        assert len(rows) > 100 and sum(p == y for p, y in rows) / len(rows) >= least
+@pytest.mark.parametrize("scores,label,size,recall,precision", [
+    (quality.quality_scores, "quality", "sf0.01", 0.95, 0.95),
+    (toxicity.toxicity_scores, "toxic", "sf0.1", 0.8, 0.9),
+])
+def test_classifiers_on_held_out_labels(spark, scores, label, size, recall, precision):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    labels = spark.read.parquet(f"{base}/labels.parquet").where(f"{label} is not null")
+    rows = scores(spark, base).join(labels, "doc_id").where("held_out").select("predicted", label).collect()
+    found = sum(p == y == 1 for p, y in rows)
+    assert len(rows) > 100
+    assert found >= recall * sum(y for _, y in rows) and found >= precision * sum(p for p, _ in rows)
+
+
+def test_coded_words_match_by_their_beginnings_only():
+    one, two, three = (toxicity.coded(text).split() for text in ("Undoing  it", "undone", "redoing"))
+    assert one[0][:4] == two[0][:4] and one[0][2:] != three[0][2:]
+    assert toxicity.coded(None) == toxicity.coded(" \n") == b"  "
 
 
 def test_classifiers_without_labels_or_documents(spark):
