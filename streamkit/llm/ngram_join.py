@@ -304,13 +304,23 @@ def similar_cells(bitmaps: list[bytes], size: np.ndarray, percent: int) -> np.nd
 
     What two sets share falls into these cells, one element in each, and for
     the rest neither set can share more elements than it has beyond one for each cell.
-    Larger bitmaps are folded to the size of the smallest.
+    Of two bitmaps the larger is folded to the size of the smaller, so a short
+    text among long ones does not blur how those compare with each other.
     """
-    n = 8 * min(map(len, bitmaps))
-    filled = np.array([np.unpackbits(np.frombuffer(b, np.uint8)).reshape(-1, n).any(axis=0) for b in bitmaps], np.float32)
-    beyond = size - filled.sum(axis=1)
-    most = filled @ filled.T + np.minimum(beyond, beyond[:, None])
-    return 100 * most >= percent * (size + size[:, None] - most)
+    length = np.array([len(b) for b in bitmaps])
+    possible = np.zeros((len(bitmaps), len(bitmaps)), bool)
+    of_length = {int(n): np.flatnonzero(length == n) for n in np.unique(length)}
+    filled = {n: np.unpackbits(np.frombuffer(b"".join(bitmaps[i] for i in at), np.uint8)).reshape(len(at), -1) for n, at in of_length.items()}
+    for n, few in of_length.items():
+        own = filled[n].astype(np.float32)
+        for m in (m for m in of_length if m >= n):
+            many, other = of_length[m], filled[m].reshape(len(of_length[m]), -1, 8 * n).any(axis=1).astype(np.float32)
+            beyond = np.minimum((size[few] - own.sum(axis=1))[:, None], size[many] - other.sum(axis=1))
+            most = own @ other.T + beyond
+            near = 100 * most >= percent * (size[few][:, None] + size[many] - most)
+            possible[np.ix_(few, many)] = near
+            possible[np.ix_(many, few)] = near.T
+    return possible
 
 
 def _across(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

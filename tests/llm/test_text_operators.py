@@ -135,3 +135,14 @@ def test_empty_tables(spark):
                    decontamination.contaminated(docs, benchmark)):
         assert result.count() == 0
 
+
+
+def test_a_short_text_in_a_block_leaves_long_ones_comparable():
+    rng = np.random.default_rng(5)
+    base = rng.choice(1 << 16, 3000, replace=False)
+    # Nine tenths of the first set, an unrelated set of the same size, and a short one.
+    near = np.concatenate([base[:2850], rng.choice(1 << 16, 150, replace=False)])
+    sets = [np.unique(s) for s in (base, near, rng.choice(1 << 16, 3000, replace=False), base[:6], base[:5])]
+    possible = ngram_join.similar_cells([ngram_join.cells(s) for s in sets], np.array([len(s) for s in sets]), 80)
+    assert possible[0, 1] and possible[1, 0] and possible[3, 4]
+    assert not possible[0, 2] and not possible[0, 3]
