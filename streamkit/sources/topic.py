@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.functions.json import parse_json, utf8_text
-from streamkit.operators.records import of_topic
+from streamkit.operators.records import materialize, of_topic
 from streamkit.operators.topic_audit import current_commits
 
 
@@ -23,35 +23,37 @@ def values(envelope: DataFrame, topic: str | None) -> DataFrame:
     return recs.select("partition", "offset", utf8_text("value").alias("value")).distinct()
 
 
+def json_pairs(envelope: DataFrame, topic: str | None) -> DataFrame:
+    """Each distinct record with its key and value parsed once as JSON trees (VARIANT), readable or not."""
+    records = of_topic(envelope, topic).select("partition", "offset", "key", "value").distinct()
+    return materialize(records, {"key_json": parse_json("key"), "value_json": parse_json("value")})
+
+
+def _unreadable() -> Column:
+    """A key or value that is present but not JSON."""
+    return (F.col("key").isNotNull() & F.col("key_json").isNull()) | (F.col("value").isNotNull() & F.col("value_json").isNull())
+
+
+def readable_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.where(~_unreadable()).select("partition", "offset", "key_json", "value_json")
+
+
+def unreadable_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.where(_unreadable()).select("partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+
+
 def json_key_value(envelope: DataFrame, topic: str | None) -> DataFrame:
     """Key and value parsed as JSON trees (VARIANT), without topic metadata.
 
     A null key or value stays null; a non-null one that is not JSON makes
     the record bad, and bad records are left out (see ``json_key_value_bad``).
     """
-    parsed = _parse_kv(of_topic(envelope, topic).select("partition", "offset", "key", "value").distinct())
-    return parsed.where(~F.col("_bad")).select("partition", "offset", "key_json", "value_json")
+    return readable_pairs(json_pairs(envelope, topic))
 
 
 def json_key_value_bad(envelope: DataFrame, topic: str | None) -> DataFrame:
     """Records whose key or value is present but not JSON, for quarantine."""
-    parsed = _parse_kv(of_topic(envelope, topic).select("partition", "offset", "key", "value").distinct())
-    return parsed.where(F.col("_bad")).select("partition", "offset", utf8_text("key").alias("key"),
-                                              utf8_text("value").alias("value"))
-
-
-def _parse_kv(recs: DataFrame) -> DataFrame:
-    k = parse_json("key")
-    v = parse_json("value")
-    return recs.select(
-        "*",
-        k.alias("key_json"),
-        v.alias("value_json"),
-    ).withColumn(
-        "_bad",
-        (F.col("key").isNotNull() & F.col("key_json").isNull())
-        | (F.col("value").isNotNull() & F.col("value_json").isNull()),
-    )
+    return unreadable_pairs(json_pairs(envelope, topic))
 
 
 def metadata_records(envelope: DataFrame) -> DataFrame:

@@ -68,9 +68,9 @@ def _write(counts: DataFrame, target: str, checkpoint: str, mode: str, available
     if mode == "append":
         w = w.format("parquet").option("path", target)
     else:
-        def snapshot(batch: DataFrame, batch_id: int) -> None:
-            changelog.write_once(batch, changelog.batch_folder(target, "snapshots", batch_id))
-        w = w.foreachBatch(snapshot)
+        def updates(batch: DataFrame, batch_id: int) -> None:
+            changelog.write_once(batch, changelog.batch_folder(target, "updates", batch_id))
+        w = w.foreachBatch(updates)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_ms} milliseconds")
     return w.start()
 
@@ -92,13 +92,16 @@ def arrival_word_counts(spark: SparkSession, source: str, group: str, target: st
 def wall_clock_word_counts(spark: SparkSession, source: str, group: str, target: str, size: str = "2 seconds",
                            slide: str = "1 second", checkpoint_root: str | None = None, available_now: bool = False,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Count words per window of processing time; each batch writes a complete snapshot of the counts."""
+    """Count words per window of processing time; each batch writes the counts it changed.
+
+    Processing time only rises, so windows leave the state once they have passed.
+    """
     lines = read_feed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     tokens = lines.select(F.current_timestamp().alias("processed_at"),
                           F.explode(split_space(F.col("line"))).alias("word"))
-    counts = tokens.groupBy(F.window("processed_at", size, slide), "word").count().select(
+    counts = tokens.withWatermark("processed_at", "0 seconds").groupBy(F.window("processed_at", size, slide), "word").count().select(
         *_window_columns(), "word", F.col("count").alias("n"))
-    return _write(counts, target, checkpoint_for(spark, group, checkpoint_root), "complete", available_now)
+    return _write(counts, target, checkpoint_for(spark, group, checkpoint_root), "update", available_now)
 
 
 def event_time_counts_live(spark: SparkSession, source: str, group: str, target: str, size: str = "3 seconds",
@@ -158,11 +161,11 @@ def merged_records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def window_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Counts written by a window job: the file sink's rows, or the newest complete snapshot."""
-    snapshots = os.path.join(target, "snapshots")
-    if changelog.exists(spark, snapshots):
-        latest_batch = spark.read.parquet(snapshots).agg(F.max("batch_id")).first()[0]
-        return spark.read.parquet(changelog.batch_folder(target, "snapshots", latest_batch))
+    """Counts written by a window job: the file sink's rows, or the newest count of each window and word."""
+    updates = os.path.join(target, "updates")
+    if changelog.exists(spark, updates):
+        # Counts only rise, so the largest is the newest.
+        return spark.read.parquet(updates).groupBy("window_start_ms", "window_end_ms", "word").agg(F.max("n").alias("n"))
     return spark.read.parquet(target)
 
 
@@ -190,11 +193,11 @@ def space_delimited_word_counts(spark: SparkSession, source: str, group: str, ta
     """Cut arriving text files into records at single spaces and count each record per processing-time window.
 
     Newlines stay inside records, as in one character stream; each batch
-    writes a complete snapshot of the counts.
+    writes the counts it changed, and windows that have passed leave the state.
     """
     from streamkit.streaming.sources import read_text_stream
 
     recs = read_text_stream(spark, source, line_sep=" ")
-    counts = recs.groupBy(F.window("arrived_at", size, slide), F.col("line").alias("word")).count().select(
+    counts = recs.withWatermark("arrived_at", "0 seconds").groupBy(F.window("arrived_at", size, slide), F.col("line").alias("word")).count().select(
         *_window_columns(), "word", F.col("count").alias("n"))
-    return _write(counts, target, checkpoint_for(spark, group, checkpoint_root), "complete", available_now)
+    return _write(counts, target, checkpoint_for(spark, group, checkpoint_root), "update", available_now)
