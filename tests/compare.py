@@ -10,6 +10,8 @@ from collections import Counter
 def norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
