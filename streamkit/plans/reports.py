@@ -144,7 +144,8 @@ def retry_topic_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def school_enrolment_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each school's students at the end of every day, with those who joined and left since the day before."""
-    changes = S.partial_changes(R.students(read_envelope(spark, base_dir, "student_topic")))
+    students = R.students(read_envelope(spark, base_dir, "student_topic"))
+    changes = stored(S.partial_changes(students).select("id", "school", "school__sent", "order"), "school-changes")
     day = F.to_date(F.substring(utc_text(F.col("at")), 1, 10))
     # One row per calendar day with records.
     calendar = sorted(r["day"] for r in changes.select(F.col("order.timestamp").alias("at")).select(day.alias("day")).distinct().collect())
