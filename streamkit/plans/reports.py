@@ -64,8 +64,9 @@ def student_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def name_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names that several student ids carry, and how often one id's record overwrites another's in stores keyed by name."""
-    s = R.students(read_envelope(spark, base_dir, "student_topic"))
-    named = s.where(F.col("is_object") & F.col("id").isNotNull() & F.col("name").isNotNull())
+    s = R.with_texts(R.decode_value(R.of_topic(read_envelope(spark, base_dir, "student_topic"), R.STUDENT_TOPIC)), "id", "name")
+    named = stored(s.where(F.col("is_object") & F.col("id").isNotNull() & F.col("name").isNotNull()).select(
+        "partition", "offset", "timestamp", "id", "name"), "named-records")
     per_id = R.one_per_record(named, ["name", "id"]).groupBy("name", "id").agg(F.count(F.lit(1)).alias("_n"))
     shared = per_id.groupBy("name").agg(F.count(F.lit(1)).alias("ids"), F.sum("_n").alias("records")).where("ids > 1")
     # Each version of a name's id after the first is an overwrite.
