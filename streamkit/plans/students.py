@@ -11,6 +11,7 @@ from streamkit.operators import records as R
 from streamkit.operators import routing, stores
 from streamkit.operators.history import versions
 from streamkit.operators.latest import latest
+from streamkit.session import stored
 from streamkit.sources.tables import read_envelope, read_table
 from streamkit.sources.topic import from_start
 
@@ -180,7 +181,7 @@ def document_partial_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def student_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each student's name, age and school, with its time of validity."""
-    return versions(partial_changes(_students(spark, base_dir)), "id", ["name", "age", "school"])
+    return versions(stored(partial_changes(_students(spark, base_dir)), "profile-changes"), "id", ["name", "age", "school"])
 
 
 def jdbc_student_query(spark: SparkSession, base_dir: str, subject: str = "bigdata") -> DataFrame:
