@@ -78,7 +78,11 @@ def name_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 def student_store_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries of the relational table, document index and hash that are missing or differ from the last record sent."""
     env = read_envelope(spark, base_dir, "student_topic")
-    zero, blank = R.students(env, age_blank=0), R.students(env)
+    # Records are parsed once; a blank age is null in the index and 0 in the other stores.
+    age_or_zero, _ = J.integer_field(F.col("doc"), "age", blank_as=0)
+    blank = stored(R.students(env).where(R.good_student()).select(
+        "partition", "offset", "timestamp", "is_object", "age_bad", "id", *S.STUDENT_COLUMNS, age_or_zero.alias("_age")), "good-students")
+    zero = blank.withColumn("age", F.col("_age"))
     hashed = read_table(spark, base_dir, "channel_hash").where(F.col("hash") == S.CHANNEL_HASH)
     stores = {
         "table": (S.replace_changes(zero), read_table(spark, base_dir, "student_table"), "name", S.UPDATED_COLUMNS),
