@@ -130,7 +130,8 @@ def retry_topic_join(spark: SparkSession, base_dir: str) -> DataFrame:
     env = read_envelope(spark, base_dir, "student_topic").where(F.col("topic").isin(R.STUDENT_TOPIC, RETRY_TOPIC))
     s = R.with_student_fields(R.decode_value(env))
     good = s.where(R.good_student(("id",)) & _sent_as_text("id") & F.col("time_ok"))
-    rows = good.select((F.col("topic") == RETRY_TOPIC).alias("_retry"), "partition", "offset", "timestamp", "id", "time", *S.STUDENT_COLUMNS).distinct()
+    rows = stored(good.select(
+        (F.col("topic") == RETRY_TOPIC).alias("_retry"), "partition", "offset", "timestamp", "id", "time", *S.STUDENT_COLUMNS).distinct(), "sent-students")
     main = F.when(~F.col("_retry"), F.struct("partition", "offset", "time", *S.STUDENT_COLUMNS))
     rows = rows.withColumn("_main", main).withColumn("_minute", F.expr(f"time div {MINUTE_MS}"))
     # At equal times main records come first, so a retry finds them.

@@ -8,7 +8,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from streamkit.plans import reports
+from streamkit.operators.history import versions
+from streamkit.plans import reports, students
 from tests import brute as B
 from tests.compare import assert_same
 
@@ -138,3 +139,23 @@ def test_a_pause_of_exactly_the_limit_ends_a_session(spark):
     limit = timedelta(minutes=30) // timedelta(milliseconds=1)
     events = spark.createDataFrame([("a", t, None) for t in (5, limit + 4, 2 * limit + 4)], "id string, time long, subject string")
     assert_same(reports.sessions(events).collect(), [("a", 5, limit + 4, 2, 0), ("a", 2 * limit + 4, 2 * limit + 4, 1, 0)])
+
+
+@pytest.mark.parametrize("module, name", [(students, "student_profile_history"), (reports, "school_enrolment_by_day"), (reports, "name_key_collisions")])
+def test_versions_get_parsed_records(spark, monkeypatch, module, name):
+    """``versions`` reads its changes several times, so they must not hold the JSON parse."""
+    plans = []
+
+    def seen(changes, key, fields):
+        plans.append(changes._jdf.queryExecution().toString())
+        return versions(changes, key, fields)
+    monkeypatch.setattr(module, "versions", seen)
+    getattr(module, name)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    assert len(plans) == 1 and "parse_json" not in plans[0]
+
+
+@pytest.mark.parametrize("name", ["student_store_drift", "retry_topic_join"])
+def test_reports_parse_records_once(spark, name):
+    """The finished report reads parsed records, so no join or aggregate repeats the parse."""
+    report = getattr(reports, name)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    assert "parse_json" not in report._jdf.queryExecution().toString()
