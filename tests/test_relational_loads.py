@@ -1,5 +1,6 @@
 """Relational loads against a stand-in connection, late records and hourly batches."""
 
+import glob
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamkit.plans import event_windows, students
 from streamkit.sources.tables import read_envelope, read_table
-from streamkit.streaming import event_counts, hourly_replay, jobs, windows
+from streamkit.streaming import changelog, event_counts, hourly_replay, jobs, windows
 from tests.compare import assert_same
 from tests.test_oracles import run_sql
 from tests.test_streaming import drop_last_commit, feed, run
@@ -103,6 +104,22 @@ def test_late_records_of_a_resumed_stream(spark, scratch_dir):
     assert_same(windows.late_records(spark, target).collect(), event_windows.dropped_late_records(spark, DATA).collect())
 
 
+def test_a_large_batch_is_parsed_in_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(changelog, "PARSE_BYTES", 1000)
+    source, tasks = os.path.join(scratch_dir, "src"), []
+    spark.range(20_000).selectExpr("0 AS partition", "id AS offset").coalesce(1).write.parquet(source)
+
+    def prepare(batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        return batch
+
+    target = os.path.join(scratch_dir, "out")
+    changelog.ChangeLogWriter(target, lambda batch: batch, prepare=prepare)(spark.read.parquet(source), 0)
+    stored = sum(os.path.getsize(path) for path in glob.glob(os.path.join(source, "part-*")))
+    assert tasks[0] >= stored // 1000 > 8
+    assert changelog.read_log(spark, target).distinct().count() == 20_000
+
+
 def test_hourly_batches_count_as_the_rule_says(spark, scratch_dir):
     # Seven hours, one of them with unusable records only, which still is a batch.
     hour = F.hour("timestamp")
