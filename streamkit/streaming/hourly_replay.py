@@ -20,23 +20,26 @@ from streamkit.sources.tables import read_envelope
 
 # Event times run up to the end of the year 9999.
 LAST_MS = 253_402_300_799_999
-# Input for each partition of the stream's state.
-STATE_BYTES = 32 << 20
+# Stored event times that one task of a batch reads, or keeps as state: some 40,000 records.
+TASK_BYTES = 256 << 10
 
 
-def write_hours(records: DataFrame, folder: str) -> None:
-    """Write ``hour, partition, offset, time`` as one file per hour, each file newer than the hour before it.
+def write_hours(records: DataFrame, folder: str) -> int:
+    """Write the ``time`` of each record as one file per hour, each file newer than the hour before it.
 
     A file stream takes files by their modification time.  A store that does
     not keep the times set here is refused, because batches would be mixed up.
+    Small row groups let several tasks read one hour.  Returns the bytes of the largest hour.
     """
     spark = records.sparkSession
     # Copies share their hour, so removing them needs no further shuffle.
-    records.repartition("hour").distinct().write.partitionBy("hour").parquet(folder)
+    times = records.repartition("hour").distinct().select("hour", "time")
+    times.write.option("parquet.block.size", str(TASK_BYTES)).partitionBy("hour").parquet(folder)
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = root.getFileSystem(spark._jsc.hadoopConfiguration())
     hours = sorted((s.getPath() for s in files.listStatus(root) if s.isDirectory()), key=lambda path: path.getName())
     first = (int(time.time()) - len(hours)) * 1000
+    largest = 0
     for i, hour in enumerate(hours):
         parts = [s.getPath() for s in files.listStatus(hour)]
         if len(parts) != 1:
@@ -44,6 +47,8 @@ def write_hours(records: DataFrame, folder: str) -> None:
         files.setTimes(parts[0], first + i * 1000, -1)
         if files.getFileStatus(parts[0]).getModificationTime() != first + i * 1000:
             raise RuntimeError("the checkpoint folder does not keep modification times")
+        largest = max(largest, files.getFileStatus(parts[0]).getLen())
+    return largest
 
 
 def watermark_counts_by_hour(spark: SparkSession, base_dir: str, size: str = "3 seconds", slide: str = "1 second") -> DataFrame:
@@ -58,16 +63,17 @@ def watermark_counts_by_hour(spark: SparkSession, base_dir: str, size: str = "3
     timed = events.select(utc_text(F.col("timestamp"), "yyyy-MM-dd HH").alias("hour"), "partition", "offset",
                           F.when(usable, F.col("time")).alias("time"))
     root = scratch_path(spark, "hourly")
-    write_hours(timed, f"{root}/hours")
-    # The number of state partitions is fixed when a stream starts, so it follows the input, in a session of its own.
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    size_on_disk = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    largest = write_hours(timed, f"{root}/hours")
+    # The number of state partitions is fixed when a stream starts.  The state holds the last hours only,
+    # so it follows the largest hour, in a session of its own.
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", str(1 + size_on_disk // STATE_BYTES))
-    stream = session.readStream.schema("partition int, offset bigint, time bigint").option("maxFilesPerTrigger", "1").parquet(f"{root}/hours")
+    session.conf.set("spark.sql.shuffle.partitions", str(1 + largest // TASK_BYTES))
+    session.conf.set("spark.sql.files.openCostInBytes", str(TASK_BYTES))
+    stream = session.readStream.schema("time bigint").option("maxFilesPerTrigger", "1").parquet(f"{root}/hours")
     counts = (stream.where(F.col("time").isNotNull()).withColumn("at", F.timestamp_millis("time")).withWatermark("at", "0 seconds")
-              .groupBy(F.window("at", size, slide), F.col("time").cast("string").alias("key")).agg(F.count("*").alias("n")))
-    out = counts.select(F.unix_millis("window.start").alias("window_start_ms"), F.unix_millis("window.end").alias("window_end_ms"), "key", "n")
+              .groupBy(F.window("at", size, slide), "time").agg(F.count("*").alias("n")))
+    out = counts.select(F.unix_millis("window.start").alias("window_start_ms"), F.unix_millis("window.end").alias("window_end_ms"),
+                        F.col("time").cast("string").alias("key"), "n")
     out.writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(
         f"{root}/windows", format="parquet").awaitTermination()
     return spark.read.schema(out.schema).parquet(f"{root}/windows")

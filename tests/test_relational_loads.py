@@ -3,6 +3,7 @@
 import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,15 @@ def test_late_records_of_a_resumed_stream(spark, scratch_dir):
     assert_same(windows.late_records(spark, target).collect(), event_windows.dropped_late_records(spark, DATA).collect())
 
 
+def test_a_busy_hour_is_stored_for_several_tasks(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "hours")
+    records = spark.range(300_000).selectExpr("'2024-03-06 08' AS hour", "0 AS partition", "id AS offset", "id * 7 AS time")
+    largest = hourly_replay.write_hours(records, folder)
+    [stored] = glob.glob(os.path.join(folder, "hour=*", "part-*"))
+    assert pq.ParquetFile(stored).metadata.num_row_groups > 2
+    assert largest == os.path.getsize(stored)
+
+
 def test_a_large_batch_is_parsed_in_more_tasks(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(changelog, "PARSE_BYTES", 1000)
     source, tasks = os.path.join(scratch_dir, "src"), []
