@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from streamkit.llm.components import components
 from streamkit.llm.hashing import LOWER, hashed_texts, mixed, sequences
 from streamkit.llm.sized import small_or_shuffled, without_rows
-from streamkit.session import stored
+from streamkit.session import small_batches, stored
 from streamkit.sources.tables import read_table
 
 WORDS = 5
@@ -49,8 +49,6 @@ MOST_COUNTED = np.iinfo(np.int16).max
 UNBOUNDED = 1 << 40
 # Nodes of a long list that are compared with each other at once, and the most cells that their marks are spread over.
 BLOCK_NODES, MOST_CELLS = 512, 1 << 13
-# Python workers get whole texts in batches of about this many bytes, however long the texts are.
-BATCH_BYTES = 4 << 20
 
 
 # Token layout: how common the n-gram is in the top bits, then its hash, so tokens sort with common ones last.
@@ -367,7 +365,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
 
 def _placed_texts(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``near_duplicates`` with the ``text_hash`` of each row."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    small_batches(docs.sparkSession)
     common = commonness(ngram_counts(docs, n))
     documents = stored(_prefixes(docs, common, n, percent), "ngram-prefixes")
     nodes = documents.where("size > 0").groupBy("node", "size", "prefix_hash").agg(F.min("doc_id").alias("first_doc"))

@@ -18,11 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamkit.llm.hashing import text_chunks
 from streamkit.llm.word_ids import WordIds
-from streamkit.session import stored
+from streamkit.session import small_batches, stored
 from streamkit.sources.tables import read_table
 
 CAPACITY = 2048
@@ -31,6 +33,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces of one length are ranked in this many separate groups, as one length may hold most pieces.
 RANK_CELLS = 1024
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+PIECE = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")] + [("ids", pa.binary())])
 
 
 def closest_fill(counts: dict[int, int], target: int) -> dict[int, int]:
@@ -102,6 +105,22 @@ def ranked_within(rows: DataFrame, key: str, order: list[str], cells: int = RANK
     )
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], known: WordIds, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of each batch's texts, a few texts at a time, as their words take many times the room of the text."""
+    end = np.uint32(END_OF_DOCUMENT).tobytes()
+    for batch in batches:
+        for first, data, at in text_chunks(batch.column("text")):
+            texts, rows = [data[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], []
+            doc_ids = batch.column("doc_id").slice(first, len(texts)).to_pylist()
+            for doc_id, ids in zip(doc_ids, known.encode(texts), strict=True):
+                ids += end
+                total = len(ids) // 4
+                for start in range(0, total, capacity):
+                    piece = ids[4 * start:4 * (start + capacity)]
+                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total, piece if with_ids else None))
+            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=PIECE)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
     """Tokenise whole texts and cut them into pieces of at most ``capacity`` ids.
 
@@ -110,21 +129,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     32-bit numbers, or null without ``with_ids``.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordIds.of(tokenizer_file)
-        end = np.uint32(END_OF_DOCUMENT).tobytes()
-        for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], known.encode(batch["text"]), strict=True):
-                ids += end
-                total = len(ids) // 4
-                for start in range(0, total, capacity):
-                    piece = ids[4 * start:4 * (start + capacity)]
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total, piece if with_ids else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
-            yield out.astype({"doc_id": "Int64"})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut_texts(batches, WordIds.of(tokenizer_file), capacity, with_ids)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(cut, PIECES)
+    small_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

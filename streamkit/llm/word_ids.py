@@ -3,6 +3,10 @@
 The tokenizer drops white space, lower-cases, and never joins characters
 across white space, so a text's ids are its words' ids in a row.  Corpora
 repeat their words, and a table look-up is far cheaper than merging bytes.
+
+Most different words of a corpus are rare, so the cache has two generations.
+When the younger is full it replaces the older, and words still in use move
+back.  The room taken is thus fixed, however many words a corpus has.
 """
 
 from __future__ import annotations
@@ -12,8 +16,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-# Words kept per Python worker; beyond it the cache starts anew.
-MOST_WORDS = 1_000_000
+# Words in one generation of a Python worker's cache.
+MOST_WORDS = 250_000
+# Words that are tokenised together.
+TOGETHER = 10_000
 SPECIAL = b"<|"
 MARK = "|"
 
@@ -26,6 +32,7 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.older: dict[bytes, bytes] = {}
 
     @classmethod
     @functools.lru_cache(maxsize=2)
@@ -34,8 +41,10 @@ class WordIds(dict):
         return cls(tokenizer_file)
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.older:
+            ids = self.older[word]
         # A comma or full stop after a letter is a token of its own.
-        if len(word) > 1 and word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+        elif len(word) > 1 and word[-1:] in (b",", b".") and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = self._ids(word.decode("utf-8", "replace"))
@@ -48,28 +57,26 @@ class WordIds(dict):
     def learn(self, words: Iterable[bytes]) -> None:
         """Tokenise new words together, parted by a mark that none of them holds."""
         if len(self) > MOST_WORDS:
+            self.older = dict(self)
             self.clear()
-        stems = {w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in words}
-        new = [w for w in stems if w not in self and MARK.encode() not in w]
+        stems = {w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in words if w not in self}
+        new = [w for w in stems if w not in self and w not in self.older and MARK.encode() not in w]
         if not new or len(self.mark) != 1:
             return
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            text = f" {MARK} ".join(w.decode("utf-8", "replace") for w in some)
+        for at in range(0, len(new), TOGETHER):
+            some = new[at:at + TOGETHER]
+            text = f" {MARK} ".encode().join(some).decode("utf-8", "replace")
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-            parts = np.split(ids, np.flatnonzero(ids == self.mark[0]))
-            if len(parts) != len(some):
+            marks = np.flatnonzero(ids == self.mark[0])
+            if len(marks) != len(some) - 1:
                 continue
-            self[some[0]] = parts[0].tobytes()
-            self.update((w, p[1:].tobytes()) for w, p in zip(some[1:], parts[1:], strict=True))
+            data, starts, ends = ids.tobytes(), [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), 4 * len(ids)]
+            self.update((w, data[a:b]) for w, a, b in zip(some, starts, ends, strict=True))
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; null and empty texts have none."""
-        split = []
-        for text in texts:
-            raw = text.encode("utf-8", "replace") if isinstance(text, str) else b""
-            # Special tokens are spelt in one case, so their texts keep theirs.
-            split.append(raw.split() if SPECIAL in raw else raw.lower().split())
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The ids of each text, given in UTF-8.  All words are held at once, so pass few texts at a time."""
+        # Special tokens are spelt in one case, so their texts keep theirs.
+        split = [(text if SPECIAL in text else text.lower()).split() for text in texts]
         self.learn(set().union(*split))
         for words in split:
             yield b"".join(map(self.__getitem__, words))

@@ -1,6 +1,7 @@
 """Sharding, packing, archives, chat formatting and the classifiers."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,7 +10,8 @@ import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from streamkit.llm import chat_format, gam, packing, quality, sharding, toxicity, warc
+from streamkit.llm import chat_format, gam, packing, quality, sharding, toxicity, warc, word_ids
+from streamkit.llm.word_ids import WordIds
 from tests.llm.rows import corpus, documents
 
 
@@ -54,6 +56,31 @@ def test_packing_round_trip(spark):
     assert len(sequences) <= -(-total // 256) + 1
 
 
+def test_tokenising_holds_few_texts_at_a_time():
+    known = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    text = " ".join(f"word{chr(97 + i % 26)}" for i in range(1000))
+    batch = pa.record_batch({"doc_id": pa.array(range(2000)), "text": pa.array([text] * 2000)})
+    tracemalloc.start()
+    try:
+        rows = sum(b.num_rows for b in packing.cut_texts(iter([batch]), known, packing.CAPACITY, False))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rows >= 2000
+    # The words of the whole batch take some 100 MB.
+    assert peak < 24e6
+
+
+def test_word_cache_is_bounded_and_keeps_ids_right(monkeypatch):
+    monkeypatch.setattr(word_ids, "MOST_WORDS", 100)
+    known = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    for i in range(60):
+        text = " ".join(["common,", *(f"{chr(97 + i % 26)}{chr(97 + j)}x{i}" for j in range(20)), "a|b", "common."])
+        expected = known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in known.encode([text.encode(), b""])] == [expected, []]
+        assert len(known) + len(known.older) <= 2 * (100 + 30)
+
+
 def test_fillings_use_every_length_once():
     histogram = {7: 100, 5: 3, 3: 41, 1: 2, 10: 6}
     used = Counter()
