@@ -81,6 +81,14 @@ def test_word_cache_is_bounded_and_keeps_ids_right(monkeypatch):
         assert len(known) + len(known.older) <= 2 * (100 + 30)
 
 
+def test_words_are_tokenised_once_whatever_stop_follows():
+    known = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    texts = ["Harbour, harbour. HARBOUR... harbour", "", " harbour,x $, é, <|endoftext|>, a.<|endoftext|>\n"]
+    expected = [known.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in known.encode([text.encode() for text in texts])] == expected
+    assert [word for word in known if b"harbour" in word] == [b"harbour"]
+
+
 def test_fillings_use_every_length_once():
     histogram = {7: 100, 5: 3, 3: 41, 1: 2, 10: 6}
     used = Counter()
