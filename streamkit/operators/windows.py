@@ -15,8 +15,8 @@ order, computed without any single-task pass over the data:
    rows in that range, and tags each row with its range's first key;
 3. the result is checkpointed to the shared folder, fixing the ranges;
 4. the per-range maxima - one row per range, bounded by the partition count
-   - are prefix-scanned and broadcast back, and each row's watermark is the
-   larger of its in-range and earlier-range maxima.
+   - are prefix-scanned, checkpointed too, and broadcast back; each row's
+   watermark is the larger of its in-range and earlier-range maxima.
 """
 
 from __future__ import annotations
@@ -45,18 +45,24 @@ def sliding_counts(
     size_ms: int,
     slide_ms: int,
     kept: Column | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Count rows per window and key: ``window_start_ms, window_end_ms, *keys, n``.
 
     ``kept`` optionally drops (row, window) pairs; it may refer to
-    ``window_start_ms`` and ``window_end_ms``.
+    ``window_start_ms`` and ``window_end_ms``.  ``earlier`` holds counts in the
+    same columns to go on from; they are added in the same aggregate.
     """
     pairs = df.select(*keys, F.explode(window_starts(time_ms, size_ms, slide_ms)).alias("window_start_ms"), *(
         [c for c in df.columns if c not in keys]
     )).withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
     if kept is not None:
         pairs = pairs.where(kept)
-    return pairs.groupBy("window_start_ms", "window_end_ms", *keys).agg(F.count(F.lit(1)).alias("n"))
+    windows = ["window_start_ms", "window_end_ms", *keys]
+    if earlier is None:
+        return pairs.groupBy(*windows).agg(F.count(F.lit(1)).alias("n"))
+    counts = pairs.select(*windows, F.lit(1).cast("bigint").alias("n")).unionByName(earlier)
+    return counts.groupBy(*windows).agg(F.sum("n").alias("n"))
 
 
 def sliding_sums(
@@ -176,7 +182,8 @@ def prior_max(
     segs = [f"_seg{i}" for i in range(len(order))]
     per_range = scanned.groupBy(*segs).agg(F.max(value).alias("_range_max"))
     earlier = Window.orderBy(*segs).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_range.select(*segs, F.max("_range_max").over(earlier).alias("_before"))
+    # Kept, so that a result that is read several times does not scan all rows for them each time.
+    before = per_range.select(*segs, F.max("_range_max").over(earlier).alias("_before")).checkpoint(eager=True)
     # One row per range: bounded by the number of ranges, so broadcasting is safe.
     joined = scanned.join(F.broadcast(before), segs, "inner")
     return joined.withColumn(out, F.greatest(F.col("_prior"), F.col("_before"))).drop("_prior", "_before", *segs)

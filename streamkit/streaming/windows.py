@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamkit.operators import offset_ranges
 from streamkit.operators.windows import dropped_records, late_flag, prior_max, sliding_counts
 from streamkit.streaming import changelog
 
@@ -94,9 +95,19 @@ class WindowCountWriter:
             # The batch finished before (its state is written last); a replay changes nothing.
             return
         topic = all(name in batch.columns for name in changelog.IDENTITY)
-        delivered = batch
-        if topic:
-            batch = changelog.first_deliveries(batch, self.target, batch_id)
+        if not topic:
+            self.count(batch, batch_id)
+            return
+        # Offsets are read once, to leave out what came before and to note what came now.
+        delivered = offset_ranges.ranges_of(batch).persist()
+        try:
+            self.count(changelog.first_deliveries(batch, self.target, batch_id, delivered), batch_id, delivered)
+        finally:
+            delivered.unpersist()
+
+    def count(self, batch: DataFrame, batch_id: int, delivered: DataFrame | None = None) -> None:
+        """Count the records of one batch; ``delivered`` holds the ranges of offsets to note with its state."""
+        spark = batch.sparkSession
         prev = _newest_state(spark, self.target, batch_id)
         carried = None if prev is None else prev["max_ms"]
         if prev is None:
@@ -119,10 +130,8 @@ class WindowCountWriter:
         changelog.write_once(dropped_records(marked, ident, self.size_ms, self.slide_ms),
                              changelog.batch_folder(self.target, "late", batch_id))
         kept = ~late_flag(F.col("watermark_ms"), F.col("window_end_ms"))
-        fresh = sliding_counts(marked.select("key", "time", "watermark_ms"), F.col("time"), ["key"],
-                               self.size_ms, self.slide_ms, kept)
-        merged = open_counts.unionByName(fresh.select(open_counts.columns)).groupBy(
-            "window_start_ms", "window_end_ms", "key").agg(F.sum("n").alias("n"))
+        merged = sliding_counts(marked.select("key", "time", "watermark_ms"), F.col("time"), ["key"],
+                                self.size_ms, self.slide_ms, kept, earlier=open_counts)
         batch_max = marked.agg(F.max("time")).first()[0]
         maxima = [m for m in (carried, batch_max) if m is not None]
         new_max = max(maxima) if maxima else None
@@ -130,8 +139,8 @@ class WindowCountWriter:
         # One write: closed windows are emitted, open ones are the next batch's state.
         changelog.write_once(merged.withColumn("closed", closed), changelog.batch_folder(self.target, "windows", batch_id),
                              partition_by=["closed"])
-        if topic:
-            changelog.note_deliveries(delivered, self.target, batch_id)
+        if delivered is not None:
+            changelog.note_ranges(delivered, self.target, batch_id)
         turn = 0 if prev is None else (prev["turn"] or 0) + 1
         changelog.write_once(spark.createDataFrame([(new_max, turn)], STATE_SCHEMA),
                              changelog.batch_folder(self.target, "state/max", batch_id))

@@ -129,6 +129,21 @@ def test_prior_max_drops_copies(spark):
     assert got == [(1, 0, None), (2, 0, 5), (2, 1, 7), (3, 0, 7)]
 
 
+def test_prior_max_reads_the_maxima_of_ranges_from_a_checkpoint(spark):
+    df = spark.createDataFrame([(i, i) for i in range(9)], "k long, v long")
+    plan = prior_max(df, ["k"], "v", out="p", ranges=3)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+
+
+def test_counts_go_on_from_earlier_ones_in_one_shuffle(spark):
+    df = spark.createDataFrame([("a", 500), ("a", 1500), (None, 1500), ("b", None)], "key string, t long")
+    earlier = spark.createDataFrame([("a", 0, 1000, 4), (None, 1000, 2000, 1), ("c", 0, 1000, 2)],
+                                    "key string, window_start_ms long, window_end_ms long, n long")
+    counts = sliding_counts(df, F.col("t"), ["key"], 1000, 1000, earlier=earlier)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same(counts.select("window_start_ms", "key", "n").collect(), [(0, "a", 5), (1000, "a", 1), (1000, None, 2), (0, "c", 2)])
+
+
 def test_routing_branches(spark):
     df = spark.createDataFrame([("LiMing",), ("liming",), (None,)], "name string")
     tagged = df.withColumn("tags", routing.tag([(F.col("name") == "LiMing", ["xiaopengyou", "xiaoxuesheng"])],
