retry_topic_join: shuffle student records once and carry fewer of them

Symptom: The join of retried with main student records shuffled ten times what it read: all records for removing copies, twice more by student and minute, and every minute's last record back to the join.
Evidence: On 2.4 million records (0.07 GB) it wrote and read 728 MB of shuffle data and read 7.0 million rows; a task took up to 113 MB.
Fix: Records are shuffled by student and minute once, for both uses. Copies are removed from retries only, because copies of main records change nothing, and only minutes with a retry are joined.
Effect: at 1 GB of input CPU 1760 -> 1350 s, shuffle 7.85 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.30 GB, longest task 90 -> 81 s, peak JVM execution memory of a task 436 -> 339 MB; at 6 GB of input CPU 8659 -> 7215 s, shuffle 48.96 -> 16.62 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 7.91 GB, longest task 126 -> 121 s, peak JVM execution memory of a task 805 -> 271 MB; with hot keys, at 1 GB of input CPU 1463 -> 1587 s, shuffle 7.85 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.30 GB, longest task 75 -> 99 s, peak JVM execution memory of a task 436 -> 339 MB.

@@ -130,17 +130,26 @@ def retry_topic_join(spark: SparkSession, base_dir: str) -> DataFrame:
     env = read_envelope(spark, base_dir, "student_topic").where(F.col("topic").isin(R.STUDENT_TOPIC, RETRY_TOPIC))
     s = R.with_student_fields(R.decode_value(env))
     good = s.where(R.good_student(("id",)) & _sent_as_text("id") & F.col("time_ok"))
-    rows = stored(good.select(
-        (F.col("topic") == RETRY_TOPIC).alias("_retry"), "partition", "offset", "timestamp", "id", "time", *S.STUDENT_COLUMNS).distinct(), "sent-students")
+    sent = stored(good.select(
+        (F.col("topic") == RETRY_TOPIC).alias("_retry"), "partition", "offset", "timestamp", "id", "time", *S.STUDENT_COLUMNS), "sent-students")
+    # Shuffled once, for both what a retry finds within its minute and what each minute leaves to later ones.  Spark can only
+    # share the shuffle if both read the same rows, so the keys are required here, before the join asks it of one side.
+    rows = sent.withColumn("_minute", F.expr(f"time div {MINUTE_MS}")).where("id is not null and _minute is not null").repartition("id", "_minute")
     main = F.when(~F.col("_retry"), F.struct("partition", "offset", "time", *S.STUDENT_COLUMNS))
-    rows = rows.withColumn("_main", main).withColumn("_minute", F.expr(f"time div {MINUTE_MS}"))
     # At equal times main records come first, so a retry finds them.
     order = ["time", "_retry", "timestamp", "partition", "offset"]
     in_minute = Window.partitionBy("id", "_minute").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    last = rows.groupBy("id", "_minute").agg(F.max_by("_main", F.when(~F.col("_retry"), F.struct(*order))).alias("_last"))
-    carried = last.select("id", "_minute", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
-    retries = rows.withColumn("_own", F.last("_main", ignorenulls=True).over(in_minute)).where("_retry")
+    last = rows.groupBy("id", "_minute").agg(
+        F.max_by(main, F.when(~F.col("_retry"), F.struct(*order))).alias("_last"), F.max("_retry").alias("_retried"))
+    carried = last.withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier)).where("_retried").select("id", "_minute", "_carried")
+    # A main record's fields are only needed in the match, so they are not sorted twice.
+    own = [F.when(F.col("_retry"), F.col(c)).alias(c) for c in S.STUDENT_COLUMNS]
+    paired = rows.select("_retry", "partition", "offset", "timestamp", "id", "time", "_minute", *own, main.alias("_main"))
+    found = paired.withColumn("_own", F.last("_main", ignorenulls=True).over(in_minute)).where("_retry")
+    # Copies of main records change nothing, so only retries are reduced to one row each; numbering them keeps the order that the join needs.
+    copies = Window.partitionBy("id", "_minute", "partition", "offset", "timestamp", "time", *S.STUDENT_COLUMNS).orderBy("offset")
+    retries = found.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
     matched = retries.join(carried, ["id", "_minute"]).withColumn("_m", F.coalesce("_own", "_carried"))
     changed = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col("_m")[c]), F.lit(c)) for c in S.STUDENT_COLUMNS)))
     return matched.select(

@@ -3,13 +3,15 @@
 import os
 import re
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from streamkit.operators import records as R
 from streamkit.operators.history import versions
 from streamkit.plans import reports, students
+from streamkit.sources.tables import ENVELOPE
 from tests import brute as B
 from tests.compare import assert_same
 
@@ -159,3 +161,27 @@ def test_reports_parse_records_once(spark, name):
     """The finished report reads parsed records, so no join or aggregate repeats the parse."""
     report = getattr(reports, name)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert "parse_json" not in report._jdf.queryExecution().toString()
+
+
+def test_retries_with_copies_and_gaps(spark, scratch_dir):
+    """Made-up records: copies of main and retried ones, equal times, a match some minutes back, no match, and no usable key."""
+    retry, minute = reports.RETRY_TOPIC, timedelta(minutes=1) // timedelta(milliseconds=1)
+    sent = [
+        (R.STUDENT_TOPIC, 0, '{"id": "a", "name": "Ann", "age": 20, "time": 5}'), (R.STUDENT_TOPIC, 0, '{"id": "a", "name": "Ann", "age": 20, "time": 5}'),
+        (R.STUDENT_TOPIC, 1, '{"id": "a", "name": null, "age": 21, "time": %d}' % (3 * minute)), (retry, 0, '{"id": "a", "name": "Ann", "time": %d}' % (2 * minute)),
+        (retry, 0, '{"id": "a", "name": "Ann", "time": %d}' % (2 * minute)), (retry, 1, '{"id": "a", "age": 21, "time": %d}' % (3 * minute)),
+        (retry, 2, '{"id": "a", "time": 4}'), (retry, 3, '{"id": "b", "time": 4}'), (retry, 4, '{"id": null, "time": 4}'), (retry, 5, '{"id": "a"}'), (retry, 6, None),
+        (retry, 7, '{"id": "a", "time": -5}'), (R.STUDENT_TOPIC, 2, '{"id": "a", "name": "Al", "time": -%d}' % minute),
+    ]
+    rows = [(None, value and value.encode(), topic, 0, offset, datetime(2024, 3, 7, 0, 0, offset)) for topic, offset, value in sent]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(os.path.join(scratch_dir, "student_topic.parquet"))
+    found = reports.retry_topic_join(spark, scratch_dir).collect()
+    assert {(r["offset"], r["main_offset"]) for r in found} == {(0, 0), (1, 1), (2, 2), (3, None), (7, 2)}
+    assert_same(found, retry_topic_join(scratch_dir))
+
+
+def test_retries_and_main_records_are_shuffled_once(spark):
+    report = reports.retry_topic_join(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
